@@ -13,7 +13,7 @@ def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
 
 def distinct_count_by(df: DataFrame, keys: list[str], of: str, name: str) -> DataFrame:
     """Number of distinct ``of`` values per key, in two combinable steps."""
-    return df.groupBy(*keys, of).agg().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.select(*keys, of).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def total_sum(df: DataFrame, col: str = "n", name: str = "numeric_sum") -> DataFrame:
