@@ -33,7 +33,9 @@ from linetally.sources.sinks import publish, read_back_tsv, tsv_line, write_part
 # Records of this name go to shard 0 when routing by name.
 ROUTED_NAME = "张一"
 
-SCORE_ORDER = [F.col("student_id"), F.col("score").desc(), F.col("name"), F.col("course_name")]
+def score_order() -> list:
+    """Student id ascending, score descending, then name and course ascending."""
+    return [F.col("student_id"), F.col("score").desc(), F.col("name"), F.col("course_name")]
 
 VALIDATE_SCORES_SQL = f"""SELECT line_id, file_path, line_no, valid,
   CASE WHEN valid THEN parts[1] END AS student_id, CASE WHEN valid THEN parts[2] END AS name,
@@ -139,7 +141,7 @@ def scores_without_student(scores: DataFrame, students: DataFrame) -> DataFrame:
 
 def ordered_scores(rows: DataFrame) -> DataFrame:
     """``seq`` plus the four fields, in id, score-descending, name, course order."""
-    return with_sequence(rows.select(*SCORE_FIELDS), SCORE_ORDER).select("seq", *SCORE_FIELDS)
+    return with_sequence(rows.select(*SCORE_FIELDS), score_order()).select("seq", *SCORE_FIELDS)
 
 
 def whitelisted_in_order(scores: DataFrame, locations: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def with_shard(rows: DataFrame, shards: int = 2) -> DataFrame:
 def sharded_in_order(scores: DataFrame, shards: int = 2) -> DataFrame:
     """``shard, seq`` and the fields; ``seq`` restarts at 1 in every shard."""
     rows = with_shard(valid_scores(scores).select(*SCORE_FIELDS), shards)
-    return with_sequence(rows, SCORE_ORDER, group=["shard"]).select("shard", "seq", *SCORE_FIELDS)
+    return with_sequence(rows, score_order(), group=["shard"]).select("shard", "seq", *SCORE_FIELDS)
 
 
 def shard_sizes(scores: DataFrame, shards: int = 2) -> DataFrame:
