@@ -31,7 +31,7 @@ def read_text_folder(spark: SparkSession, path: str, strip_suffixes: tuple[str,
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(root).toUri().toString().rstrip("/") + "/"
+    root_path = fs.makeQualified(root).toUri().getRawPath().rstrip("/") + "/"
     raw = (spark.read.option("recursiveFileLookup", "true").text(path)
            .select(F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
@@ -43,7 +43,8 @@ def read_text_folder(spark: SparkSession, path: str, strip_suffixes: tuple[str,
     splits = splits.select("_file", "_block", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     # URI text of the file below the folder, percent-decoded ('+' is literal in a URI path).
-    rel = F.url_decode(F.replace(F.substring(F.col("_file"), len(prefix) + 1, 1 << 30), F.lit("+"), F.lit("%2B")))
+    start = F.locate(root_path, F.col("_file")) + F.lit(len(root_path))
+    rel = F.url_decode(F.replace(F.substring(F.col("_file"), start, F.lit(1 << 30)), F.lit("+"), F.lit("%2B")))
     stripped = rel
     for suffix in strip_suffixes:
         stripped = F.when(rel.endswith(F.lit(suffix)),
