@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 # Word separators: space, TAB, LF, CR and form feed.  Vertical tab, no-break
 # space and ideographic space are deliberately *not* separators.
 WORD_SEPARATORS = " \t\n\r\f"
-_WORD_SPLIT_REGEX = "[" + WORD_SEPARATORS + "]+"
+_WORD_REGEX = "[^" + WORD_SEPARATORS + "]+"
+
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = set(".$|()[]{}^?*+\\")
 
 _MICROS_PER_DAY = 86_400 * 1_000_000
 _INT31 = 2**31
@@ -43,15 +46,20 @@ def split_fields(c: Column | str, sep: str) -> Column:
         raise ValueError("split_fields takes a one-character separator")
     c = F.col(c) if isinstance(c, str) else c
     trimmed = F.rtrim(c, F.lit(sep))
+    # A lone literal character (or an escaped metacharacter) keeps Java's
+    # split on its no-regex fast path; a general pattern would be compiled
+    # for every row.
+    pattern = "\\" + sep if sep in _REGEX_META else sep
     return F.when((trimmed == F.lit("")) & (c != F.lit("")), F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, _java_quote(sep), -1)
+        F.split(trimmed, pattern, -1)
     )
 
 
 def split_words(c: Column | str) -> Column:
     """Array of the maximal runs of non-separator characters (never an empty word)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.filter(F.split(c, _WORD_SPLIT_REGEX, -1), lambda w: w != F.lit(""))
+    # regexp_extract_all compiles its constant pattern once per task.
+    return F.regexp_extract_all(c, F.lit(_WORD_REGEX), 0)
 
 
 def code_points(c: Column | str) -> Column:
@@ -81,11 +89,13 @@ def parse_int32(c: Column | str) -> Column:
     ASCII digits and any other BMP decimal digit (e.g. full-width) are accepted;
     leading zeros are ignored.  Anything else - padding, decimals, empty text,
     supplementary-plane digits, or a value outside the signed 32-bit range -
-    gives NULL, never an error.
+    gives NULL, never an error.  ASCII input takes a fast path; only text
+    holding other digits goes through the digit translation.
     """
     c = F.col(c) if isinstance(c, str) else c
-    ascii_digits = F.translate(c, DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES)
-    return F.when(ascii_digits.rlike(r"\A[+-]?[0-9]+\z"), ascii_digits.try_cast("int"))
+    return (F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("int"))
+            .when(c.rlike(r"\A[+-]?\p{Nd}+\z"),
+                  F.translate(c, DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES).try_cast("int")))
 
 
 def java_hash_shard(c: Column | str, n: int) -> Column:

@@ -12,29 +12,24 @@ LOCATION_FIELDS = ("student_id", "province", "city", "district")
 SCORE_FIELDS = ("student_id", "name", "course_name", "score")
 
 
-def parse_record(line: Column, names: tuple[str, ...], sep: str = "\t", extra: str = "reject") -> list[Column]:
-    """``valid`` plus one column per field name, NULL unless valid.
+def parse_records(df: DataFrame, names: tuple[str, ...], sep: str = "\t", extra: str = "reject",
+                  line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``valid`` and one column per field name (NULL unless valid) to the
+    ``keep`` columns.
 
     A line is valid when it splits (trailing empty fields dropped) into exactly
     ``len(names)`` fields; with ``extra="truncate"`` longer lines are valid too
-    and keep their first fields.  A NULL line is invalid.
+    and keep their first fields.  A NULL line is invalid.  The split array is
+    an intermediate column, so it is computed once per row.
     """
-    parts = split_fields(line, sep)
-    n = len(names)
-    if extra == "reject":
-        ok = F.size(parts) == F.lit(n)
-    elif extra == "truncate":
-        ok = F.size(parts) >= F.lit(n)
-    else:
+    if extra not in ("reject", "truncate"):
         raise ValueError("extra must be 'reject' or 'truncate'")
-    valid = F.coalesce(ok, F.lit(False))
-    return [valid.alias("valid")] + [F.when(valid, F.get(parts, i)).alias(name) for i, name in enumerate(names)]
-
-
-def parse_records(df: DataFrame, names: tuple[str, ...], sep: str = "\t", extra: str = "reject",
-                  line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``valid`` and the parsed fields to the ``keep`` columns."""
-    return df.select(*keep, *parse_record(F.col(line_col), names, sep, extra))
+    n = len(names)
+    staged = df.select(*keep, split_fields(F.col(line_col), sep).alias("_parts"))
+    fits = F.size("_parts") == F.lit(n) if extra == "reject" else F.size("_parts") >= F.lit(n)
+    staged = staged.select(*keep, "_parts", F.coalesce(fits, F.lit(False)).alias("valid"))
+    return staged.select(*keep, "valid",
+                         *[F.when(F.col("valid"), F.get("_parts", i)).alias(name) for i, name in enumerate(names)])
 
 
 def parse_scores(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -44,12 +39,13 @@ def parse_scores(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     sign and decimal digits within the signed 32-bit range.
     """
     parsed = parse_records(df, SCORE_FIELDS, line_col=line_col, keep=keep)
-    score = parse_int32(F.col("score"))
-    valid = F.col("valid") & score.isNotNull()
-    return parsed.select(
-        *keep, valid.alias("valid"),
-        *[F.when(valid, F.col(c)).alias(c) for c in SCORE_FIELDS[:3]],
-        F.when(valid, score).alias("score"),
+    staged = parsed.select(*keep, "valid", *SCORE_FIELDS[:3], parse_int32(F.col("score")).alias("_score"))
+    valid = F.col("valid") & F.col("_score").isNotNull()
+    staged = staged.select(*keep, *SCORE_FIELDS[:3], "_score", valid.alias("valid"))
+    return staged.select(
+        *keep, "valid",
+        *[F.when(F.col("valid"), F.col(c)).alias(c) for c in SCORE_FIELDS[:3]],
+        F.when(F.col("valid"), F.col("_score")).alias("score"),
     )
 
 

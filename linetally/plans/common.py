@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.text import DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES
+from linetally.functions.text import DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES, parse_int32, split_fields
 from linetally.operators.records import (
     LOCATION_FIELDS,
     SCORE_FIELDS,
     STUDENT_FIELDS,
     key_set,
-    parse_records,
-    parse_scores,
 )
 from linetally.sources.landed import input_lines, once_per_line_id
 
@@ -64,9 +62,12 @@ def valid_records(df: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] =
     Parsing and the validity filter run before the de-duplication, so only
     valid rows and the needed columns are shuffled.
     """
-    parsed = parse_records(df.where(F.col("line").isNotNull()), names, extra=extra,
-                           keep=tuple(dict.fromkeys(("line_id", *keep))))
-    valid = parsed.where("valid").drop("valid")
+    parts = split_fields(F.col("line"), "\t")
+    n = len(names)
+    fits = F.size(parts) == F.lit(n) if extra == "reject" else F.size(parts) >= F.lit(n)
+    keep = tuple(dict.fromkeys(("line_id", *keep)))
+    valid = df.where(F.col("line").isNotNull() & fits) \
+        .select(*keep, *[F.get(parts, i).alias(name) for i, name in enumerate(names)])
     return once_per_line_id(valid, *keep, *names) if once else valid
 
 
@@ -79,9 +80,12 @@ def valid_locations(df: DataFrame, keep: tuple[str, ...] = (), once: bool = True
 
 
 def valid_scores(df: DataFrame, keep: tuple[str, ...] = (), once: bool = True) -> DataFrame:
-    parsed = parse_scores(df.where(F.col("line").isNotNull()), keep=tuple(dict.fromkeys(("line_id", *keep))))
-    valid = parsed.where("valid").drop("valid")
-    return once_per_line_id(valid, *keep, *SCORE_FIELDS) if once else valid
+    """Valid score records with an int ``score``."""
+    rows = valid_records(df, SCORE_FIELDS, keep, once=False)
+    score = parse_int32(F.col("score"))
+    keep = tuple(dict.fromkeys(("line_id", *keep)))
+    typed = rows.select(*keep, *SCORE_FIELDS[:3], score.alias("score")).where(F.col("score").isNotNull())
+    return once_per_line_id(typed, *keep, *SCORE_FIELDS) if once else typed
 
 
 def location_keys(locations: DataFrame) -> DataFrame:

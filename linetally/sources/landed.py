@@ -26,13 +26,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def once_per_line_id(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep one row per ``line_id`` (replays are identical copies).
+    """Keep one row per ``line_id``.
 
-    Only ``line_id`` and ``columns`` travel through the shuffle, so callers
-    should compute narrow derived columns before calling this.
+    Rows with the same line_id are identical copies, so a whole-row
+    ``distinct`` over ``line_id`` and ``columns`` is the same as keeping one
+    row per id; unlike a first-value pick it runs as a hash aggregate.  Only
+    these columns travel through the shuffle, so callers project and compute
+    narrow derived columns before calling this.
     """
     cols = ["line_id", *[c for c in columns if c != "line_id"]]
-    return df.select(*cols).dropDuplicates(["line_id"])
+    return df.select(*cols).distinct()
 
 
 def input_lines(df: DataFrame, *columns: str) -> DataFrame:
