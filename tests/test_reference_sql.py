@@ -1,0 +1,53 @@
+"""Every job with reference SQL returns the same rows as DuckDB running that SQL
+over the same Parquet tables (the small scale and the odd tables)."""
+
+from __future__ import annotations
+
+import pytest
+
+from linetally.plans import daily, landing, prose, scores, students, tokens
+from tests.compare import assert_same_rows
+
+JOBS = [
+    (prose, "word_count"), (prose, "top_words"), (prose, "word_count_per_file"), (prose, "word_count_per_day"),
+    (prose, "wc_per_file"), (prose, "char_count"), (prose, "distinct_word_count"), (prose, "line_count"),
+    (prose, "line_frequency"),
+    (tokens, "token_count"), (tokens, "top_tokens"), (tokens, "token_count_excluding"), (tokens, "blacklist_keys"),
+    (tokens, "blacklist_hits"), (tokens, "numeric_sum"), (tokens, "numeric_avg"),
+    (tokens, "numeric_stats_per_file"), (tokens, "token_class_count"), (tokens, "token_class_per_file"),
+    (students, "validate_students"), (students, "validate_locations"), (students, "whitelist_keys"),
+    (students, "whitelist_students"), (students, "students_without_location"), (students, "class_projection"),
+    (students, "class_rename"), (students, "class_rename_literal"), (students, "class_sizes"),
+    (students, "class_roster"), (students, "dedup_students_by_key"), (students, "name_conflicts"),
+    (students, "class_changes"), (students, "current_location"), (students, "students_per_province"),
+    (students, "sort_students_by_id"), (students, "duplicate_lines_across_files"),
+    (students, "union_line_count"), (students, "union_line_frequency"),
+    (scores, "validate_scores"), (scores, "course_score_stats"), (scores, "student_avg_score"),
+    (scores, "best_score_per_student"), (scores, "course_toppers"), (scores, "score_histogram"),
+    (scores, "busiest_students"), (scores, "orphan_scores"), (scores, "whitelisted_score_report"),
+    (scores, "score_secondary_sort"), (scores, "score_sharded_sort"), (scores, "score_shard_sizes"),
+    (scores, "reject_rate_per_file"),
+    (landing, "late_file_report"), (landing, "replayed_lines"),
+]
+WRITING_JOBS = [
+    (tokens, "token_count_compressed", tokens.TOKEN_COUNT_SQL),
+    (students, "students_tsv_roundtrip", students.STUDENTS_TSV_ROUNDTRIP_SQL),
+    (scores, "route_by_name", scores.ROUTE_BY_NAME_SQL),
+    (daily, "word_count_incremental_merge", daily.WORD_COUNT_INCREMENTAL_MERGE_SQL),
+    (daily, "roster_upsert", daily.ROSTER_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+def test_small_tables(spark, small_dir, module, name):
+    assert_same_rows(getattr(module, name)(spark, small_dir), small_dir, getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+def test_odd_tables(spark, odd_dir, module, name):
+    assert_same_rows(getattr(module, name)(spark, odd_dir), odd_dir, getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("module,name,sql", WRITING_JOBS, ids=[n for _, n, _ in WRITING_JOBS])
+def test_writing_jobs_on_odd_tables(spark, odd_dir, module, name, sql):
+    assert_same_rows(getattr(module, name)(spark, odd_dir), odd_dir, sql)
