@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from linetally.plans import daily, landing, prose, scores, students, tokens
+from linetally.plans import daily, landing, prose, reports, scores, students, tokens
 from tests.compare import assert_same_rows
 
 JOBS = [
@@ -28,6 +28,7 @@ JOBS = [
     (scores, "score_secondary_sort"), (scores, "score_sharded_sort"), (scores, "score_shard_sizes"),
     (scores, "reject_rate_per_file"),
     (landing, "late_file_report"), (landing, "replayed_lines"),
+    (reports, "class_score_stats"), (reports, "province_score_stats"), (reports, "token_count_per_file"),
 ]
 WRITING_JOBS = [
     (tokens, "token_count_compressed", tokens.TOKEN_COUNT_SQL),
