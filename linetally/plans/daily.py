@@ -22,7 +22,7 @@ from linetally.plans.common import valid_students
 from linetally.plans.prose import WORD_COUNT_SQL
 from linetally.plans.students import VALID_STUDENTS_SQL
 from linetally.session import fresh_dir
-from linetally.sources.landed import read_table
+from linetally.sources.landed import once_per_line_id, read_table
 
 WORD_COUNT_INCREMENTAL_MERGE_SQL = WORD_COUNT_SQL
 ROSTER_UPSERT_SQL = f"""SELECT student_id, course_id, arg_max(name, recency) AS name,
@@ -72,12 +72,13 @@ def _latest_result_before(spark: SparkSession, state: str, day) -> DataFrame | N
 
 def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day) -> None:
     """Add the word counts of lines landed on ``day`` into the totals."""
-    lines = prose.where(F.col("line").isNotNull() & (utc_date("landed_at") == F.lit(day))) \
-        .select("line_id", "line").dropDuplicates(["line_id"])
+    lines = once_per_line_id(prose.where(F.col("line").isNotNull() & (utc_date("landed_at") == F.lit(day))), "line")
     seen = _state_before(spark, f"{state}/seen", day)
     if seen is not None:
         lines = lines.join(seen.select("line_id"), "line_id", "left_anti")
-    lines = lines.checkpoint()
+    # The day's new lines are a set: a recomputation yields the same rows, so
+    # caching them only saves work.
+    lines = lines.persist()
     lines.select("line_id").write.mode("overwrite").parquet(f"{state}/seen/day={day}")
     day_counts = explode_words(lines).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
     previous = _latest_result_before(spark, state, day)
@@ -85,6 +86,7 @@ def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day
                                                                "token", "full_outer") \
         .select("token", (F.coalesce("count", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("count"))
     totals.write.mode("overwrite").parquet(f"{state}/result/day={day}")
+    lines.unpersist()
 
 
 def merge_roster_day(spark: SparkSession, students: DataFrame, state: str, day) -> None:

@@ -26,8 +26,9 @@ def read_text_folder(spark: SparkSession, path: str, strip_suffixes: tuple[str,
     scan split tags its rows with a row index, a small per-split summary
     (one row per split, so its size is bounded by the number of input splits)
     gives each split's first line number within its file, and a broadcast
-    join adds it back.  The tagged scan is checkpointed once so the indexes
-    used by the summary and by the join are the same.
+    join adds it back.  The scan is read twice rather than copied: a file
+    split always yields the same rows in the same order, so both reads (and
+    any re-executed task) assign the same row indexes.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -37,7 +38,6 @@ def read_text_folder(spark: SparkSession, path: str, strip_suffixes: tuple[str,
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row"),
                    F.make_valid_utf8("value").alias("line")))
-    raw = raw.checkpoint()
     splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_block", "_first",
