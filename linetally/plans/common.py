@@ -7,7 +7,7 @@ and save a full shuffle; jobs that count or emit rows ask for ``once=True``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES, parse_int32, split_fields
@@ -55,19 +55,33 @@ VALID_SCORES_SQL = f"""SELECT line_id, file_path, student_id, name, course_name,
 WHERE score IS NOT NULL"""
 
 
+def _emit(staged: DataFrame, keep: tuple[str, ...], ok: Column, fields: list[Column]) -> DataFrame:
+    """Rows of ``staged`` where ``ok`` holds, with ``keep`` and ``fields``.
+
+    The record is emitted by a generator of zero or one row instead of a
+    filter: a filter would be pushed below the staged columns and re-evaluate
+    the split and the parse for every reference, while this way each row is
+    split and parsed once inside one code-generated stage.
+    """
+    return staged.select(*keep, F.inline(F.when(ok, F.array(F.struct(*fields)))))
+
+
+def _staged_parts(df: DataFrame, keep: tuple[str, ...], sep: str = "\t") -> DataFrame:
+    return df.where(F.col("line").isNotNull()).select(*keep, split_fields(F.col("line"), sep).alias("_parts"))
+
+
 def valid_records(df: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] = (), once: bool = True,
                   extra: str = "reject") -> DataFrame:
     """Valid records of a landed table with ``keep`` columns and the fields.
 
-    Parsing and the validity filter run before the de-duplication, so only
-    valid rows and the needed columns are shuffled.
+    Parsing and validation run before the de-duplication, so only valid rows
+    and the needed columns are shuffled.
     """
-    parts = split_fields(F.col("line"), "\t")
-    n = len(names)
-    fits = F.size(parts) == F.lit(n) if extra == "reject" else F.size(parts) >= F.lit(n)
     keep = tuple(dict.fromkeys(("line_id", *keep)))
-    valid = df.where(F.col("line").isNotNull() & fits) \
-        .select(*keep, *[F.get(parts, i).alias(name) for i, name in enumerate(names)])
+    n = len(names)
+    staged = _staged_parts(df, keep)
+    ok = F.size("_parts") == F.lit(n) if extra == "reject" else F.size("_parts") >= F.lit(n)
+    valid = _emit(staged, keep, ok, [F.get("_parts", i).alias(name) for i, name in enumerate(names)])
     return once_per_line_id(valid, *keep, *names) if once else valid
 
 
@@ -79,13 +93,21 @@ def valid_locations(df: DataFrame, keep: tuple[str, ...] = (), once: bool = True
     return valid_records(df, LOCATION_FIELDS, keep, once)
 
 
-def valid_scores(df: DataFrame, keep: tuple[str, ...] = (), once: bool = True) -> DataFrame:
-    """Valid score records with an int ``score``."""
-    rows = valid_records(df, SCORE_FIELDS, keep, once=False)
-    score = parse_int32(F.col("score"))
+def valid_scores(df: DataFrame, keep: tuple[str, ...] = (), once: bool = True,
+                 fields: tuple[str, ...] = SCORE_FIELDS) -> DataFrame:
+    """Valid score records with an int ``score``.
+
+    With ``once`` only ``keep`` and ``fields`` travel through the replay
+    de-duplication; copies of a line agree on every field, so any subset is
+    de-duplicated exactly.
+    """
     keep = tuple(dict.fromkeys(("line_id", *keep)))
-    typed = rows.select(*keep, *SCORE_FIELDS[:3], score.alias("score")).where(F.col("score").isNotNull())
-    return once_per_line_id(typed, *keep, *SCORE_FIELDS) if once else typed
+    staged = _staged_parts(df, keep)
+    staged = staged.select(*keep, "_parts", parse_int32(F.get("_parts", 3)).alias("_score"))
+    ok = (F.size("_parts") == F.lit(4)) & F.col("_score").isNotNull()
+    parsed = [F.get("_parts", i).alias(name) for i, name in enumerate(SCORE_FIELDS[:3])]
+    valid = _emit(staged, keep, ok, [*parsed, F.col("_score").alias("score")])
+    return once_per_line_id(valid.select(*keep, *fields), *keep, *fields) if once else valid
 
 
 def location_keys(locations: DataFrame) -> DataFrame:

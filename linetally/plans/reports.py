@@ -46,7 +46,7 @@ GROUP BY file_path, token"""
 
 def scores_per_student(scores: DataFrame) -> DataFrame:
     """One row per student: valid score lines, their sum, lowest and highest."""
-    return valid_scores(scores).groupBy("student_id").agg(
+    return valid_scores(scores, fields=("student_id", "score")).groupBy("student_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"),
         F.min("score").alias("lo"), F.max("score").alias("hi"))
 

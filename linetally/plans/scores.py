@@ -92,7 +92,7 @@ def validated_scores(scores: DataFrame) -> DataFrame:
 
 
 def course_statistics(scores: DataFrame) -> DataFrame:
-    rows = valid_scores(scores)
+    rows = valid_scores(scores, fields=("course_name", "score"))
     return rows.groupBy("course_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"),
         F.min("score").alias("min_score"), F.max("score").alias("max_score"),
@@ -100,7 +100,7 @@ def course_statistics(scores: DataFrame) -> DataFrame:
 
 
 def student_averages(scores: DataFrame) -> DataFrame:
-    rows = valid_scores(scores)
+    rows = valid_scores(scores, fields=("student_id", "score"))
     return rows.groupBy("student_id").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")) \
         .select("student_id", "n", "total", F.expr("total div n").alias("avg_score"))
 
@@ -125,12 +125,12 @@ def top_scorers(scores: DataFrame) -> DataFrame:
 
 
 def score_bands(scores: DataFrame) -> DataFrame:
-    rows = valid_scores(scores).withColumn("bucket", (F.col("score") - F.pmod("score", F.lit(10))).cast("int"))
+    rows = valid_scores(scores, fields=("course_name", "score")).withColumn("bucket", (F.col("score") - F.pmod("score", F.lit(10))).cast("int"))
     return count_by(rows, "course_name", "bucket", name="n")
 
 
 def most_active_students(scores: DataFrame, k: int = 20) -> DataFrame:
-    counts = count_by(valid_scores(scores), "student_id", name="n")
+    counts = count_by(valid_scores(scores, fields=("student_id",)), "student_id", name="n")
     return top_k(counts, k, [F.col("n").desc(), F.col("student_id")]).select("rank", "student_id", "n")
 
 
@@ -159,7 +159,7 @@ def sharded_in_order(scores: DataFrame, shards: int = 2) -> DataFrame:
 
 
 def shard_sizes(scores: DataFrame, shards: int = 2) -> DataFrame:
-    rows = with_shard(valid_scores(scores), shards)
+    rows = with_shard(valid_scores(scores, fields=("student_id",)), shards)
     per_student = rows.groupBy("shard", "student_id").agg(F.count(F.lit(1)).alias("_rows"))
     return per_student.groupBy("shard").agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("students"))
 
@@ -173,7 +173,7 @@ def routed_by_name(scores: DataFrame, name: str = ROUTED_NAME) -> DataFrame:
 
 
 def course_medians(scores: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    med = approx_median(valid_scores(scores), ["course_name"], "score", accuracy)
+    med = approx_median(valid_scores(scores, fields=("course_name", "score")), ["course_name"], "score", accuracy)
     return med.select("course_name", "n", F.col("median").cast("int").alias("median_score"))
 
 
