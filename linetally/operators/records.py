@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.text import parse_int32, recency_key, split_fields
+from linetally.functions.text import parse_int32, recency_key, rename_literal, rename_wildcard, split_fields
 
 STUDENT_FIELDS = ("student_id", "name", "course_id", "class_name")
 LOCATION_FIELDS = ("student_id", "province", "city", "district")
@@ -32,6 +32,15 @@ def parse_records(df: DataFrame, names: tuple[str, ...], sep: str = "\t", extra:
                          *[F.when(F.col("valid"), F.get("_parts", i)).alias(name) for i, name in enumerate(names)])
 
 
+def validate_records(df: DataFrame, names: tuple[str, ...], sep: str = "\t", extra: str = "reject",
+                line_col: str = "line", keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(records, rejects)``: parsed valid records, and the rows of ``df``
+    (with ``line_col``) whose line is malformed.  Together they hold every row."""
+    parsed = parse_records(df, names, sep, extra, line_col, keep=(*keep, line_col))
+    return (parsed.where("valid").select(*keep, *names),
+            parsed.where(~F.col("valid")).select(*keep, line_col))
+
+
 def parse_scores(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Score records with an int ``score``.
 
@@ -49,6 +58,19 @@ def parse_scores(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     )
 
 
+def replace_values(df: DataFrame, col: str, pattern: str, replacement: str, wildcard: bool = True) -> DataFrame:
+    """Rewrite whole values of ``col`` equal to ``pattern``.
+
+    With ``wildcard`` each ``*`` matches any text that carries over to the
+    same ``*`` of ``replacement``, and values already of the replacement's
+    form are left alone (so applying it twice changes nothing); otherwise the
+    value must equal ``pattern`` literally.
+    """
+    expr = rename_wildcard(F.col(col), pattern, replacement) if wildcard else \
+        rename_literal(F.col(col), pattern, replacement)
+    return df.withColumn(col, expr)
+
+
 def key_set(df: DataFrame, key: str = "student_id", name: str = "key") -> DataFrame:
     """Distinct non-null keys as a one-column table."""
     return df.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()

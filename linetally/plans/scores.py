@@ -28,7 +28,9 @@ from linetally.plans.common import (
 )
 from linetally.session import fresh_dir
 from linetally.sources.landed import once_per_line_id, read_table
-from linetally.sources.sinks import publish, read_back_tsv, tsv_line, write_partitioned_lines
+from linetally.sources.sinks import read_back_tsv
+from linetally.sources.sinks import write_routed as route_rows
+from linetally.sources.sinks import write_sharded as shard_rows
 
 # Records of this name go to shard 0 when routing by name.
 ROUTED_NAME = "张一"
@@ -194,30 +196,18 @@ def reject_counts(scores: DataFrame) -> DataFrame:
 
 
 def write_routed(scores: DataFrame, output: str, name: str = ROUTED_NAME) -> str:
-    """One folder per shard (``shard=0``, ``shard=1``); each file in id order.
-
-    Rows are sorted within their tasks (no shuffle), so every task writes one
-    sorted file per shard it holds.
-    """
-    rows = sorted_per_shard(routed_by_name(scores, name), "shard", ["student_id"])
-    return write_partitioned_lines(rows, output, "shard", tsv_line(*SCORE_FIELDS))
+    """Valid records of ``name`` to ``shard=0/``, all others to ``shard=1/``;
+    each file in id order."""
+    rows = valid_records(scores, SCORE_FIELDS)
+    return route_rows(rows.select(*SCORE_FIELDS), output, F.col("name") == F.lit(name), ["student_id"],
+                      list(SCORE_FIELDS))
 
 
 def write_sharded(scores: DataFrame, output: str, shards: int = 2) -> str:
-    """One sorted file per shard under ``shard=<k>/``.
-
-    The rows are sorted in parallel by a range-partitioned sort; each shard's
-    sorted partitions are then concatenated in order into its one file.
-    """
-    ordered = sharded_in_order(scores, shards)
-
-    def write(frame: DataFrame, target: str) -> None:
-        for k in range(shards):
-            part = frame.where(F.col("shard") == k).coalesce(1)
-            part.select(tsv_line(*SCORE_FIELDS).alias("value")).write.mode("errorifexists") \
-                .text(f"{target}/shard={k}")
-
-    return publish(ordered, output, write)
+    """One sorted file per id-hash shard under ``shard=<k>/``."""
+    rows = valid_scores(scores).select(*SCORE_FIELDS)
+    return shard_rows(rows, output, java_hash_shard(F.col("student_id"), shards), score_order(), shards,
+                      list(SCORE_FIELDS))
 
 
 def validate_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -90,6 +90,44 @@ def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None,
     return write_lines(df, path, line, order=order, compression=compression)
 
 
+def write_compressed(df: DataFrame, path: str, columns: list[str] | None = None,
+                     order: list[Column | str] | None = None, codec: str = "bzip2") -> str:
+    """:func:`write_tsv` through a compression codec (bzip2, gzip, ...)."""
+    return write_tsv(df, path, columns, order=order, compression=codec)
+
+
+def write_routed(df: DataFrame, path: str, predicate: Column, key: list[Column | str],
+                 columns: list[str] | None = None) -> str:
+    """Rows matching ``predicate`` go to ``shard=0/``, all others (NULL
+    included) to ``shard=1/``; each output file is sorted by ``key``.
+
+    No shuffle: rows are sorted inside their tasks and each task writes one
+    sorted file per shard it holds.
+    """
+    columns = columns or df.columns
+    shard = F.when(F.coalesce(predicate, F.lit(False)), F.lit(0)).otherwise(F.lit(1)).cast("int")
+    rows = df.withColumn("shard", shard).sortWithinPartitions("shard", *key)
+    return write_partitioned_lines(rows, path, "shard", tsv_line(*columns))
+
+
+def write_sharded(df: DataFrame, path: str, shard: Column, order: list[Column | str], shards: int,
+                  columns: list[str] | None = None) -> str:
+    """One file per shard (``shard=<k>/``), each sorted by ``order``.
+
+    The sort runs in parallel (range-partitioned on shard and ``order``); each
+    shard's sorted partitions are then concatenated in order by one writer.
+    """
+    columns = columns or df.columns
+    ordered = df.withColumn("shard", shard.cast("int")).orderBy(F.col("shard"), *order)
+
+    def write(frame: DataFrame, target: str) -> None:
+        for k in range(shards):
+            part = frame.where(F.col("shard") == k).coalesce(1)
+            part.select(tsv_line(*columns).alias("value")).write.mode("errorifexists").text(f"{target}/shard={k}")
+
+    return publish(ordered, path, write)
+
+
 def write_partitioned_lines(df: DataFrame, path: str, partition_col: str, line: Column) -> str:
     """Write text lines into one folder per value of ``partition_col``.
 

@@ -71,3 +71,29 @@ def read_keys(spark: SparkSession, path: str, field: int | None = None, arity: i
     parts = split_fields(F.col("line"), sep)
     keep = F.size(parts) == F.lit(arity) if arity is not None else F.size(parts) > F.lit(field)
     return lines.where(keep).select(F.get(parts, field).alias("key")).distinct()
+
+
+def read_records(spark: SparkSession, path: str | list[str], names: tuple[str, ...], sep: str = "\t",
+                 types: dict[str, str] | None = None, extra: str = "reject", on_bad: str = "drop") -> DataFrame:
+    """Delimited text files as a table with columns ``names``.
+
+    A line is a record when it splits (trailing empty fields dropped) into
+    exactly ``len(names)`` fields (``extra="truncate"`` also accepts longer
+    lines and keeps their first fields) and every typed field casts.  Other
+    lines are dropped (``on_bad="drop"``) or fail the job (``on_bad="fail"``).
+    """
+    from linetally.operators.records import parse_records
+
+    parsed = parse_records(read_lines(spark, path), names, sep, extra, keep=("line",))
+    typed = parsed
+    ok = F.col("valid")
+    for name, typ in (types or {}).items():
+        typed = typed.withColumn(name, F.col(name).try_cast(typ))
+        ok = ok & F.col(name).isNotNull()
+    typed = typed.withColumn("valid", ok)
+    if on_bad == "fail":
+        typed = typed.withColumn("valid", F.when(F.col("valid"), F.lit(True))
+                                 .otherwise(F.raise_error(F.concat(F.lit("malformed line: "), F.col("line")))))
+    elif on_bad != "drop":
+        raise ValueError("on_bad must be 'drop' or 'fail'")
+    return typed.where("valid").select(*names)

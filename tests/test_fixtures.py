@@ -143,3 +143,11 @@ def test_sequence_is_independent_of_partitioning(spark):
     a = [tuple(r) for r in scores.ordered_scores(valid_scores(df, once=False)).orderBy("seq").collect()]
     b = [tuple(r) for r in scores.ordered_scores(valid_scores(df.repartition(7), once=False)).orderBy("seq").collect()]
     assert a == b and [r[0] for r in a] == list(range(1, 36))
+
+
+def test_valid_and_rejects_cover_every_row(spark):
+    from linetally.operators.records import STUDENT_FIELDS, validate_records
+    df = landed(spark, STUDENTS + [None])
+    good, bad = validate_records(df, STUDENT_FIELDS, keep=("line_id",))
+    assert good.count() + bad.count() == len(STUDENTS) + 1
+    assert sorted(r.line_id for r in bad.collect()) == [6, 7, 8, 9]

@@ -6,7 +6,7 @@ import bz2
 import gzip
 import os
 
-from linetally.sources.text import read_keys, read_lines, read_text_folder
+from linetally.sources.text import read_keys, read_lines, read_records, read_text_folder
 
 
 def write(path, data: bytes, opener=open):
@@ -51,3 +51,14 @@ def test_read_lines_keeps_blank_lines(spark, scratch):
     path = os.path.join(scratch, "l.txt")
     write(path, b"a\n\nb\n")
     assert [r.line for r in read_lines(spark, path).collect()] == ["a", "", "b"]
+
+
+def test_read_records_types_and_bad_lines(spark, scratch):
+    import pytest
+    path = os.path.join(scratch, "scores.txt")
+    write(path, "s1\tA\tm\t90\ns2\tB\tm\tNA\ns3\tC\tm\nshort\n".encode())
+    names = ("student_id", "name", "course_name", "score")
+    got = read_records(spark, path, names, types={"score": "int"})
+    assert [tuple(r) for r in got.collect()] == [("s1", "A", "m", 90)]
+    with pytest.raises(Exception):
+        read_records(spark, path, names, types={"score": "int"}, on_bad="fail").collect()
