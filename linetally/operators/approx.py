@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.session import shared_dir
+
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, name: str = "approx_distinct") -> DataFrame:
     """HyperLogLog++ estimate of the distinct values of ``col`` (one row)."""
@@ -57,6 +59,7 @@ def heavy_hitters(words: DataFrame, col: str = "token", capacity: int = 4000) ->
         out = pd.DataFrame({"token": summary.index.astype(object), "est_count": summary.values.astype("int64")})
         yield pd.concat([out, pd.DataFrame({"token": [None], "est_count": [seen]})], ignore_index=True)
 
+    shared_dir(words.sparkSession)
     partial = words.select(col).mapInPandas(summarise, "token string, est_count bigint").checkpoint()
     total = partial.where(F.col("token").isNull()).agg(F.sum("est_count")).first()[0] or 0
     merged = partial.where(F.col("token").isNotNull()).groupBy("token").agg(F.sum("est_count").alias("est_count"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.session import shared_dir
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,6 +27,7 @@ def with_sequence(df: DataFrame, order: list[Column | str], seq: str = "seq",
     its partitions in order gives the rows in ``(group, order)`` order.
     """
     group = group or []
+    shared_dir(df.sparkSession)
     keys = [_col(g) for g in group] + [_col(o) for o in order]
     tagged = (df.orderBy(*keys)
               .withColumn("_part", F.spark_partition_id())
