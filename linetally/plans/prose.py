@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.text import code_points, split_words, utc_date
+from linetally.functions.text import split_words, utc_date
 from linetally.operators.approx import approx_distinct, heavy_hitters
 from linetally.operators.counts import count_by, row_count
 from linetally.operators.ordering import top_k

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linetally.functions.text import java_hash_shard
 from linetally.operators.approx import approx_median, bernoulli_keep
 from linetally.operators.counts import count_by
-from linetally.operators.ordering import sorted_per_shard, top_k, with_sequence
+from linetally.operators.ordering import top_k, with_sequence
 from linetally.operators.records import SCORE_FIELDS, drop_keys, first_per_key, keep_keys, parse_scores
 from linetally.plans.common import (
     LOCATION_KEYS_SQL,

@@ -148,8 +148,6 @@ def read_back_tsv(spark, path: str, names: list[str], types: dict[str, str] | No
     Lines are split on LF only, so a CR inside a value survives.  The last
     field is taken from the last TAB, which lets the first field hold TABs.
     """
-    from linetally.functions.text import split_fields
-
     raw = spark.read.option("lineSep", "\n").text(path)
     types = types or {}
     if len(names) == 2:
