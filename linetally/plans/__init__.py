@@ -2,6 +2,6 @@
 
 Each job has a core function over DataFrames and a wrapper taking
 ``(spark, base)``, where ``base`` is the folder holding the tables as
-``<name>.parquet``.  Reference SQL for DuckDB, where a job's result can be
+``<name>.parquet``.  Expected-result SQL for DuckDB, where a job's result can be
 stated exactly, sits beside the job as a ``*_SQL`` constant.
 """

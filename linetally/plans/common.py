@@ -60,7 +60,7 @@ def _emit(staged: DataFrame, keep: tuple[str, ...], ok: Column, fields: list[Col
 
     The record is emitted by a generator of zero or one row instead of a
     filter: a filter would be pushed below the staged columns and re-evaluate
-    the split and the parse for every reference, while this way each row is
+    the split and the parse for every use, while this way each row is
     split and parsed once inside one code-generated stage.
     """
     return staged.select(*keep, F.inline(F.when(ok, F.array(F.struct(*fields)))))

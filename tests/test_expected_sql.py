@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL
 over the same Parquet tables (the small scale and the odd tables)."""
 
 from __future__ import annotations
