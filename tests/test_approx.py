@@ -78,3 +78,39 @@ def test_median_rank_error(spark):
         assert n == len(vs)
         target = math.ceil(n / 2)
         assert any(v == m and abs(p + 1 - target) <= 0.01 * n + 1 for p, v in enumerate(vs))
+
+
+def test_registered_sketches_on_odd_tables(spark, odd_dir):
+    from linetally.plans import students
+    from linetally.plans.common import VALID_SCORES_SQL, valid_scores
+    from linetally.sources.landed import read_table
+    from tests.compare import duckdb_frame
+
+    est = {r.class_name: r.students for r in students.approx_distinct_students_per_class(spark, odd_dir).collect()}
+    exact = {r.class_name: r.students for r in students.class_sizes(spark, odd_dir).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
+
+    got = {r.course_name: (r.n, r.median_score) for r in scores.approx_score_median_per_course(spark, odd_dir).collect()}
+    lists = duckdb_frame(odd_dir, f"SELECT course_name, list(score ORDER BY score) FROM ({VALID_SCORES_SQL}) GROUP BY 1")
+    for course, values in lists.itertuples(index=False, name=None):
+        n, m = got[course]
+        assert n == len(values)
+        target = math.ceil(n / 2)
+        assert any(v == m and abs(p + 1 - target) <= 0.01 * n + 1 for p, v in enumerate(values))
+
+    sample = scores.sample_score_lines(spark, odd_dir)
+    valid = valid_scores(read_table(spark, odd_dir, "score_lines"))
+    m = valid.count()
+    k = sample.count()
+    assert abs(k - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 5
+    assert sample.select("line_id").distinct().count() == k
+    assert sample.exceptAll(valid.select(*sample.columns)).count() == 0
+
+    top = {r.token: r.est_count for r in prose.approx_top_words(spark, odd_dir).collect()}
+    counts = {r.token: r["count"] for r in prose.word_count(spark, odd_dir).collect()}
+    n_words = sum(counts.values())
+    assert all(w in top for w, c in counts.items() if c >= 0.001 * n_words)
+    assert all(counts[w] >= 0.0005 * n_words and abs(e - counts[w]) <= 0.0005 * n_words for w, e in top.items())
+    distinct = prose.approx_distinct_words(spark, odd_dir).first()[0]
+    assert abs(distinct - len(counts)) <= 0.02 * len(counts)
