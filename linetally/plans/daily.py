@@ -70,15 +70,27 @@ def _latest_result_before(spark: SparkSession, state: str, day) -> DataFrame | N
     return spark.read.parquet(f"{state}/result/day={done[-1]}") if done else None
 
 
-def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day) -> None:
-    """Add the word counts of lines landed on ``day`` into the totals."""
-    lines = once_per_line_id(prose.where(F.col("line").isNotNull() & (utc_date("landed_at") == F.lit(day))), "line")
+def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day,
+                          broadcast_ids_up_to: int = 2_000_000) -> None:
+    """Add the word counts of lines landed on ``day`` into the totals.
+
+    Lines whose line_id was counted on an earlier day are skipped.  When the
+    day holds at most ``broadcast_ids_up_to`` distinct ids (counted, so the
+    bound is measured), those ids are broadcast and the seen-id history is
+    only scanned and filtered against them; otherwise the history takes part
+    in an ordinary shuffle anti join.
+    """
+    day_rows = prose.where(F.col("line").isNotNull() & (utc_date("landed_at") == F.lit(day)))
+    # The day's lines are a set: a recomputation yields the same rows, so
+    # caching them only saves work.
+    day_lines = once_per_line_id(day_rows, "line").persist()
+    lines = day_lines
     seen = _state_before(spark, f"{state}/seen", day)
     if seen is not None:
-        lines = lines.join(seen.select("line_id"), "line_id", "left_anti")
-    # The day's new lines are a set: a recomputation yields the same rows, so
-    # caching them only saves work.
-    lines = lines.persist()
+        history = seen.select("line_id")
+        if day_lines.count() <= broadcast_ids_up_to:
+            history = history.join(F.broadcast(day_lines.select("line_id")), "line_id", "left_semi")
+        lines = lines.join(history, "line_id", "left_anti")
     lines.select("line_id").write.mode("overwrite").parquet(f"{state}/seen/day={day}")
     day_counts = explode_words(lines).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
     previous = _latest_result_before(spark, state, day)
@@ -86,7 +98,7 @@ def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day
                                                                "token", "full_outer") \
         .select("token", (F.coalesce("count", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("count"))
     totals.write.mode("overwrite").parquet(f"{state}/result/day={day}")
-    lines.unpersist()
+    day_lines.unpersist()
 
 
 def merge_roster_day(spark: SparkSession, students: DataFrame, state: str, day) -> None:

@@ -179,19 +179,23 @@ def start_route_by_name(stream: DataFrame, checkpoint: str, output: str, name: s
 
 
 def start_whitelist_students(students: DataFrame, locations: DataFrame, checkpoint: str, output: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             salts: int = 8, trigger: dict | None = None) -> StreamingQuery:
     """Forward each student line once as soon as its id has a well-formed
     location line, whichever of the two lands first.
 
     Both sides are kept in join state (no watermark: an admitting location
-    may land arbitrarily late).  The key side is de-duplicated first, so the
-    inner join matches each student line with exactly one key row and emits
-    it once.
+    may land arbitrarily late).  The key side is de-duplicated, then copied
+    to ``salts`` salt values; each student line takes the salt given by a
+    hash of its line_id.  A line therefore meets exactly one key row and is
+    emitted once, and an id shared by a large part of all lines spreads its
+    join state over ``salts`` partitions instead of one.
     """
     lines = _lines_once(students)
     records = parse_records(lines, STUDENT_FIELDS, extra="truncate", keep=("line_id",)).where("valid") \
-        .select("line_id", *STUDENT_FIELDS)
+        .select("line_id", *STUDENT_FIELDS,
+                F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int").alias("_salt"))
     keys = parse_records(locations.where(F.col("line").isNotNull()), ("key", "_p", "_c", "_d")) \
-        .where("valid").select(F.col("key").alias("student_id")).dropDuplicates(["student_id"])
-    admitted = records.join(keys, "student_id", "inner")
+        .where("valid").select(F.col("key").alias("student_id")).dropDuplicates(["student_id"]) \
+        .select("student_id", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    admitted = records.join(keys, ["student_id", "_salt"], "inner").select("line_id", *STUDENT_FIELDS)
     return _start_append(admitted, checkpoint, output, trigger)

@@ -30,6 +30,16 @@ def test_word_totals_count_replays_once(spark, scratch):
     assert daily.applied_days(spark, state) == ["2026-03-02", "2026-03-03", "2026-03-04"]
 
 
+def test_large_days_use_the_shuffle_anti_join(spark, scratch):
+    state = os.path.join(scratch, "state")
+
+    def merge_without_broadcast(spark_, table, state_, day):
+        daily.merge_word_counts_day(spark_, table, state_, day, broadcast_ids_up_to=0)
+
+    daily.run_daily(spark, prose_days(spark), state, merge_without_broadcast)
+    assert totals(spark, state) == {"a": 1, "b": 2, "c": 1}
+
+
 def test_rerunning_a_day_adds_nothing(spark, scratch):
     state = os.path.join(scratch, "state")
     df = prose_days(spark)
