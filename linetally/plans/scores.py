@@ -137,8 +137,8 @@ def most_active_students(scores: DataFrame, k: int = 20) -> DataFrame:
 
 
 def scores_without_student(scores: DataFrame, students: DataFrame) -> DataFrame:
-    return drop_keys(valid_scores(scores), student_keys(students), "student_id") \
-        .select("line_id", *SCORE_FIELDS)
+    orphans = drop_keys(valid_scores(scores, once=False), student_keys(students), "student_id")
+    return once_per_line_id(orphans, *SCORE_FIELDS).select("line_id", *SCORE_FIELDS)
 
 
 def ordered_scores(rows: DataFrame) -> DataFrame:
@@ -147,7 +147,8 @@ def ordered_scores(rows: DataFrame) -> DataFrame:
 
 
 def whitelisted_in_order(scores: DataFrame, locations: DataFrame) -> DataFrame:
-    return ordered_scores(keep_keys(valid_scores(scores), location_keys(locations), "student_id"))
+    kept = keep_keys(valid_scores(scores, once=False), location_keys(locations), "student_id")
+    return ordered_scores(once_per_line_id(kept, *SCORE_FIELDS))
 
 
 def with_shard(rows: DataFrame, shards: int = 2) -> DataFrame:

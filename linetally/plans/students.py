@@ -108,12 +108,15 @@ def validated(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
 
 def students_with_location(students: DataFrame, locations: DataFrame) -> DataFrame:
     """Student lines (four or more fields, first four kept) whose id is a key."""
-    lines = valid_records(students, STUDENT_FIELDS, extra="truncate")
-    return keep_keys(lines, location_keys(locations), "student_id").select(*STUDENT_FIELDS)
+    lines = valid_records(students, STUDENT_FIELDS, extra="truncate", once=False)
+    # Filtering by key first leaves fewer rows for the replay de-duplication.
+    kept = keep_keys(lines, location_keys(locations), "student_id")
+    return once_per_line_id(kept, *STUDENT_FIELDS).select(*STUDENT_FIELDS)
 
 
 def students_lacking_location(students: DataFrame, locations: DataFrame) -> DataFrame:
-    return drop_keys(valid_students(students), location_keys(locations), "student_id").select(*STUDENT_FIELDS)
+    lacking = drop_keys(valid_students(students, once=False), location_keys(locations), "student_id")
+    return once_per_line_id(lacking, *STUDENT_FIELDS).select(*STUDENT_FIELDS)
 
 
 def renamed_classes(students: DataFrame, old: str = OLD_CLASS, new: str = NEW_CLASS, once: bool = True,
