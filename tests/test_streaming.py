@@ -84,3 +84,53 @@ def test_whitelist_admits_students_whatever_lands_first(spark, scratch):
         q.processAllAvailable()
         q.stop()
     assert rows(spark.read.parquet(out), "student_id", "class_name") == [("s1", "K"), ("s2", "K")]
+
+
+def test_token_count_minus_static_blacklist(spark, scratch):
+    out = os.path.join(scratch, "out")
+    blacklist = landed(spark, ["a", ""])
+    steps = [landed(spark, ["a,b,,c", "b"], landed_at=DAY1), landed(spark, ["a,b,,c", ",,", ""], first_id=1,
+                                                                        landed_at=DAY2)]
+    run_steps(spark, scratch, steps, lambda s, c: jobs.start_token_count_excluding(s, blacklist, c, out))
+    assert dict(rows(jobs.read_word_count(spark, out))) == {"b": 2, "c": 1}
+
+
+def test_dedup_lines_forwards_each_id_once(spark, scratch):
+    out = os.path.join(scratch, "out")
+    steps = [landed(spark, ["x", None], landed_at=DAY1),
+             landed(spark, ["x", None, "y"], landed_at=DAY2 + dt.timedelta(days=3), first_id=1)]
+    run_steps(spark, scratch, steps, lambda s, c: jobs.start_dedup_lines(s, c, out))
+    assert rows(spark.read.parquet(out), "line_id", "line") == [(1, "x"), (2, None), (3, "y")]
+
+
+def test_best_score_upsert(spark, scratch):
+    out = os.path.join(scratch, "out")
+    steps = [landed(spark, ["s1\tA\tm\t70", "s1\tA\tm\tNA"], landed_at=DAY1),
+             landed(spark, ["s1\tA\tm\t+90", "s1\tA\tx\t5", "s1\tA\tm\t80"], first_id=5, landed_at=DAY2)]
+    run_steps(spark, scratch, steps, lambda s, c: jobs.start_best_score_upsert(s, c, out))
+    assert rows(jobs.read_best_scores(spark, out)) == [("s1", "m", 90), ("s1", "x", 5)]
+
+
+def test_route_by_name_appends_to_shard_folders(spark, scratch):
+    out = os.path.join(scratch, "out")
+    steps = [landed(spark, ["s1\t张一\tm\t7", "s2\tB\tm\tNA", "bad"], landed_at=DAY1),
+             landed(spark, ["s1\t张一\tm\t7"], first_id=1, landed_at=DAY2).unionByName(
+                 landed(spark, ["s3\t 张一\tm\t1"], first_id=10, landed_at=DAY2))]
+    run_steps(spark, scratch, steps, lambda s, c: jobs.start_route_by_name(s, c, out))
+    got = rows(spark.read.parquet(out), "shard", "student_id", "score")
+    assert got == [(0, "s1", "7"), (1, "s2", "NA"), (1, "s3", "1")]
+
+
+def test_watermark_counts_emit_closed_windows_once_and_drop_late_lines(spark, scratch):
+    out = os.path.join(scratch, "out")
+    h0 = dt.datetime(2026, 3, 2, 10, 0)
+    steps = [
+        landed(spark, ["a a"], written_at=h0, landed_at=h0),
+        landed(spark, ["b"], written_at=h0 + dt.timedelta(days=2), landed_at=h0 + dt.timedelta(days=2), first_id=2),
+        # Written in the first hour but landing two days later: beyond the one-day limit.
+        landed(spark, ["a"], written_at=h0, landed_at=h0 + dt.timedelta(days=2), first_id=3),
+        landed(spark, ["c"], written_at=h0 + dt.timedelta(days=4), landed_at=h0 + dt.timedelta(days=4), first_id=4),
+    ]
+    run_steps(spark, scratch, steps, lambda s, c: jobs.start_watermark_word_count(s, c, out, lateness="1 day"))
+    got = rows(spark.read.parquet(out), "window_start", "token", "count")
+    assert got == [(h0, "a", 2), (h0 + dt.timedelta(days=2), "b", 1)]
