@@ -9,9 +9,12 @@ the join never pairs every score line with every class.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.text import utc_date
 from linetally.operators.counts import count_by
 from linetally.operators.tokens import explode_tokens
 from linetally.plans.common import TOKEN_INPUT_SQL, SPLIT_COMMA_SQL, VALID_SCORES_SQL, token_input, valid_scores
@@ -21,7 +24,8 @@ from linetally.plans.students import (
     latest_locations,
     renamed_classes,
 )
-from linetally.sources.landed import read_table
+from linetally.plans.landing import LATE_AFTER_SECONDS
+from linetally.sources.landed import TIMED_TABLES, once_per_line_id, read_table
 
 _PER_STUDENT_SQL = f"""SELECT student_id, count(*) AS n, sum(score) AS total, min(score) AS lo, max(score) AS hi
 FROM ({VALID_SCORES_SQL}) GROUP BY student_id"""
@@ -39,6 +43,20 @@ PROVINCE_SCORE_STATS_SQL = f"""SELECT l.province, CAST(count(*) AS BIGINT) AS st
 FROM ({CURRENT_LOCATION_SQL}) l JOIN ({_PER_STUDENT_SQL}) s ON s.student_id = l.student_id
 GROUP BY l.province"""
 
+SCORE_TREND_PER_DAY_SQL = f"""SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, course_name, count(*) AS n,
+  CAST(sum(score) AS BIGINT) AS total, CAST(trunc(sum(score) / count(*)) AS BIGINT) AS avg_score,
+  min(score) AS min_score, max(score) AS max_score
+FROM (SELECT s.*, l.written_at FROM ({VALID_SCORES_SQL}) s
+      JOIN (SELECT DISTINCT line_id, written_at FROM score_lines) l USING (line_id))
+GROUP BY 1, 2"""
+
+LATE_LINE_SHARE_PER_DAY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, CAST(timezone('UTC', landed_at) AS DATE) AS day, count(*) AS lines,
+  count(*) FILTER (WHERE written_at IS NOT NULL AND epoch_us(landed_at) - epoch_us(written_at) > 3600000000) AS late_lines,
+  count(*) FILTER (WHERE written_at IS NOT NULL AND epoch_us(landed_at) - epoch_us(written_at) > 3600000000)
+    / count(*) AS late_share
+FROM (SELECT DISTINCT line_id, written_at, landed_at FROM {t}) GROUP BY 1, 2""" for t in TIMED_TABLES)
+
 TOKEN_COUNT_PER_FILE_SQL = f"""SELECT file_path, token, count(*) AS count
 FROM (SELECT file_path, unnest({SPLIT_COMMA_SQL}) AS token FROM ({TOKEN_INPUT_SQL}))
 GROUP BY file_path, token"""
@@ -72,6 +90,28 @@ def province_statistics(scores: DataFrame, locations: DataFrame) -> DataFrame:
     return _stats_by(where, scores_per_student(scores), "province")
 
 
+def score_trend(scores: DataFrame) -> DataFrame:
+    """Per UTC day of written_at (NULL when unknown) and course: valid score
+    lines, total, truncated mean, lowest and highest score."""
+    rows = valid_scores(scores, keep=("written_at",), fields=("course_name", "score"))
+    return rows.withColumn("day", utc_date("written_at")).groupBy("day", "course_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+    ).select("day", "course_name", "n", "total", F.expr("total div n").alias("avg_score"), "min_score", "max_score")
+
+
+def late_share(df: DataFrame, table_name: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC day of landed_at: distinct lines, lines landing more than
+    ``late_after_seconds`` after they were written, and their share."""
+    delay_us = F.unix_micros("landed_at") - F.unix_micros("written_at")
+    late = F.coalesce(delay_us > F.lit(late_after_seconds * 1_000_000), F.lit(False))
+    lines = once_per_line_id(df.select("line_id", utc_date("landed_at").alias("day"), late.alias("late")),
+                             "day", "late")
+    return lines.groupBy("day").agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("late"), 1)).alias("late_lines")) \
+        .select(F.lit(table_name).alias("table_name"), "day", "lines", "late_lines",
+                (F.col("late_lines") / F.col("lines")).alias("late_share"))
+
+
 def count_tokens_per_file(tokens: DataFrame) -> DataFrame:
     return count_by(explode_tokens(token_input(tokens, "file_path"), keep=("file_path",)), "file_path", "token")
 
@@ -84,5 +124,13 @@ def province_score_stats(spark: SparkSession, base: str) -> DataFrame:
     return province_statistics(read_table(spark, base, "score_lines"), read_table(spark, base, "location_lines"))
 
 
+def score_trend_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return score_trend(read_table(spark, base, "score_lines"))
+
+
+def late_line_share_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [late_share(read_table(spark, base, t), t) for t in TIMED_TABLES])
+
+
 def token_count_per_file(spark: SparkSession, base: str) -> DataFrame:
     return count_tokens_per_file(read_table(spark, base, "token_lines"))
