@@ -14,10 +14,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.text import utc_date
+from linetally.functions.text import parse_int32, split_fields, utc_date
 from linetally.operators.counts import count_by
 from linetally.operators.tokens import explode_tokens
-from linetally.plans.common import TOKEN_INPUT_SQL, SPLIT_COMMA_SQL, VALID_SCORES_SQL, token_input, valid_scores
+from linetally.plans.common import (
+    SCORE_VALUE_SQL,
+    SPLIT_COMMA_SQL,
+    SPLIT_TAB_SQL,
+    TOKEN_INPUT_SQL,
+    VALID_SCORES_SQL,
+    token_input,
+    valid_scores,
+)
 from linetally.plans.students import (
     CLASS_RENAME_SQL,
     CURRENT_LOCATION_SQL,
@@ -57,6 +65,17 @@ LATE_LINE_SHARE_PER_DAY_SQL = " UNION ALL ".join(
     / count(*) AS late_share
 FROM (SELECT DISTINCT line_id, written_at, landed_at FROM {t}) GROUP BY 1, 2""" for t in TIMED_TABLES)
 
+REJECTS_BY_REASON_SQL = f"""SELECT file_path, reason, count(*) AS lines FROM (
+  SELECT file_path, CASE WHEN line IS NULL THEN 'null_line' WHEN len(parts) < 4 THEN 'too_few_fields'
+    WHEN len(parts) > 4 THEN 'too_many_fields' WHEN ({SCORE_VALUE_SQL}) IS NULL THEN 'bad_score' END AS reason
+  FROM (SELECT DISTINCT line_id, file_path, line, {SPLIT_TAB_SQL} AS parts FROM score_lines))
+WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+TOKEN_COUNT_PER_DAY_SQL = f"""SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, token, count(*) AS count
+FROM (SELECT written_at, unnest({SPLIT_COMMA_SQL}) AS token
+      FROM (SELECT DISTINCT line_id, written_at, line FROM token_lines WHERE line IS NOT NULL))
+GROUP BY 1, 2"""
+
 TOKEN_COUNT_PER_FILE_SQL = f"""SELECT file_path, token, count(*) AS count
 FROM (SELECT file_path, unnest({SPLIT_COMMA_SQL}) AS token FROM ({TOKEN_INPUT_SQL}))
 GROUP BY file_path, token"""
@@ -112,6 +131,24 @@ def late_share(df: DataFrame, table_name: str, late_after_seconds: int = LATE_AF
                 (F.col("late_lines") / F.col("lines")).alias("late_share"))
 
 
+def reject_reasons(scores: DataFrame) -> DataFrame:
+    """Per score file and reason, the distinct lines rejected for it:
+    ``null_line``, ``too_few_fields``, ``too_many_fields`` or ``bad_score``
+    (four fields, but the fourth is not a 32-bit integer)."""
+    staged = scores.select("line_id", "file_path", "line", split_fields(F.col("line"), "\t").alias("_p"))
+    staged = staged.select("line_id", "file_path", F.col("line").isNull().alias("_null"),
+                           F.size("_p").alias("_n"), parse_int32(F.get("_p", 3)).alias("_score"))
+    reason = (F.when(F.col("_null"), F.lit("null_line")).when(F.col("_n") < 4, F.lit("too_few_fields"))
+              .when(F.col("_n") > 4, F.lit("too_many_fields")).when(F.col("_score").isNull(), F.lit("bad_score")))
+    rejected = staged.select("line_id", "file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return count_by(once_per_line_id(rejected, "file_path", "reason"), "file_path", "reason", name="lines")
+
+
+def count_tokens_per_day(tokens: DataFrame) -> DataFrame:
+    lines = token_input(tokens, "written_at").withColumn("day", utc_date("written_at"))
+    return count_by(explode_tokens(lines, keep=("day",)), "day", "token")
+
+
 def count_tokens_per_file(tokens: DataFrame) -> DataFrame:
     return count_by(explode_tokens(token_input(tokens, "file_path"), keep=("file_path",)), "file_path", "token")
 
@@ -132,5 +169,13 @@ def late_line_share_per_day(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [late_share(read_table(spark, base, t), t) for t in TIMED_TABLES])
 
 
+def rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    return reject_reasons(read_table(spark, base, "score_lines"))
+
+
+def token_count_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return count_tokens_per_day(read_table(spark, base, "token_lines"))
+
+
 def token_count_per_file(spark: SparkSession, base: str) -> DataFrame:
     return count_tokens_per_file(read_table(spark, base, "token_lines"))

@@ -30,6 +30,7 @@ JOBS = [
     (landing, "late_file_report"), (landing, "replayed_lines"),
     (reports, "class_score_stats"), (reports, "province_score_stats"), (reports, "token_count_per_file"),
     (reports, "score_trend_per_day"), (reports, "late_line_share_per_day"),
+    (reports, "rejects_by_reason"), (reports, "token_count_per_day"),
 ]
 WRITING_JOBS = [
     (tokens, "token_count_compressed", tokens.TOKEN_COUNT_SQL),
