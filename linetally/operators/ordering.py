@@ -1,9 +1,9 @@
 """Global order, per-shard order and top-k.
 
 Position numbers (``seq``) are computed without a single-partition window:
-the data is range-partitioned and sorted once, checkpointed to pin the order,
-and a per-partition row count (one row per partition) supplies each
-partition's starting offset.
+the data is range-partitioned and sorted once, written with its partition and
+row tags to pin the order, and a per-partition row count (one row per
+partition) supplies each partition's starting offset.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.session import shared_dir
+from linetally.session import fresh_dir
 
 
 def _col(c: Column | str) -> Column:
@@ -27,12 +27,18 @@ def with_sequence(df: DataFrame, order: list[Column | str], seq: str = "seq",
     its partitions in order gives the rows in ``(group, order)`` order.
     """
     group = group or []
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
     keys = [_col(g) for g in group] + [_col(o) for o in order]
-    tagged = (df.orderBy(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id())
-              .checkpoint())
+    # The sorted rows and their (partition, row) tags are written once as a
+    # table in the shared folder: range bounds sampled from shuffled input
+    # are not reproducible, so a recomputation could place rows differently.
+    # Reading the table back, the per-partition counts touch two columns only.
+    pinned = fresh_dir(spark, "ordered")
+    (df.orderBy(*keys)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_row", F.monotonically_increasing_id())
+     .write.parquet(pinned))
+    tagged = spark.read.parquet(pinned)
     per_part = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per (partition, group): bounded by the partition count, safe to broadcast.
