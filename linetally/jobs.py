@@ -159,3 +159,79 @@ JOBS = {
     "score_sharded_sort": (1, run_score_sharded_sort),
     "route_by_name": (1, run_route_by_name),
 }
+
+
+# Streaming and incremental jobs -------------------------------------------------
+
+def _landing_schema(spark: SparkSession, folder: str):
+    return spark.read.parquet(folder).schema
+
+
+def _stream(spark, folder):
+    from linetally.streaming.jobs import landed_stream
+    return landed_stream(spark, folder, _landing_schema(spark, folder))
+
+
+def run_stream(spark: SparkSession, job: str, inputs: list[str], output: str, checkpoint: str,
+               once: bool = False, **options) -> None:
+    """Start a streaming job over landing folder(s) of Parquet files.
+
+    With ``once`` the job processes everything that has landed (available-now
+    trigger) and stops; otherwise it runs until stopped.  Progress is kept in
+    ``checkpoint``, so each run continues where the previous one stopped.
+    """
+    from linetally.streaming import jobs as streaming
+
+    trigger = {"availableNow": True} if once else None
+    first = _stream(spark, inputs[0])
+    if job == "stream_word_count":
+        query = streaming.start_word_count(first, checkpoint, output, trigger)
+    elif job == "stream_line_count":
+        query = streaming.start_line_count(first, checkpoint, output, trigger)
+    elif job == "stream_token_count_excluding":
+        query = streaming.start_token_count_excluding(first, spark.read.parquet(inputs[1]), checkpoint, output,
+                                                      trigger)
+    elif job == "stream_validate_scores":
+        query = streaming.start_validate_scores(first, checkpoint, f"{output}/typed", f"{output}/quarantine",
+                                                trigger)
+    elif job == "stream_windowed_word_count":
+        query = streaming.start_windowed_word_count(first, checkpoint, output, options.get("lateness", "6 days"),
+                                                    trigger)
+    elif job == "stream_watermark_word_count":
+        query = streaming.start_watermark_word_count(first, checkpoint, output, options.get("lateness", "1 day"),
+                                                     trigger)
+    elif job == "stream_dedup_lines":
+        query = streaming.start_dedup_lines(first, checkpoint, output, trigger)
+    elif job == "stream_best_score_upsert":
+        query = streaming.start_best_score_upsert(first, checkpoint, output, trigger)
+    elif job == "stream_roster_upsert":
+        query = streaming.start_roster_upsert(first, checkpoint, output, trigger)
+    elif job == "stream_route_by_name":
+        query = streaming.start_route_by_name(first, checkpoint, output, options.get("name", scores.ROUTED_NAME),
+                                              trigger)
+    elif job == "stream_whitelist_students":
+        query = streaming.start_whitelist_students(first, _stream(spark, inputs[1]), checkpoint, output,
+                                                   int(options.get("salts", 8)), trigger)
+    else:
+        raise ValueError(f"unknown streaming job {job}")
+    query.awaitTermination()
+
+
+STREAM_JOBS = {
+    "stream_word_count": 1, "stream_line_count": 1, "stream_token_count_excluding": 2,
+    "stream_validate_scores": 1, "stream_windowed_word_count": 1, "stream_watermark_word_count": 1,
+    "stream_dedup_lines": 1, "stream_best_score_upsert": 1, "stream_roster_upsert": 1,
+    "stream_route_by_name": 1, "stream_whitelist_students": 2,
+}
+
+
+def run_daily_merge(spark: SparkSession, job: str, inputs: list[str], state: str, **_) -> None:
+    """Apply every landed day not yet merged into the state folder."""
+    from linetally.plans import daily
+
+    merge = {"word_count_incremental_merge": daily.merge_word_counts_day,
+             "roster_upsert": daily.merge_roster_day}[job]
+    daily.run_daily(spark, spark.read.parquet(inputs[0]), state, merge)
+
+
+DAILY_JOBS = {"word_count_incremental_merge": 1, "roster_upsert": 1}

@@ -57,3 +57,29 @@ def test_union_line_count_of_parquet_tables(spark, small_dir, scratch):
           "--input", os.path.join(small_dir, "location_lines.parquet"), "--output", out])
     from linetally.plans.students import union_line_count
     assert read_parts(out) == [str(union_line_count(spark, small_dir).first()[0])]
+
+
+def test_stream_job_runs_once_and_resumes(spark, scratch):
+    from linetally.streaming.jobs import read_word_count
+    from tests.landed import landed
+    landing, out, chk = (os.path.join(scratch, n) for n in ("landing", "out", "chk"))
+    landed(spark, ["a b", "b"]).write.parquet(landing)
+    args = ["stream_word_count", "--input", landing, "--output", out, "--checkpoint", chk, "--once"]
+    main(args)
+    landed(spark, ["a b"], first_id=1).unionByName(landed(spark, ["c"], first_id=9)) \
+        .write.mode("append").parquet(landing)
+    main(args)
+    assert dict((r.token, r["count"]) for r in read_word_count(spark, out).collect()) == {"a": 1, "b": 2, "c": 1}
+
+
+def test_daily_merge_job(spark, scratch):
+    import datetime as dt
+    from tests.landed import landed
+    table = os.path.join(scratch, "prose")
+    landed(spark, ["a", "b"], landed_at=dt.datetime(2026, 3, 2)).unionByName(
+        landed(spark, ["a"], landed_at=dt.datetime(2026, 3, 3), first_id=1)).write.parquet(table)
+    state = os.path.join(scratch, "state")
+    main(["word_count_incremental_merge", "--input", table, "--output", state])
+    main(["word_count_incremental_merge", "--input", table, "--output", state])
+    got = dict((r.token, r["count"]) for r in spark.read.parquet(f"{state}/result/day=2026-03-03").collect())
+    assert got == {"a": 1, "b": 1}
