@@ -22,7 +22,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[4]").appName("linetally-tests")
+    session = (SparkSession.builder.master("local[8]").appName("linetally-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
