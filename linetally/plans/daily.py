@@ -13,7 +13,9 @@ idempotent and resumable:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.text import recency_key, utc_date
@@ -41,6 +43,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return _fs(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path))
 
 
+def landed_on(day) -> Column:
+    """``landed_at`` within UTC calendar day ``day``, as a constant timestamp
+    range so the scan can skip row groups and files of other days."""
+    start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+    return ((F.col("landed_at") >= F.timestamp_seconds(F.lit(start)))
+            & (F.col("landed_at") < F.timestamp_seconds(F.lit(start + 86_400))))
+
+
 def landed_days(df: DataFrame) -> list:
     """Distinct UTC days of ``landed_at`` in order (a calendar-sized list)."""
     return sorted(r[0] for r in df.select(utc_date("landed_at").alias("d")).distinct().collect())
@@ -80,7 +90,7 @@ def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day
     only scanned and filtered against them; otherwise the history takes part
     in an ordinary shuffle anti join.
     """
-    day_rows = prose.where(F.col("line").isNotNull() & (utc_date("landed_at") == F.lit(day)))
+    day_rows = prose.where(F.col("line").isNotNull() & landed_on(day))
     # The day's lines are a set: a recomputation yields the same rows, so
     # caching them only saves work.
     day_lines = once_per_line_id(day_rows, "line").persist()
@@ -104,7 +114,7 @@ def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day
 def merge_roster_day(spark: SparkSession, students: DataFrame, state: str, day) -> None:
     """Merge the valid records landed on ``day`` into the roster: a key takes
     the newer record (written_at, then line_id); new keys are inserted."""
-    today = students.where(utc_date("landed_at") == F.lit(day))
+    today = students.where(landed_on(day))
     rows = valid_students(today, ("written_at",), once=False) \
         .select("student_id", "course_id", recency_key().alias("recency"), "name", "class_name")
     previous = _latest_result_before(spark, state, day)
