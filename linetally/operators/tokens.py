@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.text import code_points, split_fields, split_words
+from linetally.functions.text import split_fields, split_words
 
 NUMERIC = "numeric"
 ALPHA = "alpha"
@@ -30,8 +30,14 @@ def explode_tokens(df: DataFrame, col: str = "line", sep: str = ",", keep: tuple
 
 
 def explode_chars(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One ``token`` row per Unicode code point (spaces included)."""
-    return df.select(*keep, F.explode(code_points(F.col(col))).alias("token"))
+    """One ``token`` row per Unicode code point (spaces included).
+
+    Splitting on the empty pattern yields code points (and one empty string
+    for an empty line, dropped after the explode so the filter stays in
+    generated code).
+    """
+    chars = df.select(*keep, F.explode(F.split(F.col(col), "", -1)).alias("token"))
+    return chars.where(F.col("token") != F.lit(""))
 
 
 def numeric_value(token: Column) -> Column:
