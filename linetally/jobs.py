@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linetally.operators.records import STUDENT_FIELDS
 from linetally.plans import prose, scores, students, tokens
 from linetally.plans.common import valid_scores, valid_students
-from linetally.sources.sinks import tsv_line, write_lines, write_tsv
+from linetally.sources.sinks import publish, tsv_line, write_lines, write_tsv
 
 
 def load_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
@@ -122,6 +122,48 @@ def run_students_tsv(spark, inputs, output, input_format="parquet", **_):
     return students.write_students_tsv(load_lines(spark, inputs[0], input_format), output)
 
 
+def write_validated(parsed: DataFrame, output: str, fields: list[str]) -> str:
+    """Write ``typed/`` (valid records as Parquet) and ``quarantine/`` (line_id,
+    file_path, line_no and the raw line of every other distinct line) under
+    ``output``, all or nothing.  Every distinct line_id lands in exactly one."""
+    parsed = parsed.persist()
+
+    def write(frame: DataFrame, target: str) -> None:
+        frame.where("valid").select("line_id", "file_path", "line_no", *fields).write.parquet(f"{target}/typed")
+        frame.where(~F.col("valid")).select("line_id", "file_path", "line_no", "line") \
+            .write.parquet(f"{target}/quarantine")
+
+    try:
+        return publish(parsed, output, write)
+    finally:
+        parsed.unpersist()
+
+
+def _validated_lines(lines: DataFrame, names: tuple[str, ...], scores_: bool) -> DataFrame:
+    from linetally.operators.records import parse_records, parse_scores
+    from linetally.sources.landed import once_per_line_id
+
+    keep = ("line_id", "file_path", "line_no", "line")
+    parsed = parse_scores(lines, keep=keep) if scores_ else parse_records(lines, names, keep=keep)
+    return once_per_line_id(parsed, "file_path", "line_no", "line", "valid", *names)
+
+
+def run_validate_students(spark, inputs, output, input_format="parquet", **_):
+    lines = load_lines(spark, inputs[0], input_format)
+    return write_validated(_validated_lines(lines, STUDENT_FIELDS, False), output, list(STUDENT_FIELDS))
+
+
+def run_validate_locations(spark, inputs, output, input_format="parquet", **_):
+    from linetally.operators.records import LOCATION_FIELDS
+    lines = load_lines(spark, inputs[0], input_format)
+    return write_validated(_validated_lines(lines, LOCATION_FIELDS, False), output, list(LOCATION_FIELDS))
+
+
+def run_validate_scores(spark, inputs, output, input_format="parquet", **_):
+    lines = load_lines(spark, inputs[0], input_format)
+    return write_validated(_validated_lines(lines, scores.SCORE_FIELDS, True), output, list(scores.SCORE_FIELDS))
+
+
 def run_score_secondary_sort(spark, inputs, output, input_format="parquet", **_):
     rows = valid_scores(load_lines(spark, inputs[0], input_format)).select(*scores.SCORE_FIELDS)
     return write_lines(rows, output, tsv_line(*scores.SCORE_FIELDS), order=scores.score_order())
@@ -158,6 +200,9 @@ JOBS = {
     "score_secondary_sort": (1, run_score_secondary_sort),
     "score_sharded_sort": (1, run_score_sharded_sort),
     "route_by_name": (1, run_route_by_name),
+    "validate_students": (1, run_validate_students),
+    "validate_locations": (1, run_validate_locations),
+    "validate_scores": (1, run_validate_scores),
 }
 
 

@@ -83,3 +83,16 @@ def test_daily_merge_job(spark, scratch):
     main(["word_count_incremental_merge", "--input", table, "--output", state])
     got = dict((r.token, r["count"]) for r in spark.read.parquet(f"{state}/result/day=2026-03-03").collect())
     assert got == {"a": 1, "b": 1}
+
+
+def test_validate_scores_job_writes_typed_and_quarantine(spark, scratch):
+    from tests.landed import landed
+    table = os.path.join(scratch, "scores")
+    lines = ["s1\tA\tm\t007", "s2\tB\tm\tNA", "short", None, "s3\tC\tm\t５"]
+    landed(spark, lines).unionByName(landed(spark, ["s1\tA\tm\t007"])).write.parquet(table)
+    out = os.path.join(scratch, "validated")
+    main(["validate_scores", "--input", table, "--output", out])
+    typed = sorted((r.line_id, r.student_id, r.score) for r in spark.read.parquet(f"{out}/typed").collect())
+    quarantined = sorted((r.line_id, r.line) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert typed == [(1, "s1", 7), (5, "s3", 5)]
+    assert quarantined == [(2, "s2\tB\tm\tNA"), (3, "short"), (4, None)]
