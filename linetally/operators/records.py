@@ -42,18 +42,19 @@ def validate_records(df: DataFrame, names: tuple[str, ...], sep: str = "\t", ext
 
 
 def parse_scores(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Score records with an int ``score``.
+    """Score records with an int ``score``; fields are NULL unless ``valid``.
 
     Valid when the line has exactly four fields and the fourth is an optional
-    sign and decimal digits within the signed 32-bit range.
+    sign and decimal digits within the signed 32-bit range.  The split array
+    and the parsed score are intermediate columns, computed once per row.
     """
-    parsed = parse_records(df, SCORE_FIELDS, line_col=line_col, keep=keep)
-    staged = parsed.select(*keep, "valid", *SCORE_FIELDS[:3], parse_int32(F.col("score")).alias("_score"))
-    valid = F.col("valid") & F.col("_score").isNotNull()
-    staged = staged.select(*keep, *SCORE_FIELDS[:3], "_score", valid.alias("valid"))
+    staged = df.select(*keep, split_fields(F.col(line_col), "\t").alias("_parts"))
+    staged = staged.select(*keep, "_parts", parse_int32(F.get("_parts", 3)).alias("_score"))
+    valid = F.coalesce((F.size("_parts") == F.lit(4)) & F.col("_score").isNotNull(), F.lit(False))
+    staged = staged.select(*keep, "_parts", "_score", valid.alias("valid"))
     return staged.select(
         *keep, "valid",
-        *[F.when(F.col("valid"), F.col(c)).alias(c) for c in SCORE_FIELDS[:3]],
+        *[F.when(F.col("valid"), F.get("_parts", i)).alias(c) for i, c in enumerate(SCORE_FIELDS[:3])],
         F.when(F.col("valid"), F.col("_score")).alias("score"),
     )
 
