@@ -21,6 +21,7 @@ from linetally.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="linetally", description="Run a linetally job.")
     parser.add_argument("job", choices=sorted({*JOBS, *STREAM_JOBS, *DAILY_JOBS}))
     parser.add_argument("--input", action="append", required=True, help="input location (repeat for two inputs)")

@@ -41,39 +41,48 @@ def _scalar(df: DataFrame, output: str) -> str:
 
 
 def run_word_count(spark, inputs, output, input_format="parquet", **_):
+    """Write 'word TAB count' lines in word order."""
     return _counts(prose.count_words(load_lines(spark, inputs[0], input_format)), output)
 
 
 def run_char_count(spark, inputs, output, input_format="parquet", **_):
+    """Write 'char TAB count' lines in character order."""
     return _counts(prose.count_chars(load_lines(spark, inputs[0], input_format)), output)
 
 
 def run_line_count(spark, inputs, output, input_format="parquet", **_):
+    """Write one line: the number of distinct non-null lines."""
     return _scalar(prose.count_lines(load_lines(spark, inputs[0], input_format)), output)
 
 
 def run_line_frequency(spark, inputs, output, input_format="parquet", **_):
+    """Write 'line TAB count' lines verbatim (tabs inside lines unquoted) in line order."""
     return _counts(prose.line_frequencies(load_lines(spark, inputs[0], input_format)), output, key="line")
 
 
 def run_token_count(spark, inputs, output, input_format="parquet", codec=None, **_):
+    """Write 'token TAB count' lines in token order, optionally compressed with ``codec``."""
     return _counts(tokens.count_tokens(load_lines(spark, inputs[0], input_format)), output, compression=codec)
 
 
 def run_token_count_excluding(spark, inputs, output, input_format="parquet", **_):
+    """Inputs: token lines, blacklist lines.  Write the remaining 'token TAB count' lines."""
     lines, blacklist = (load_lines(spark, p, input_format) for p in inputs[:2])
     return _counts(tokens.count_tokens_excluding(lines, blacklist), output)
 
 
 def run_token_class_count(spark, inputs, output, input_format="parquet", **_):
+    """Write 'class TAB count' lines in class order."""
     return _counts(tokens.count_token_classes(load_lines(spark, inputs[0], input_format)), output, key="token_class")
 
 
 def run_numeric_sum(spark, inputs, output, input_format="parquet", **_):
+    """Write one line: the sum of all-digit tokens (no line when there are none)."""
     return _scalar(tokens.sum_numeric(load_lines(spark, inputs[0], input_format)), output)
 
 
 def run_numeric_avg(spark, inputs, output, input_format="parquet", **_):
+    """Write one line: the truncated mean of all-digit tokens (no line when there are none)."""
     return _scalar(tokens.mean_numeric(load_lines(spark, inputs[0], input_format)), output)
 
 
@@ -86,39 +95,46 @@ def run_union_line_count(spark, inputs, output, input_format="parquet", **_):
 
 
 def run_union_line_frequency(spark, inputs, output, input_format="parquet", **_):
+    """Write 'line TAB count' over both inputs together, in line order."""
     first, second = (load_lines(spark, p, input_format) for p in inputs[:2])
     freq = students.union_lines(first, second).groupBy("line").agg(F.count(F.lit(1)).alias("count"))
     return _counts(freq, output, key="line")
 
 
 def run_whitelist_students(spark, inputs, output, input_format="parquet", **_):
+    """Inputs: locations, students.  Write admitted student records in id order."""
     locations, student_lines = (load_lines(spark, p, input_format) for p in inputs[:2])
     rows = students.students_with_location(student_lines, locations)
     return write_tsv(rows, output, list(STUDENT_FIELDS), order=["student_id"])
 
 
 def run_class_projection(spark, inputs, output, input_format="parquet", **_):
+    """Write 'student_id TAB class_name' of valid records in id order."""
     rows = valid_students(load_lines(spark, inputs[0], input_format)).select("student_id", "class_name")
     return write_tsv(rows, output, order=["student_id"])
 
 
 def run_class_rename(spark, inputs, output, input_format="parquet", old=students.OLD_CLASS,
                      new=students.NEW_CLASS, **_):
+    """Write 'student_id TAB class_name' with the wildcard rename ``old`` to ``new``, in id order."""
     rows = students.renamed_classes(load_lines(spark, inputs[0], input_format), old, new)
     return write_tsv(rows, output, order=["student_id"])
 
 
 def run_class_roster(spark, inputs, output, input_format="parquet", **_):
+    """Inputs: students, locations.  Write distinct renamed (id, class) pairs of whitelisted students."""
     student_lines, locations = (load_lines(spark, p, input_format) for p in inputs[:2])
     return write_tsv(students.roster_of_whitelisted(student_lines, locations), output, order=["student_id"])
 
 
 def run_sort_students_by_id(spark, inputs, output, input_format="parquet", **_):
+    """Write valid student records in id order."""
     rows = valid_students(load_lines(spark, inputs[0], input_format)).select(*STUDENT_FIELDS)
     return write_tsv(rows, output, order=["student_id", "name", "course_id", "class_name"])
 
 
 def run_students_tsv(spark, inputs, output, input_format="parquet", **_):
+    """Write valid student records as strict TSV (fails without output on a line break)."""
     return students.write_students_tsv(load_lines(spark, inputs[0], input_format), output)
 
 
@@ -149,31 +165,37 @@ def _validated_lines(lines: DataFrame, names: tuple[str, ...], scores_: bool) ->
 
 
 def run_validate_students(spark, inputs, output, input_format="parquet", **_):
+    """Write ``typed/`` student records and ``quarantine/`` for the other lines."""
     lines = load_lines(spark, inputs[0], input_format)
     return write_validated(_validated_lines(lines, STUDENT_FIELDS, False), output, list(STUDENT_FIELDS))
 
 
 def run_validate_locations(spark, inputs, output, input_format="parquet", **_):
+    """Write ``typed/`` location records and ``quarantine/`` for the other lines."""
     from linetally.operators.records import LOCATION_FIELDS
     lines = load_lines(spark, inputs[0], input_format)
     return write_validated(_validated_lines(lines, LOCATION_FIELDS, False), output, list(LOCATION_FIELDS))
 
 
 def run_validate_scores(spark, inputs, output, input_format="parquet", **_):
+    """Write ``typed/`` score records and ``quarantine/`` for the other lines."""
     lines = load_lines(spark, inputs[0], input_format)
     return write_validated(_validated_lines(lines, scores.SCORE_FIELDS, True), output, list(scores.SCORE_FIELDS))
 
 
 def run_score_secondary_sort(spark, inputs, output, input_format="parquet", **_):
+    """Write valid score records by id ascending, score descending."""
     rows = valid_scores(load_lines(spark, inputs[0], input_format)).select(*scores.SCORE_FIELDS)
     return write_lines(rows, output, tsv_line(*scores.SCORE_FIELDS), order=scores.score_order())
 
 
 def run_score_sharded_sort(spark, inputs, output, input_format="parquet", shards=2, **_):
+    """Write one sorted file per id-hash shard (``shards`` option, default 2)."""
     return scores.write_sharded(load_lines(spark, inputs[0], input_format), output, int(shards))
 
 
 def run_route_by_name(spark, inputs, output, input_format="parquet", name=scores.ROUTED_NAME, **_):
+    """Write records of ``name`` to ``shard=0/`` and all others to ``shard=1/``, in id order."""
     return scores.write_routed(load_lines(spark, inputs[0], input_format), output, name)
 
 

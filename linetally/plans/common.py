@@ -86,10 +86,12 @@ def valid_records(df: DataFrame, names: tuple[str, ...], keep: tuple[str, ...] =
 
 
 def valid_students(df: DataFrame, keep: tuple[str, ...] = (), once: bool = True) -> DataFrame:
+    """Valid student records (``student_id, name, course_id, class_name``)."""
     return valid_records(df, STUDENT_FIELDS, keep, once)
 
 
 def valid_locations(df: DataFrame, keep: tuple[str, ...] = (), once: bool = True) -> DataFrame:
+    """Valid location records (``student_id, province, city, district``)."""
     return valid_records(df, LOCATION_FIELDS, keep, once)
 
 

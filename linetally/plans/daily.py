@@ -57,6 +57,7 @@ def landed_days(df: DataFrame) -> list:
 
 
 def applied_days(spark: SparkSession, state: str) -> list:
+    """Days whose result is complete in the state folder, in order."""
     return [d for d in _listed_days(spark, f"{state}/result") if _exists(spark, f"{state}/result/day={d}/_SUCCESS")]
 
 

@@ -39,10 +39,12 @@ def replays(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def late_file_report(spark: SparkSession, base: str) -> DataFrame:
+    """Files of the five timed tables that landed more than an hour after being written."""
     parts = [late_files(read_table(spark, base, t), t) for t in TIMED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
 def replayed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """line_ids that landed in more than one row, per table."""
     parts = [replays(read_table(spark, base, t), t) for t in LANDED_TABLES]
     return reduce(DataFrame.unionByName, parts)

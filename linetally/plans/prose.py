@@ -56,10 +56,12 @@ def count_words(prose: DataFrame) -> DataFrame:
 
 
 def count_words_per_file(prose: DataFrame) -> DataFrame:
+    """``file_path, token, count`` over the de-duplicated prose lines."""
     return count_by(explode_words(prose_input(prose, "file_path"), keep=("file_path",)), "file_path", "token")
 
 
 def count_words_per_day(prose: DataFrame) -> DataFrame:
+    """``day, token, count`` by UTC day of ``written_at``."""
     lines = prose_input(prose, "written_at").withColumn("day", utc_date("written_at"))
     return count_by(explode_words(lines, keep=("day",)), "day", "token")
 
@@ -75,6 +77,7 @@ def file_statistics(prose: DataFrame) -> DataFrame:
 
 
 def count_chars(prose: DataFrame) -> DataFrame:
+    """``token, count`` per code point over the de-duplicated lines."""
     return count_by(explode_chars(prose_input(prose)), "token")
 
 
@@ -91,10 +94,12 @@ def count_lines(prose: DataFrame) -> DataFrame:
 
 
 def line_frequencies(prose: DataFrame) -> DataFrame:
+    """``line, count`` over the de-duplicated lines."""
     return count_by(prose_input(prose), "line")
 
 
 def estimate_distinct_words(prose: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """One row ``distinct_words`` from a HyperLogLog++ sketch."""
     words = explode_words(prose.where(F.col("line").isNotNull()))
     return approx_distinct(words, "token", rsd, "distinct_words")
 
@@ -124,36 +129,45 @@ def top_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_count_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Word frequencies per landed prose file (file_path, token, count)."""
     return count_words_per_file(read_table(spark, base, "prose_lines"))
 
 
 def word_count_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Word frequencies per UTC day the prose file was written (NULL day when unknown)."""
     return count_words_per_day(read_table(spark, base, "prose_lines"))
 
 
 def wc_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, words and code-point characters per landed prose file."""
     return file_statistics(read_table(spark, base, "prose_lines"))
 
 
 def char_count(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of every character (code point) of the prose lines, spaces included."""
     return count_chars(read_table(spark, base, "prose_lines"))
 
 
 def distinct_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Exact number of distinct words in the prose lines."""
     return count_distinct_words(read_table(spark, base, "prose_lines"))
 
 
 def line_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct non-null prose lines (replays once, 0 when empty)."""
     return count_lines(read_table(spark, base, "prose_lines"))
 
 
 def line_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of each distinct whole prose line, tabs and padding included."""
     return line_frequencies(read_table(spark, base, "prose_lines"))
 
 
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct words (about 0.5 % standard error)."""
     return estimate_distinct_words(read_table(spark, base, "prose_lines"))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
+    """Heavy-hitter words with Misra-Gries estimates: every word at 0.1 % of all words or more, none under 0.05 %."""
     return estimate_top_words(read_table(spark, base, "prose_lines"))

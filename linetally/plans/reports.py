@@ -145,37 +145,46 @@ def reject_reasons(scores: DataFrame) -> DataFrame:
 
 
 def count_tokens_per_day(tokens: DataFrame) -> DataFrame:
+    """``day, token, count`` by UTC day of ``written_at``."""
     lines = token_input(tokens, "written_at").withColumn("day", utc_date("written_at"))
     return count_by(explode_tokens(lines, keep=("day",)), "day", "token")
 
 
 def count_tokens_per_file(tokens: DataFrame) -> DataFrame:
+    """``file_path, token, count``."""
     return count_by(explode_tokens(token_input(tokens, "file_path"), keep=("file_path",)), "file_path", "token")
 
 
 def class_score_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Score statistics of each renamed class's students."""
     return class_statistics(read_table(spark, base, "score_lines"), read_table(spark, base, "student_lines"))
 
 
 def province_score_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Score statistics per province of each student's latest location."""
     return province_statistics(read_table(spark, base, "score_lines"), read_table(spark, base, "location_lines"))
 
 
 def score_trend_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Score statistics per UTC written day and course."""
     return score_trend(read_table(spark, base, "score_lines"))
 
 
 def late_line_share_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per table and landed day: lines, late lines and their share."""
     return reduce(DataFrame.unionByName, [late_share(read_table(spark, base, t), t) for t in TIMED_TABLES])
 
 
 def rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected score lines per file and reason."""
     return reject_reasons(read_table(spark, base, "score_lines"))
 
 
 def token_count_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Comma-token frequencies per UTC written day."""
     return count_tokens_per_day(read_table(spark, base, "token_lines"))
 
 
 def token_count_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Comma-token frequencies per landed token file."""
     return count_tokens_per_file(read_table(spark, base, "token_lines"))

@@ -94,6 +94,7 @@ def validated_scores(scores: DataFrame) -> DataFrame:
 
 
 def course_statistics(scores: DataFrame) -> DataFrame:
+    """``course_name, n, total, avg_score, min_score, max_score``."""
     rows = valid_scores(scores, fields=("course_name", "score"))
     return rows.groupBy("course_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"),
@@ -102,6 +103,7 @@ def course_statistics(scores: DataFrame) -> DataFrame:
 
 
 def student_averages(scores: DataFrame) -> DataFrame:
+    """``student_id, n, total, avg_score``."""
     rows = valid_scores(scores, fields=("student_id", "score"))
     return rows.groupBy("student_id").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")) \
         .select("student_id", "n", "total", F.expr("total div n").alias("avg_score"))
@@ -127,16 +129,19 @@ def top_scorers(scores: DataFrame) -> DataFrame:
 
 
 def score_bands(scores: DataFrame) -> DataFrame:
+    """``course_name, bucket, n`` with bucket = score rounded down to ten."""
     rows = valid_scores(scores, fields=("course_name", "score")).withColumn("bucket", (F.col("score") - F.pmod("score", F.lit(10))).cast("int"))
     return count_by(rows, "course_name", "bucket", name="n")
 
 
 def most_active_students(scores: DataFrame, k: int = 20) -> DataFrame:
+    """Top ``k`` ids by valid score lines with their rank."""
     counts = count_by(valid_scores(scores, fields=("student_id",)), "student_id", name="n")
     return top_k(counts, k, [F.col("n").desc(), F.col("student_id")]).select("rank", "student_id", "n")
 
 
 def scores_without_student(scores: DataFrame, students: DataFrame) -> DataFrame:
+    """Valid score lines whose id is no valid student id."""
     orphans = drop_keys(valid_scores(scores, once=False), student_keys(students), "student_id")
     return once_per_line_id(orphans, *SCORE_FIELDS).select("line_id", *SCORE_FIELDS)
 
@@ -147,11 +152,13 @@ def ordered_scores(rows: DataFrame) -> DataFrame:
 
 
 def whitelisted_in_order(scores: DataFrame, locations: DataFrame) -> DataFrame:
+    """Whitelisted score records with ``seq``."""
     kept = keep_keys(valid_scores(scores, once=False), location_keys(locations), "student_id")
     return ordered_scores(once_per_line_id(kept, *SCORE_FIELDS))
 
 
 def with_shard(rows: DataFrame, shards: int = 2) -> DataFrame:
+    """Add ``shard``: the Java string hash of the id modulo ``shards``."""
     return rows.withColumn("shard", java_hash_shard(F.col("student_id"), shards))
 
 
@@ -162,6 +169,7 @@ def sharded_in_order(scores: DataFrame, shards: int = 2) -> DataFrame:
 
 
 def shard_sizes(scores: DataFrame, shards: int = 2) -> DataFrame:
+    """``shard, rows, students``."""
     rows = with_shard(valid_scores(scores, fields=("student_id",)), shards)
     per_student = rows.groupBy("shard", "student_id").agg(F.count(F.lit(1)).alias("_rows"))
     return per_student.groupBy("shard").agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("students"))
@@ -176,6 +184,7 @@ def routed_by_name(scores: DataFrame, name: str = ROUTED_NAME) -> DataFrame:
 
 
 def course_medians(scores: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """``course_name, n, median_score`` from a quantile sketch."""
     med = approx_median(valid_scores(scores, fields=("course_name", "score")), ["course_name"], "score", accuracy)
     return med.select("course_name", "n", F.col("median").cast("int").alias("median_score"))
 
@@ -191,6 +200,7 @@ def sampled_scores(scores: DataFrame, fraction: float = 0.01, seed: int = 17) ->
 
 
 def reject_counts(scores: DataFrame) -> DataFrame:
+    """``file_path, lines, rejected``."""
     rows = validated_scores(scores)
     return rows.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected"))
@@ -212,50 +222,62 @@ def write_sharded(scores: DataFrame, output: str, shards: int = 2) -> str:
 
 
 def validate_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct score line with ``valid`` and its typed fields (NULL unless valid)."""
     return validated_scores(read_table(spark, base, "score_lines"))
 
 
 def course_score_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per course: valid score lines, total, truncated mean, lowest and highest."""
     return course_statistics(read_table(spark, base, "score_lines"))
 
 
 def student_avg_score(spark: SparkSession, base: str) -> DataFrame:
+    """Per student: valid score lines, total and truncated mean."""
     return student_averages(read_table(spark, base, "score_lines"))
 
 
 def best_score_per_student(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's best record (ties by name, then course)."""
     return best_records(read_table(spark, base, "score_lines"))
 
 
 def course_toppers(spark: SparkSession, base: str) -> DataFrame:
+    """Students holding each course's highest score."""
     return top_scorers(read_table(spark, base, "score_lines"))
 
 
 def score_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Valid score lines per course and ten-point band."""
     return score_bands(read_table(spark, base, "score_lines"))
 
 
 def busiest_students(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 ids with the most valid score lines, to expose key skew."""
     return most_active_students(read_table(spark, base, "score_lines"))
 
 
 def orphan_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Valid score lines whose id matches no valid student record."""
     return scores_without_student(read_table(spark, base, "score_lines"), read_table(spark, base, "student_lines"))
 
 
 def whitelisted_score_report(spark: SparkSession, base: str) -> DataFrame:
+    """Score records of whitelisted students with their position (id, best score first)."""
     return whitelisted_in_order(read_table(spark, base, "score_lines"), read_table(spark, base, "location_lines"))
 
 
 def score_secondary_sort(spark: SparkSession, base: str) -> DataFrame:
+    """Valid score records with their position by id ascending, score descending."""
     return ordered_scores(valid_scores(read_table(spark, base, "score_lines")))
 
 
 def score_sharded_sort(spark: SparkSession, base: str) -> DataFrame:
+    """Valid score records with their shard (Java id hash) and position within it."""
     return sharded_in_order(read_table(spark, base, "score_lines"))
 
 
 def score_shard_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Valid score lines and distinct students per id-hash shard, to expose shard skew."""
     return shard_sizes(read_table(spark, base, "score_lines"))
 
 
@@ -267,12 +289,15 @@ def route_by_name(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_score_median_per_course(spark: SparkSession, base: str) -> DataFrame:
+    """Exact count and an approximate median score per course."""
     return course_medians(read_table(spark, base, "score_lines"))
 
 
 def sample_score_lines(spark: SparkSession, base: str) -> DataFrame:
+    """About one percent of the valid score lines, chosen by a hash of line_id."""
     return sampled_scores(read_table(spark, base, "score_lines")).select("line_id", *SCORE_FIELDS)
 
 
 def reject_rate_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct lines and rejected lines per score file."""
     return reject_counts(read_table(spark, base, "score_lines"))

@@ -115,37 +115,44 @@ def students_with_location(students: DataFrame, locations: DataFrame) -> DataFra
 
 
 def students_lacking_location(students: DataFrame, locations: DataFrame) -> DataFrame:
+    """Valid records whose id matches no whitelist key."""
     lacking = drop_keys(valid_students(students, once=False), location_keys(locations), "student_id")
     return once_per_line_id(lacking, *STUDENT_FIELDS).select(*STUDENT_FIELDS)
 
 
 def renamed_classes(students: DataFrame, old: str = OLD_CLASS, new: str = NEW_CLASS, once: bool = True,
                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """``student_id, class_name`` of valid records with the wildcard rename applied."""
     rows = valid_students(students, keep, once=once)
     return rows.select(*keep, "student_id", rename_wildcard(F.col("class_name"), old, new).alias("class_name"))
 
 
 def class_headcounts(students: DataFrame) -> DataFrame:
+    """``class_name, students``: distinct students per renamed class."""
     return distinct_count_by(renamed_classes(students, once=False), ["class_name"], "student_id", "students")
 
 
 def roster_of_whitelisted(students: DataFrame, locations: DataFrame) -> DataFrame:
+    """Distinct renamed (student, class) pairs whose id is a whitelist key."""
     pairs = renamed_classes(students, once=False).distinct()
     return keep_keys(pairs, location_keys(locations), "student_id")
 
 
 def estimate_class_headcounts(students: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``class_name, students`` from a HyperLogLog++ sketch per class."""
     rows = renamed_classes(students, once=False)
     return rows.groupBy("class_name").agg(F.approx_count_distinct("student_id", rsd).cast("double").alias("students"))
 
 
 def smallest_record_per_student(students: DataFrame) -> DataFrame:
+    """One valid record per student id, the smallest by (name, course, class)."""
     rows = valid_students(students, once=False)
     return first_per_key(rows, ["student_id"], [F.col("name"), F.col("course_id"), F.col("class_name")],
                          ["name", "course_id", "class_name"]).select(*STUDENT_FIELDS)
 
 
 def conflicting_names(students: DataFrame) -> DataFrame:
+    """``student_id, names, first_name, last_name`` for ids with several names."""
     names = valid_students(students, once=False).select("student_id", "name").distinct()
     return names.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("names"), F.min("name").alias("first_name"), F.max("name").alias("last_name")
@@ -153,6 +160,7 @@ def conflicting_names(students: DataFrame) -> DataFrame:
 
 
 def changed_classes(students: DataFrame) -> DataFrame:
+    """``student_id, course_id, classes, latest_class`` for pairs with several classes."""
     rows = valid_students(students, ("written_at",), once=False)
     per_class = latest_per_key(rows, ["student_id", "course_id", "class_name"], ["line_id", "written_at"])
     return per_class.groupBy("student_id", "course_id").agg(
@@ -163,21 +171,25 @@ def changed_classes(students: DataFrame) -> DataFrame:
 
 
 def latest_locations(locations: DataFrame) -> DataFrame:
+    """``student_id, province, city, district`` of each id's latest valid line."""
     rows = valid_locations(locations, ("written_at",), once=False)
     return latest_per_key(rows, ["student_id"], ["province", "city", "district"])
 
 
 def province_headcounts(locations: DataFrame) -> DataFrame:
+    """``province, students``: distinct students per province."""
     return distinct_count_by(valid_locations(locations, once=False), ["province"], "student_id", "students")
 
 
 def students_in_id_order(students: DataFrame) -> DataFrame:
+    """``seq`` plus the fields, ordered by id then the other fields."""
     rows = valid_students(students).select(*STUDENT_FIELDS)
     seq = with_sequence(rows, ["student_id", "name", "course_id", "class_name"])
     return seq.select("seq", *STUDENT_FIELDS)
 
 
 def lines_in_several_files(students: DataFrame) -> DataFrame:
+    """``line, files, copies`` for non-empty texts landed in several files."""
     lines = input_lines(students, "file_path").where(F.col("line") != F.lit(""))
     per_file = lines.groupBy("line", "file_path").agg(F.count(F.lit(1)).alias("_copies"))
     return per_file.groupBy("line").agg(F.count(F.lit(1)).alias("files"), F.sum("_copies").alias("copies")) \
@@ -197,6 +209,7 @@ def write_students_tsv(students: DataFrame, output: str) -> str:
 
 
 def read_students_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read strict student TSV back, keeping lines with exactly four fields."""
     raw = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     return parse_records(raw, STUDENT_FIELDS).where("valid").select(*STUDENT_FIELDS)
 
@@ -212,87 +225,108 @@ def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
 
 
 def validate_students(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct student line with ``valid`` and its four fields (NULL unless valid)."""
     return validated(read_table(spark, base, "student_lines"), STUDENT_FIELDS)
 
 
 def validate_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct location line with ``valid`` and its four fields (NULL unless valid)."""
     return validated(read_table(spark, base, "location_lines"), LOCATION_FIELDS)
 
 
 def whitelist_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct student ids of well-formed location lines."""
     return location_keys(read_table(spark, base, "location_lines"))
 
 
 def whitelist_students(spark: SparkSession, base: str) -> DataFrame:
+    """Student records whose id has a well-formed location line (semi join)."""
     return students_with_location(*_tables(spark, base, "student_lines", "location_lines"))
 
 
 def students_without_location(spark: SparkSession, base: str) -> DataFrame:
+    """Valid student records whose id has no well-formed location line (anti join)."""
     return students_lacking_location(*_tables(spark, base, "student_lines", "location_lines"))
 
 
 def class_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Student id and class of every valid student line, duplicates kept."""
     return valid_students(read_table(spark, base, "student_lines")).select("student_id", "class_name")
 
 
 def class_rename(spark: SparkSession, base: str) -> DataFrame:
+    """Student id and class with '计算机*班' renamed to '计算机科学与技术*班' (wildcard)."""
     return renamed_classes(read_table(spark, base, "student_lines"))
 
 
 def class_rename_literal(spark: SparkSession, base: str) -> DataFrame:
+    """Student id and class with only the literal value '计算机*班' renamed."""
     rows = valid_students(read_table(spark, base, "student_lines"))
     return rows.select("student_id", rename_literal(F.col("class_name"), OLD_CLASS, NEW_CLASS).alias("class_name"))
 
 
 def class_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct students per renamed class."""
     return class_headcounts(read_table(spark, base, "student_lines"))
 
 
 def class_roster(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (student id, renamed class) pairs of whitelisted students."""
     return roster_of_whitelisted(*_tables(spark, base, "student_lines", "location_lines"))
 
 
 def approx_distinct_students_per_class(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimate of distinct students per renamed class."""
     return estimate_class_headcounts(read_table(spark, base, "student_lines"))
 
 
 def dedup_students_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """One record per student id: the smallest (name, course, class)."""
     return smallest_record_per_student(read_table(spark, base, "student_lines"))
 
 
 def name_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Student ids recorded under two or more names, with the smallest and largest name."""
     return conflicting_names(read_table(spark, base, "student_lines"))
 
 
 def class_changes(spark: SparkSession, base: str) -> DataFrame:
+    """(student, course) pairs recorded under several classes, with the latest class."""
     return changed_classes(read_table(spark, base, "student_lines"))
 
 
 def current_location(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's latest location (written_at, then line_id)."""
     return latest_locations(read_table(spark, base, "location_lines"))
 
 
 def students_per_province(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct students with a valid location line per province."""
     return province_headcounts(read_table(spark, base, "location_lines"))
 
 
 def sort_students_by_id(spark: SparkSession, base: str) -> DataFrame:
+    """Valid student records with their position in student id order."""
     return students_in_id_order(read_table(spark, base, "student_lines"))
 
 
 def duplicate_lines_across_files(spark: SparkSession, base: str) -> DataFrame:
+    """Student line texts landed in two or more files, with file and copy counts."""
     return lines_in_several_files(read_table(spark, base, "student_lines"))
 
 
 def union_line_count(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-null lines of the student and location tables together."""
     first, second = _tables(spark, base, "student_lines", "location_lines")
     return row_count(_line_ids(first).unionByName(_line_ids(second)), "line_count")
 
 
 def union_line_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of each whole line over the student and location tables."""
     return count_by(union_lines(*_tables(spark, base, "student_lines", "location_lines")), "line")
 
 
 def students_tsv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Valid student records written as strict TSV and read back."""
     out = write_students_tsv(read_table(spark, base, "student_lines"), fresh_dir(spark, "students-tsv"))
     return read_students_tsv(spark, out)

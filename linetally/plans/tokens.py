@@ -77,14 +77,17 @@ def count_blacklist_hits(tokens: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 
 def sum_numeric(tokens: DataFrame) -> DataFrame:
+    """One row ``numeric_sum`` (no row for no numeric token)."""
     return total_sum(numeric_tokens(token_input(tokens)), "n", "numeric_sum")
 
 
 def mean_numeric(tokens: DataFrame) -> DataFrame:
+    """One row ``numeric_avg`` = floor(sum / count) (no row for no numeric token)."""
     return truncated_mean(numeric_tokens(token_input(tokens)), "n", "numeric_avg")
 
 
 def numeric_stats_by_file(tokens: DataFrame) -> DataFrame:
+    """``file_path, n, numeric_sum, numeric_avg`` for files with numeric tokens."""
     numbers = numeric_tokens(token_input(tokens, "file_path"), keep=("file_path",))
     return numbers.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n"), F.sum("n").alias("numeric_sum")
@@ -92,10 +95,12 @@ def numeric_stats_by_file(tokens: DataFrame) -> DataFrame:
 
 
 def count_token_classes(tokens: DataFrame) -> DataFrame:
+    """``token_class, count`` over the de-duplicated token lines."""
     return count_by(classify_tokens(token_input(tokens)), "token_class")
 
 
 def count_token_classes_by_file(tokens: DataFrame) -> DataFrame:
+    """``file_path, token_class, count``."""
     return count_by(classify_tokens(token_input(tokens, "file_path"), keep=("file_path",)), "file_path", "token_class")
 
 
@@ -105,43 +110,53 @@ def write_token_count(tokens: DataFrame, output: str, codec: str | None = None)
 
 
 def token_count(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of every comma token of the token lines."""
     return count_tokens(read_table(spark, base, "token_lines"))
 
 
 def top_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most frequent comma tokens, ties by token (UTF-8 byte order)."""
     counts = count_tokens(read_table(spark, base, "token_lines"))
     return top_k(counts, 100, [F.col("count").desc(), F.col("token")]).select("rank", "token", "count")
 
 
 def token_count_excluding(spark: SparkSession, base: str) -> DataFrame:
+    """Comma-token frequencies without tokens equal to a blacklist entry."""
     return count_tokens_excluding(read_table(spark, base, "token_lines"), read_table(spark, base, "blacklist_lines"))
 
 
 def blacklist_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct whole blacklist lines (the blank line is the key '')."""
     return blacklist_entries(read_table(spark, base, "blacklist_lines"))
 
 
 def blacklist_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Token occurrences removed by each blacklist entry (0 when none)."""
     return count_blacklist_hits(read_table(spark, base, "token_lines"), read_table(spark, base, "blacklist_lines"))
 
 
 def numeric_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Exact 64-bit sum of all all-digit tokens; no row when there are none."""
     return sum_numeric(read_table(spark, base, "token_lines"))
 
 
 def numeric_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Truncated mean of all all-digit tokens; no row when there are none."""
     return mean_numeric(read_table(spark, base, "token_lines"))
 
 
 def numeric_stats_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Count, sum and truncated mean of all-digit tokens per token file."""
     return numeric_stats_by_file(read_table(spark, base, "token_lines"))
 
 
 def token_class_count(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric, alphabetic and Chinese token occurrences (classes that occur)."""
     return count_token_classes(read_table(spark, base, "token_lines"))
 
 
 def token_class_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric, alphabetic and Chinese token occurrences per token file."""
     return count_token_classes_by_file(read_table(spark, base, "token_lines"))
 
 

@@ -17,6 +17,7 @@ TIMED_TABLES = ("prose_lines", "token_lines", "student_lines", "location_lines",
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of table ``name`` under folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

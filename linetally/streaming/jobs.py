@@ -59,6 +59,7 @@ def start_word_count(stream: DataFrame, checkpoint: str, output: str, trigger: d
 
 
 def read_word_count(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``token, count`` of a running count table."""
     return read_keyed(spark, output, ["token"], ["count"])
 
 
@@ -69,6 +70,7 @@ def start_line_count(stream: DataFrame, checkpoint: str, output: str, trigger: d
 
 
 def read_line_count(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``line_count`` (0 before any line)."""
     latest = read_keyed(spark, output, [], ["line_count"])
     return latest.agg(F.coalesce(F.max("line_count"), F.lit(0)).cast("bigint").alias("line_count"))
 
@@ -115,6 +117,7 @@ def start_windowed_word_count(stream: DataFrame, checkpoint: str, output: str, l
 
 
 def read_windowed_word_count(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``window_start, token, count``."""
     return read_keyed(spark, output, ["window_start", "token"], ["count"])
 
 
@@ -149,6 +152,7 @@ def start_best_score_upsert(stream: DataFrame, checkpoint: str, output: str,
 
 
 def read_best_scores(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``student_id, course_name, best_score``."""
     return read_keyed(spark, output, ["student_id", "course_name"], ["best_score"])
 
 
@@ -165,6 +169,7 @@ def start_roster_upsert(stream: DataFrame, checkpoint: str, output: str, trigger
 
 
 def read_roster(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``student_id, course_id, name, class_name``."""
     return read_keyed(spark, output, ["student_id", "course_id"], ["name", "class_name"])
 
 
