@@ -8,6 +8,7 @@ import os
 from linetally.plans import daily
 from tests.landed import landed, rows
 
+# Lines below are made up for the tests.
 D1 = dt.datetime(2026, 3, 2, 10, 0)
 D2 = dt.datetime(2026, 3, 3, 10, 0)
 D3 = dt.datetime(2026, 3, 4, 10, 0)

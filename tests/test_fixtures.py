@@ -70,6 +70,7 @@ def test_line_count_and_frequency(spark):
     assert rows(prose.count_lines(landed(spark, [None]))) == [(0,)]
 
 
+# Made-up student, location and score records (names included) for the tests.
 STUDENTS = ["s1\t张一\tc1\t计算机1班", "s2\t李二\tc1\t软件2班", "s1\t张一\tc2\t计算机1班",
             "s10\t王十\tc3\t计算机*班", "s3\t\tc2\t计算机科学与技术3班\t", "s4\t赵四\tc1\t",
             "s5\t钱五\tc1\t软件1班\textra", ""]

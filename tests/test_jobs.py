@@ -10,6 +10,9 @@ import pytest
 from linetally.__main__ import main
 
 
+# Student, location and score lines below are made up for the tests.
+
+
 def read_parts(folder):
     out = []
     for path in sorted(glob.glob(os.path.join(folder, "**", "part-*"), recursive=True)):

@@ -14,6 +14,7 @@ from linetally.plans import scores, students, tokens
 from linetally.sources.sinks import write_tsv
 from tests.landed import landed
 
+# Made-up token, student and score lines for the tests.
 TOKENS = ["a,b,1,22,中文", "a,,007,-5,3.5,,", "", ",,", " a,a1,中,5", "a,b,1,22,中文", "x\ty,b"]
 
 

@@ -9,6 +9,7 @@ import os
 from linetally.streaming import jobs
 from tests.landed import LANDED_SCHEMA, landed, rows
 
+# All landed lines below (names, ids, scores) are made up for the tests.
 DAY1 = dt.datetime(2026, 3, 2, 10, 0)
 DAY2 = dt.datetime(2026, 3, 3, 10, 0)
 
