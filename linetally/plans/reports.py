@@ -71,6 +71,13 @@ REJECTS_BY_REASON_SQL = f"""SELECT file_path, reason, count(*) AS lines FROM (
   FROM (SELECT DISTINCT line_id, file_path, line, {SPLIT_TAB_SQL} AS parts FROM score_lines))
 WHERE reason IS NOT NULL GROUP BY 1, 2"""
 
+RECORD_REJECTS_BY_REASON_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, file_path, reason, count(*) AS lines FROM (
+  SELECT file_path, CASE WHEN line IS NULL THEN 'null_line' WHEN len(parts) < 4 THEN 'too_few_fields'
+    WHEN len(parts) > 4 THEN 'too_many_fields' END AS reason
+  FROM (SELECT DISTINCT line_id, file_path, line, {SPLIT_TAB_SQL} AS parts FROM {t}))
+WHERE reason IS NOT NULL GROUP BY 1, 2, 3""" for t in ("student_lines", "location_lines"))
+
 TOKEN_COUNT_PER_DAY_SQL = f"""SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, token, count(*) AS count
 FROM (SELECT written_at, unnest({SPLIT_COMMA_SQL}) AS token
       FROM (SELECT DISTINCT line_id, written_at, line FROM token_lines WHERE line IS NOT NULL))
@@ -144,6 +151,19 @@ def reject_reasons(scores: DataFrame) -> DataFrame:
     return count_by(once_per_line_id(rejected, "file_path", "reason"), "file_path", "reason", name="lines")
 
 
+def record_reject_reasons(lines: DataFrame, table_name: str, arity: int = 4) -> DataFrame:
+    """Per file and reason, the distinct TAB-record lines that are not valid:
+    ``null_line``, ``too_few_fields`` (an empty last field counts as missing)
+    or ``too_many_fields``."""
+    staged = lines.select("line_id", "file_path", F.col("line").isNull().alias("_null"),
+                          F.size(split_fields(F.col("line"), "\t")).alias("_n"))
+    reason = (F.when(F.col("_null"), F.lit("null_line")).when(F.col("_n") < arity, F.lit("too_few_fields"))
+              .when(F.col("_n") > arity, F.lit("too_many_fields")))
+    rejected = staged.select("line_id", "file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
+    counted = count_by(once_per_line_id(rejected, "file_path", "reason"), "file_path", "reason", name="lines")
+    return counted.select(F.lit(table_name).alias("table_name"), "file_path", "reason", "lines")
+
+
 def count_tokens_per_day(tokens: DataFrame) -> DataFrame:
     """``day, token, count`` by UTC day of ``written_at``."""
     lines = token_input(tokens, "written_at").withColumn("day", utc_date("written_at"))
@@ -180,6 +200,12 @@ def rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
     return reject_reasons(read_table(spark, base, "score_lines"))
 
 
+def record_rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected student and location lines per table, file and reason."""
+    return reduce(DataFrame.unionByName, [record_reject_reasons(read_table(spark, base, t), t)
+                                          for t in ("student_lines", "location_lines")])
+
+
 def token_count_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Comma-token frequencies per UTC written day."""
     return count_tokens_per_day(read_table(spark, base, "token_lines"))

@@ -31,6 +31,7 @@ JOBS = [
     (reports, "class_score_stats"), (reports, "province_score_stats"), (reports, "token_count_per_file"),
     (reports, "score_trend_per_day"), (reports, "late_line_share_per_day"),
     (reports, "rejects_by_reason"), (reports, "token_count_per_day"),
+    (reports, "record_rejects_by_reason"),
 ]
 WRITING_JOBS = [
     (tokens, "token_count_compressed", tokens.TOKEN_COUNT_SQL),
