@@ -21,6 +21,29 @@ REPLAYED_LINES_SQL = " UNION ALL ".join(
     for t in LANDED_TABLES)
 
 
+FILE_COMPLETENESS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, file_path, count(*) AS lines, min(line_no) AS first_line_no,
+  max(line_no) AS last_line_no,
+  (min(line_no) = 1 AND max(line_no) = count(*) AND count(DISTINCT line_no) = count(*)) AS complete
+FROM (SELECT DISTINCT line_id, file_path, line_no FROM {t}) GROUP BY file_path"""
+    for t in LANDED_TABLES)
+
+
+def file_completeness_of(df: DataFrame, table_name: str) -> DataFrame:
+    """Per landed file: distinct lines, first and last line_no, and whether
+    the line numbers run from 1 to the line count without gaps or repeats
+    (a file missing lines was only partly landed)."""
+    lines = df.select("line_id", "file_path", "line_no").distinct()
+    per_number = lines.groupBy("file_path", "line_no").agg(F.count(F.lit(1)).alias("_ids"))
+    stats = per_number.groupBy("file_path").agg(
+        F.sum("_ids").alias("lines"), F.count(F.lit(1)).alias("_numbers"),
+        F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"))
+    complete = (F.col("first_line_no") == 1) & (F.col("last_line_no") == F.col("lines")) \
+        & (F.col("_numbers") == F.col("lines"))
+    return stats.select(F.lit(table_name).alias("table_name"), "file_path", "lines", "first_line_no",
+                        "last_line_no", complete.alias("complete"))
+
+
 def late_files(df: DataFrame, table_name: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Files whose lines landed more than ``late_after_seconds`` after they were
     written.  All lines of a file share both times, so one row per file."""
@@ -44,6 +67,13 @@ def late_file_report(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def file_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Landed files of every table with their line count and whether their
+    line numbers are complete."""
+    parts = [file_completeness_of(read_table(spark, base, t), t) for t in LANDED_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def replayed_lines(spark: SparkSession, base: str) -> DataFrame:
     """line_ids that landed in more than one row, per table."""
     parts = [replays(read_table(spark, base, t), t) for t in LANDED_TABLES]

@@ -27,7 +27,7 @@ JOBS = [
     (scores, "busiest_students"), (scores, "orphan_scores"), (scores, "whitelisted_score_report"),
     (scores, "score_secondary_sort"), (scores, "score_sharded_sort"), (scores, "score_shard_sizes"),
     (scores, "reject_rate_per_file"),
-    (landing, "late_file_report"), (landing, "replayed_lines"),
+    (landing, "late_file_report"), (landing, "replayed_lines"), (landing, "file_completeness"),
     (reports, "class_score_stats"), (reports, "province_score_stats"), (reports, "token_count_per_file"),
     (reports, "score_trend_per_day"), (reports, "late_line_share_per_day"),
     (reports, "rejects_by_reason"), (reports, "token_count_per_day"),
