@@ -189,9 +189,11 @@ def run_score_secondary_sort(spark, inputs, output, input_format="parquet", **_)
     return write_lines(rows, output, tsv_line(*scores.SCORE_FIELDS), order=scores.score_order())
 
 
-def run_score_sharded_sort(spark, inputs, output, input_format="parquet", shards=2, **_):
-    """Write one sorted file per id-hash shard (``shards`` option, default 2)."""
-    return scores.write_sharded(load_lines(spark, inputs[0], input_format), output, int(shards))
+def run_score_sharded_sort(spark, inputs, output, input_format="parquet", shards=2, files="one", **_):
+    """Write each id-hash shard sorted (``shards`` option, default 2); ``files=many`` lets every
+    task write its sorted range so no single task writes a whole shard."""
+    return scores.write_sharded(load_lines(spark, inputs[0], input_format), output, int(shards),
+                                one_file_per_shard=(files != "many"))
 
 
 def run_route_by_name(spark, inputs, output, input_format="parquet", name=scores.ROUTED_NAME, **_):

@@ -214,11 +214,12 @@ def write_routed(scores: DataFrame, output: str, name: str = ROUTED_NAME) -> str
                       list(SCORE_FIELDS))
 
 
-def write_sharded(scores: DataFrame, output: str, shards: int = 2) -> str:
-    """One sorted file per id-hash shard under ``shard=<k>/``."""
+def write_sharded(scores: DataFrame, output: str, shards: int = 2, one_file_per_shard: bool = True) -> str:
+    """Sorted score records per id-hash shard under ``shard=<k>/``: one file
+    per shard, or several sorted files in name order for large shards."""
     rows = valid_scores(scores).select(*SCORE_FIELDS)
     return shard_rows(rows, output, java_hash_shard(F.col("student_id"), shards), score_order(), shards,
-                      list(SCORE_FIELDS))
+                      list(SCORE_FIELDS), one_file_per_shard)
 
 
 def validate_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -111,21 +111,28 @@ def write_routed(df: DataFrame, path: str, predicate: Column, key: list[Column |
 
 
 def write_sharded(df: DataFrame, path: str, shard: Column, order: list[Column | str], shards: int,
-                  columns: list[str] | None = None) -> str:
-    """One file per shard (``shard=<k>/``), each sorted by ``order``.
-
-    The sort runs in parallel (range-partitioned on shard and ``order``); each
-    shard's sorted partitions are then concatenated in order by one writer.
+                  columns: list[str] | None = None, one_file_per_shard: bool = True) -> str:
+    """Rows under ``shard=<k>/`` for each shard, sorted by ``order``.
+
+    The sort runs in parallel (range-partitioned on shard and ``order``).
+    With ``one_file_per_shard`` each shard's sorted partitions are then
+    concatenated in order by one writer into a single file.  Otherwise every
+    task writes its range directly: a shard becomes several sorted files whose
+    name order is the shard's order, and no single task writes a whole shard.
     """
     columns = columns or df.columns
     ordered = df.withColumn("shard", shard.cast("int")).orderBy(F.col("shard"), *order)
 
-    def write(frame: DataFrame, target: str) -> None:
+    def one_file_each(frame: DataFrame, target: str) -> None:
         for k in range(shards):
             part = frame.where(F.col("shard") == k).coalesce(1)
             part.select(tsv_line(*columns).alias("value")).write.mode("errorifexists").text(f"{target}/shard={k}")
 
-    return publish(ordered, path, write)
+    def many_files(frame: DataFrame, target: str) -> None:
+        (frame.select("shard", tsv_line(*columns).alias("value"))
+         .write.mode("errorifexists").partitionBy("shard").text(target))
+
+    return publish(ordered, path, one_file_each if one_file_per_shard else many_files)
 
 
 def write_partitioned_lines(df: DataFrame, path: str, partition_col: str, line: Column) -> str:

@@ -101,3 +101,21 @@ def test_students_roundtrip_law(spark, small_dir):
     want = valid_students(read_table(spark, small_dir, "student_lines")).select(*STUDENT_FIELDS)
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert back.where(F.col("student_id").isNull()).count() == 0
+
+
+def test_sharded_output_as_many_sorted_files(spark, scratch):
+    lines = [f"s{i % 37}\tN\tc{i % 5}\t{(i * 7919) % 101}" for i in range(3000)]
+    df = landed(spark, lines).repartition(6)
+    one = scores.write_sharded(df, os.path.join(scratch, "one"))
+    # Keep the sort's partitions apart so each shard really spans several tasks.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        many = scores.write_sharded(df, os.path.join(scratch, "many"), one_file_per_shard=False)
+    finally:
+        spark.conf.set(key, before)
+    for k in ("0", "1"):
+        assert len(glob.glob(os.path.join(one, f"shard={k}", "part-*"))) == 1
+        assert part_lines(os.path.join(many, f"shard={k}")) == part_lines(os.path.join(one, f"shard={k}"))
+    assert len(glob.glob(os.path.join(many, "shard=*", "part-*"))) > 2
