@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 from linetally.session import shared_dir
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, name: str = "approx_distinct") -> DataFrame:
-    """HyperLogLog++ estimate of the distinct values of ``col`` (one row)."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+def distinct_estimate(col: str, lg_k: int = 16) -> Column:
+    """HyperLogLog sketch estimate of the distinct values of ``col``.
+
+    The sketch has 2^lg_k buckets (relative standard error about
+    1.04 / 2^(lg_k/2): 0.4 % at 16, 0.8 % at 14) and merges across tasks as a
+    compact object, so partial aggregation stays cheap at any precision.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 16, name: str = "approx_distinct") -> DataFrame:
+    """One row: the sketch estimate of the distinct values of ``col``."""
+    return df.agg(distinct_estimate(col, lg_k).alias(name))
 
 
 def approx_median(df: DataFrame, keys: list[str], col: str, accuracy: int = 10_000) -> DataFrame:

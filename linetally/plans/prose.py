@@ -98,10 +98,10 @@ def line_frequencies(prose: DataFrame) -> DataFrame:
     return count_by(prose_input(prose), "line")
 
 
-def estimate_distinct_words(prose: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row ``distinct_words`` from a HyperLogLog++ sketch."""
+def estimate_distinct_words(prose: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One row ``distinct_words`` from a HyperLogLog sketch (2^16 buckets)."""
     words = explode_words(prose.where(F.col("line").isNotNull()))
-    return approx_distinct(words, "token", rsd, "distinct_words")
+    return approx_distinct(words, "token", lg_k, "distinct_words")
 
 
 def estimate_top_words(prose: DataFrame, capacity: int = 4000, report_share: float = 0.00075) -> DataFrame:
@@ -164,7 +164,7 @@ def line_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
-    """HyperLogLog estimate of the distinct words (about 0.5 % standard error)."""
+    """HyperLogLog estimate of the distinct words (about 0.4 % standard error)."""
     return estimate_distinct_words(read_table(spark, base, "prose_lines"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.text import rename_literal, rename_wildcard
+from linetally.operators.approx import distinct_estimate
 from linetally.operators.counts import count_by, distinct_count_by, row_count
 from linetally.operators.ordering import with_sequence
 from linetally.operators.records import (
@@ -138,10 +139,10 @@ def roster_of_whitelisted(students: DataFrame, locations: DataFrame) -> DataFram
     return keep_keys(pairs, location_keys(locations), "student_id")
 
 
-def estimate_class_headcounts(students: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``class_name, students`` from a HyperLogLog++ sketch per class."""
+def estimate_class_headcounts(students: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``class_name, students`` from a HyperLogLog sketch per class (2^14 buckets)."""
     rows = renamed_classes(students, once=False)
-    return rows.groupBy("class_name").agg(F.approx_count_distinct("student_id", rsd).cast("double").alias("students"))
+    return rows.groupBy("class_name").agg(distinct_estimate("student_id", lg_k).alias("students"))
 
 
 def smallest_record_per_student(students: DataFrame) -> DataFrame:
