@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Text dominates the shuffles (replay de-duplication carries whole lines)
+    # and the intermediate tables; zstd shrinks both well below lz4/snappy.
+    "spark.io.compression.codec": "zstd",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
