@@ -71,7 +71,7 @@ def start_line_count(stream: DataFrame, checkpoint: str, output: str, trigger: d
 
 def read_line_count(spark: SparkSession, output: str) -> DataFrame:
     """Current ``line_count`` (0 before any line)."""
-    latest = read_keyed(spark, output, [], ["line_count"])
+    latest = read_keyed(spark, output, [], ["line_count"], "line_count bigint")
     return latest.agg(F.coalesce(F.max("line_count"), F.lit(0)).cast("bigint").alias("line_count"))
 
 

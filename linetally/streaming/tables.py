@@ -25,8 +25,21 @@ def upsert_sink(path: str):
     return sink
 
 
-def read_keyed(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current content: for every key, the values written by the latest batch."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def read_keyed(spark: SparkSession, path: str, keys: list[str], values: list[str],
+               schema: str | None = None) -> DataFrame:
+    """Current content: for every key, the values written by the latest batch.
+
+    A table no batch has written to yet reads as empty (with ``schema``, a
+    DDL string of the key and value columns, when given).
+    """
+    if not _exists(spark, path):
+        ddl = schema or ", ".join(f"`{c}` string" for c in [*keys, *values])
+        return spark.createDataFrame([], ddl)
     rows = spark.read.parquet(path)
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v")) if keys else \
         rows.agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))

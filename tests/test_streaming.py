@@ -135,3 +135,8 @@ def test_watermark_counts_emit_closed_windows_once_and_drop_late_lines(spark, sc
     run_steps(spark, scratch, steps, lambda s, c: jobs.start_watermark_word_count(s, c, out, lateness="1 day"))
     got = rows(spark.read.parquet(out), "window_start", "token", "count")
     assert got == [(h0, "a", 2), (h0 + dt.timedelta(days=2), "b", 1)]
+
+
+def test_reading_a_table_before_any_batch(spark, scratch):
+    assert rows(jobs.read_line_count(spark, os.path.join(scratch, "none"))) == [(0,)]
+    assert jobs.read_word_count(spark, os.path.join(scratch, "none")).count() == 0
