@@ -45,6 +45,10 @@ GROUP BY token"""
 DISTINCT_WORD_COUNT_SQL = f"""SELECT count(DISTINCT token) AS distinct_words
 FROM (SELECT unnest({WORDS_SQL}) AS token FROM ({PROSE_INPUT_SQL}))"""
 
+WORD_LENGTH_HISTOGRAM_SQL = f"""SELECT file_path, CAST(length(token) AS INTEGER) AS word_length, count(*) AS words
+FROM (SELECT file_path, unnest({WORDS_SQL}) AS token FROM ({PROSE_INPUT_SQL}))
+GROUP BY 1, 2"""
+
 LINE_COUNT_SQL = "SELECT count(DISTINCT line_id) AS line_count FROM prose_lines WHERE line IS NOT NULL"
 
 LINE_FREQUENCY_SQL = f"SELECT line, count(*) AS count FROM ({PROSE_INPUT_SQL}) GROUP BY line"
@@ -76,6 +80,14 @@ def file_statistics(prose: DataFrame) -> DataFrame:
     )
 
 
+def word_lengths_by_file(prose: DataFrame) -> DataFrame:
+    """``file_path, word_length, words``: word occurrences per length in code
+    points, per file (very long or junk tokens show up in the tail)."""
+    words = explode_words(prose_input(prose, "file_path"), keep=("file_path",))
+    return count_by(words.withColumn("word_length", F.length("token").cast("int")), "file_path", "word_length",
+                    name="words")
+
+
 def count_chars(prose: DataFrame) -> DataFrame:
     """``token, count`` per code point over the de-duplicated lines."""
     return count_by(explode_chars(prose_input(prose)), "token")
@@ -143,6 +155,11 @@ def wc_per_file(spark: SparkSession, base: str) -> DataFrame:
     return file_statistics(read_table(spark, base, "prose_lines"))
 
 
+def word_length_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Word occurrences per length in code points, per landed prose file."""
+    return word_lengths_by_file(read_table(spark, base, "prose_lines"))
+
+
 def char_count(spark: SparkSession, base: str) -> DataFrame:
     """Frequency of every character (code point) of the prose lines, spaces included."""
     return count_chars(read_table(spark, base, "prose_lines"))

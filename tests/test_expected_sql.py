@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 JOBS = [
     (prose, "word_count"), (prose, "top_words"), (prose, "word_count_per_file"), (prose, "word_count_per_day"),
     (prose, "wc_per_file"), (prose, "char_count"), (prose, "distinct_word_count"), (prose, "line_count"),
-    (prose, "line_frequency"),
+    (prose, "line_frequency"), (prose, "word_length_histogram"),
     (tokens, "token_count"), (tokens, "top_tokens"), (tokens, "token_count_excluding"), (tokens, "blacklist_keys"),
     (tokens, "blacklist_hits"), (tokens, "numeric_sum"), (tokens, "numeric_avg"),
     (tokens, "numeric_stats_per_file"), (tokens, "token_class_count"), (tokens, "token_class_per_file"),
