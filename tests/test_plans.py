@@ -39,3 +39,13 @@ def test_idempotent_aggregates_skip_the_replay_shuffle(spark, small_dir):
     # so no shuffle on line_id is planned.
     for df in (students.class_sizes(spark, small_dir), students.current_location(spark, small_dir)):
         assert "hashpartitioning(line_id" not in plan_text(df)
+
+
+def test_day_selection_is_pushed_into_the_scan(spark, small_dir):
+    import datetime as dt
+
+    from linetally.plans.daily import landed_on
+    from linetally.sources.landed import read_table
+    df = read_table(spark, small_dir, "prose_lines").where(landed_on(dt.date(2026, 3, 5)))
+    plan = plan_text(df)
+    assert "GreaterThanOrEqual(landed_at" in plan and "LessThan(landed_at" in plan
