@@ -29,8 +29,8 @@ from linetally.llm.tables import read_table
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 40_000_000     # text whose words are encoded together
-KNOWN_WORDS = 800_000        # encoded words that a task remembers
+BLOCK_CHARS = 12_000_000     # text whose words are encoded together
+KNOWN_WORDS = 300_000        # encoded words that a task remembers
 BORDER = NONE = -1           # in place of an id: between pieces, and where no token is
 LONE_SPACES = regex.compile(r" (?:\s|$)")
 
@@ -51,7 +51,7 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern)
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         # Every way to put a token together from two others, sorted for binary search.
         merges = sorted((ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
                         for token, rank in ranks.items() for cut in range(1, len(token))
@@ -61,7 +61,7 @@ class MergeReplay:
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ids of the merged pairs, negative where the vocabulary has no such token."""
-        pairs = left << 32 | right
+        pairs = left.astype(np.int64) << 32 | right
         found = self.pairs.searchsorted(pairs)
         return np.where(self.pairs[found] == pairs, self.merged[found], NONE)
 
@@ -72,9 +72,9 @@ class MergeReplay:
         starts = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.byte_ids[text]
         ids[starts[1:] - 1] = BORDER
-        after = np.arange(1, len(ids) + 1)
-        before = np.arange(-1, len(ids) - 1)
-        merge_at = np.full(len(ids), NONE)       # the merge that a token and its follower allow
+        after = np.arange(1, len(ids) + 1, dtype=np.int32)
+        before = np.arange(-1, len(ids) - 1, dtype=np.int32)
+        merge_at = np.full(len(ids), NONE, np.int32)     # the merge that a token and its follower allow
         first = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
         merge_at[first] = self._merged(ids[first], ids[first + 1])
 
