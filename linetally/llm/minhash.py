@@ -9,9 +9,10 @@ equal points up to the smaller of two weights, and registers agree with a probab
 to the similarity.
 
 Documents with the same words are one text from then on. Texts that agree on a band of
-registers meet in a bucket and are compared with the bucket's most central text, then with
-more of them for as long as a bucket holds texts that are neither linked nor compared. Links
-are confirmed on the multisets themselves.
+registers meet in a bucket and are first compared with the bucket's most central text, which
+links most copies of a text. Buckets that still hold texts of different groups are compared
+fully, register by register, in blocks of bounded size; only pairs whose registers promise
+enough similarity leave the task. All links are confirmed on the multisets themselves.
 
 Documents of fewer than five words have one shingle of all their words; documents without
 words are duplicates of none. Repeated rows of a document id are grouped like other copies.
@@ -37,6 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6     # at similarity 0.8, all bands miss with a probability of 0.00006
 REGISTERS = BANDS * BAND_ROWS
+PROMISING = 0.74             # share of equal registers; two standard deviations below the similarity sought
+BLOCK_TEXTS = 1024           # texts of a bucket compared with each other at a time
 
 
 def _shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +83,7 @@ def signatures(shingles: np.ndarray, of_text: np.ndarray, texts: int) -> np.ndar
 
 
 def sketch(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document a digest of its words (null without any) and its band values."""
+    """Per document a digest of its words (null without any), its band values and a byte of each register."""
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,15 +93,17 @@ def sketch(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS)).copy()
                 for row in range(BAND_ROWS):
                     bands = mix(bands ^ registers[:, :, row], 4)
+                short = mix(registers.reshape(len(texts), REGISTERS), 7).astype(np.uint8)
                 digests = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest() if b > a else None
                            for a, b in zip(firsts[:-1], firsts[1:])]
                 values = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()),
                                                   pa.array(bands.reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(digests, pa.binary()), values],
-                                                 names=["doc_id", "words", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(digests, pa.binary()), values,
+                                                  pa.array([row.tobytes() for row in short], pa.binary())],
+                                                 names=["doc_id", "words", "bands", "registers"])
 
     return (documents.select(F.col(id_col).cast("long"), text_col)
-            .mapInArrow(sketch_batches, "doc_id long, words binary, bands array<long>"))
+            .mapInArrow(sketch_batches, "doc_id long, words binary, bands array<long>, registers binary"))
 
 
 def _multisets(documents: DataFrame) -> DataFrame:
@@ -142,49 +147,57 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .filter(similarity("left", "right") >= SIMILARITY).select("a", "b"))
 
 
+def _promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts of different groups, in each row's list of texts, that agree on enough registers."""
+    for batch in batches:
+        found = [np.zeros((2, 0), np.int64)]
+        for texts in batch.column(0):
+            node, group, registers = texts.values.flatten()
+            node, group = node.to_numpy(), group.to_numpy()
+            registers = np.frombuffer(b"".join(registers.to_pylist()), np.uint8).reshape(len(node), REGISTERS)
+            for at in range(0, len(node), 32):
+                part = slice(at, at + 32)
+                equal = (registers[part, None] == registers[None, at:]).sum(2, dtype=np.int16)
+                left, right = np.nonzero((equal >= PROMISING * REGISTERS) & (group[part, None] != group[None, at:]))
+                found.append(np.sort(np.stack((node[at + left], node[at + right])), axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _left_to_compare(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Promising pairs in the buckets that hold texts of different groups."""
+    known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("left"))
+             .filter("low < high and left > 2").select("bucket", F.ceil(F.col("left") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (known.join(mixed, "bucket").join(texts.select("node", "registers"), "node")
+            .select("bucket", F.struct("node", "component", "registers").alias("text"), block.alias("block"),
+                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .groupBy("bucket", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list("text").alias("texts"))
+            .select("texts").mapInArrow(_promising_pairs, "a long, b long").distinct())
+
+
 def group_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` and ``group_id``, the smallest id among its near-duplicates."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = pin(sketch(documents), "sketches")
     texts = pin(sketches.filter("words is not null").groupBy("words")
-                .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "distinct-texts")
+                .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")),
+                "distinct-texts")
     in_buckets = (texts.select("node", F.posexplode("bands").alias("band", "value"))
                   .select("node", F.xxhash64("band", "value").alias("bucket")))
     sizes = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = in_buckets.join(sizes, "bucket")
+    members = pin(in_buckets.join(sizes, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("size").alias("central"))
-    members = pin(members.join(central, "node").select("bucket", "node", "size", "central"), "buckets")
-    links, groups, leaders = None, None, 1
-    while True:
-        known = members.withColumn("component", F.col("node")) if groups is None else \
-            members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # A bucket is settled when all that is left of it belongs together.
-        mixed = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.max(F.struct("central", "node", "component")).alias("best"))
-                 .filter("low < high"))
-        if leaders == 1:
-            chosen = mixed.select("bucket", F.col("best.node").alias("leader"), F.col("best.component").alias("own"))
-        else:                                    # about so many of the texts that are left, at random
-            lot = F.pmod(F.xxhash64("node", F.lit(leaders)), F.col("size"))
-            chosen = (known.filter(lot < leaders).join(mixed.select("bucket"), "bucket", "left_semi")
-                      .select("bucket", F.col("node").alias("leader"), F.col("component").alias("own")))
-        chosen = pin(chosen, "leaders")
-        pairs = pin(known.join(chosen, "bucket").filter("component != own")
-                    .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct(), "pairs")
-        if chosen.isEmpty():
-            break
-        if not pairs.isEmpty():
-            found = pin(_confirmed(pairs, documents), "similar")
-            links = found if links is None else links.union(found)
-            groups = connected(links)
-        members = pin(members.join(chosen.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti"), "buckets")
-        leaders *= 8
-    nodes = sketches.join(texts.select("words", "node"), "words", "left")
-    if groups is not None:
-        nodes = nodes.join(groups, "node", "left")
-    else:
-        nodes = nodes.withColumn("component", F.col("node"))
-    return nodes.select("doc_id", F.coalesce("component", "node", "doc_id").alias("group_id"))
+    centres = (members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("central", "node")).alias("best"))
+               .select("bucket", F.col("best.node").alias("centre")))
+    stars = pin(members.join(centres, "bucket").filter("node != centre")
+                .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), "stars")
+    links = pin(_confirmed(stars, documents), "similar")
+    others = pin(_left_to_compare(members, connected(links), texts).join(stars, ["a", "b"], "left_anti"), "promising")
+    groups = connected(links.union(pin(_confirmed(others, documents), "similar")))
+    return (sketches.select("doc_id", "words").join(texts.select("words", "node"), "words", "left").join(groups, "node", "left")
+            .select("doc_id", F.coalesce("component", "node", "doc_id").alias("group_id")))
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
