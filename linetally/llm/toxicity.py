@@ -129,7 +129,7 @@ def _learn_insults(labelled: DataFrame) -> dict[str, float]:
              .filter((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("toxic") > 10 * F.col("clean"))).collect())
     insults: dict[str, float] = {}
     taken: set[str] = set()                      # chosen beginnings and all that they begin with
-    for row in sorted(found, key=lambda r: (-r["evidence"], -len(r["part"]), r["part"])):
+    for row in sorted(found, key=lambda r: (-r["evidence"], r["part"].endswith("$"), -len(r["part"]), r["part"])):
         part = row["part"]
         shorter = {part[:n] for n in range(1, len(part))}
         if part not in taken and shorter.isdisjoint(insults):
