@@ -101,24 +101,28 @@ def run_union_line_frequency(spark, inputs, output, input_format="parquet", **_)
     return _counts(freq, output, key="line")
 
 
+# Rows of one id are told apart by their line, so an id with very many rows fills several files.
+BY_ID = ["student_id", "line_id"]
+
+
 def run_whitelist_students(spark, inputs, output, input_format="parquet", **_):
     """Inputs: locations, students.  Write admitted student records in id order."""
     locations, student_lines = (load_lines(spark, p, input_format) for p in inputs[:2])
-    rows = students.students_with_location(student_lines, locations)
-    return write_tsv(rows, output, list(STUDENT_FIELDS), order=["student_id"])
+    rows = students.students_with_location(student_lines, locations, keep=("line_id",))
+    return write_tsv(rows, output, list(STUDENT_FIELDS), order=BY_ID)
 
 
 def run_class_projection(spark, inputs, output, input_format="parquet", **_):
     """Write 'student_id TAB class_name' of valid records in id order."""
-    rows = valid_students(load_lines(spark, inputs[0], input_format)).select("student_id", "class_name")
-    return write_tsv(rows, output, order=["student_id"])
+    rows = valid_students(load_lines(spark, inputs[0], input_format))
+    return write_tsv(rows, output, ["student_id", "class_name"], order=BY_ID)
 
 
 def run_class_rename(spark, inputs, output, input_format="parquet", old=students.OLD_CLASS,
                      new=students.NEW_CLASS, **_):
     """Write 'student_id TAB class_name' with the wildcard rename ``old`` to ``new``, in id order."""
-    rows = students.renamed_classes(load_lines(spark, inputs[0], input_format), old, new)
-    return write_tsv(rows, output, order=["student_id"])
+    rows = students.renamed_classes(load_lines(spark, inputs[0], input_format), old, new, keep=("line_id",))
+    return write_tsv(rows, output, ["student_id", "class_name"], order=BY_ID)
 
 
 def run_class_roster(spark, inputs, output, input_format="parquet", **_):
@@ -264,8 +268,7 @@ def run_stream(spark: SparkSession, job: str, inputs: list[str], output: str, ch
         query = streaming.start_validate_scores(first, checkpoint, f"{output}/typed", f"{output}/quarantine",
                                                 trigger)
     elif job == "stream_windowed_word_count":
-        query = streaming.start_windowed_word_count(first, checkpoint, output, options.get("lateness", "6 days"),
-                                                    trigger)
+        query = streaming.start_windowed_word_count(first, checkpoint, output, options.get("lateness"), trigger)
     elif job == "stream_watermark_word_count":
         query = streaming.start_watermark_word_count(first, checkpoint, output, options.get("lateness", "1 day"),
                                                      trigger)
@@ -280,7 +283,7 @@ def run_stream(spark: SparkSession, job: str, inputs: list[str], output: str, ch
                                               trigger)
     elif job == "stream_whitelist_students":
         query = streaming.start_whitelist_students(first, _stream(spark, inputs[1]), checkpoint, output,
-                                                   int(options.get("salts", 8)), trigger)
+                                                   trigger)
     else:
         raise ValueError(f"unknown streaming job {job}")
     query.awaitTermination()

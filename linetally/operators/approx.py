@@ -3,14 +3,9 @@ and deterministic Bernoulli sampling."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.session import shared_dir
-
 
 def distinct_estimate(col: str, lg_k: int = 16) -> Column:
     """HyperLogLog sketch estimate of the distinct values of ``col``.
@@ -18,8 +13,9 @@ def distinct_estimate(col: str, lg_k: int = 16) -> Column:
     The sketch has 2^lg_k buckets (relative standard error about
     1.04 / 2^(lg_k/2): 0.4 % at 16, 0.8 % at 14) and merges across tasks as a
     compact object, so partial aggregation stays cheap at any precision.
+    The sketch itself ignores empty strings, so values get a prefix.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k)).cast("double")
 
 
 def approx_distinct(df: DataFrame, col: str, lg_k: int = 16, name: str = "approx_distinct") -> DataFrame:
@@ -44,38 +40,13 @@ def bernoulli_keep(key: Column, fraction: float, seed: int = 17) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(buckets)) < F.lit(int(round(fraction * buckets)))
 
 
-def heavy_hitters(words: DataFrame, col: str = "token", capacity: int = 4000) -> DataFrame:
-    """Misra-Gries summary of ``col`` with at most ``capacity`` counters.
+def heavy_hitters(words: DataFrame, col: str = "token", k: int = 2000, tracked: int = 12_288) -> DataFrame:
+    """At most ``k`` of the most frequent values of ``col``, from a sketch with ``tracked`` counters.
 
-    Each task folds its word batches into a summary of bounded size; the task
-    summaries are merged by summing counters per word (a distributed
-    aggregate) and shrinking once more.  Every estimate ``est`` satisfies
-    ``c - N/(capacity+1) <= est <= c`` for true count ``c`` over ``N`` words.
-    Returns ``token, est_count, total`` where ``total`` is N.
+    Returns ``token, est_count, total``, where ``total`` is the number N of values.  An estimate is off
+    by at most 3.5 N / ``tracked``, and so a value that is more frequent than that is not missed.
     """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained so that executors need nothing but pandas to run it.
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[col]
-            seen += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                # Misra-Gries shrink: subtract the (capacity+1)-th largest counter.
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"token": summary.index.astype(object), "est_count": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"token": [None], "est_count": [seen]})], ignore_index=True)
-
-    shared_dir(words.sparkSession)
-    partial = words.select(col).mapInPandas(summarise, "token string, est_count bigint").checkpoint()
-    total = partial.where(F.col("token").isNull()).agg(F.sum("est_count")).first()[0] or 0
-    merged = partial.where(F.col("token").isNotNull()).groupBy("token").agg(F.sum("est_count").alias("est_count"))
-    # Shrink once more by the (capacity+1)-th largest merged counter, if any.
-    largest = merged.orderBy(F.col("est_count").desc()).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("k"), F.min("est_count").alias("low")).first()
-    cut = largest["low"] if largest["k"] > capacity else 0
-    shrunk = merged.select("token", (F.col("est_count") - F.lit(cut)).alias("est_count"))
-    return shrunk.where(F.col("est_count") > 0).withColumn("total", F.lit(total).cast("bigint"))
+    top = F.expr(f"approx_top_k(`{col}`, {k}, {tracked})")
+    return (words.agg(top.alias("top"), F.count(col).alias("total"))
+            .select(F.explode("top").alias("found"), "total")
+            .select(F.col("found.item").alias("token"), F.col("found.count").alias("est_count"), "total"))

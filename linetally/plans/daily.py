@@ -1,14 +1,14 @@
-"""Incremental jobs that merge one landed UTC day at a time into a table.
+"""Incremental jobs that merge landed UTC days into a table, one day at a time.
 
-State lives in a folder with one sub-folder per applied day, so every run is
-idempotent and resumable:
+State lives in a folder with one numbered step per merged day:
 
-* ``<state>/result/day=<d>`` is the full result after day ``d``.  It is
-  derived only from the day's lines and the state of earlier days, so
-  rerunning a day reproduces it exactly; its ``_SUCCESS`` marker records that
-  the day is applied, and a resumed run skips applied days.
-* ``<state>/seen/day=<d>`` (word counts only) holds the line_ids first
-  counted on day ``d``; a replay landing on a later day is anti-joined away.
+* ``<state>/seen/step=<n>`` (word counts only) holds the line_ids first counted in the step;
+* ``<state>/merged/step=<n>`` records the day and how many rows it had;
+* ``<state>/result/step=<n>`` is the full result after the step.  It is written last, and its
+  ``_SUCCESS`` marker makes the whole step count, so a failed step is simply done again.
+
+A day is merged again when it has other rows than at its last merge, so lines that land later on a
+day are counted by the next run.  Lines that were counted before add nothing.
 """
 
 from __future__ import annotations
@@ -51,103 +51,95 @@ def landed_on(day) -> Column:
             & (F.col("landed_at") < F.timestamp_seconds(F.lit(start + 86_400))))
 
 
-def landed_days(df: DataFrame) -> list:
-    """Distinct UTC days of ``landed_at`` in order (a calendar-sized list)."""
-    return sorted(r[0] for r in df.select(utc_date("landed_at").alias("d")).distinct().collect())
-
-
-def applied_days(spark: SparkSession, state: str) -> list:
-    """Days whose result is complete in the state folder, in order."""
-    return [d for d in _listed_days(spark, f"{state}/result") if _exists(spark, f"{state}/result/day={d}/_SUCCESS")]
-
-
-def _listed_days(spark: SparkSession, folder: str) -> list[str]:
+def applied_steps(spark: SparkSession, state: str) -> list[int]:
+    """Numbers of the complete steps, in order."""
+    folder = f"{state}/result"
     if not _exists(spark, folder):
         return []
-    fs = _fs(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder))]
-    return sorted(n[len("day="):] for n in names if n.startswith("day="))
-
+    listed = _fs(spark, folder).listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder))
+    names = [status.getPath().getName() for status in listed]
+    return sorted(int(n[len("step="):]) for n in names
+                  if n.startswith("step=") and _exists(spark, f"{folder}/{n}/_SUCCESS"))
 
-def _state_before(spark: SparkSession, folder: str, day) -> DataFrame | None:
-    """Rows of ``folder`` from days before ``day`` (partition-pruned)."""
-    if not any(d < str(day) for d in _listed_days(spark, folder)):
-        return None
-    return spark.read.parquet(folder).where(F.col("day") < F.lit(str(day)).cast("date")).drop("day")
 
+def current_result(spark: SparkSession, state: str) -> DataFrame | None:
+    """The table after the last complete step."""
+    done = applied_steps(spark, state)
+    return spark.read.parquet(f"{state}/result/step={done[-1]}") if done else None
 
-def _latest_result_before(spark: SparkSession, state: str, day) -> DataFrame | None:
-    done = [d for d in applied_days(spark, state) if d < str(day)]
-    return spark.read.parquet(f"{state}/result/day={done[-1]}") if done else None
 
+def _earlier(spark: SparkSession, folder: str, step: int) -> DataFrame | None:
+    return spark.read.parquet(folder).where(F.col("step") < step) if step > 1 else None
 
-def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day,
-                          broadcast_ids_up_to: int = 2_000_000) -> None:
-    """Add the word counts of lines landed on ``day`` into the totals.
 
-    Lines whose line_id was counted on an earlier day are skipped.  When the
-    day holds at most ``broadcast_ids_up_to`` distinct ids (counted, so the
-    bound is measured), those ids are broadcast and the seen-id history is
-    only scanned and filtered against them; otherwise the history takes part
-    in an ordinary shuffle anti join.
-    """
-    day_rows = prose.where(F.col("line").isNotNull() & landed_on(day))
-    # The day's lines are a set: a recomputation yields the same rows, so
-    # caching them only saves work.
-    day_lines = once_per_line_id(day_rows, "line").persist()
-    lines = day_lines
-    seen = _state_before(spark, f"{state}/seen", day)
+def merge_word_counts_day(spark: SparkSession, prose: DataFrame, state: str, day, step: int) -> None:
+    """Add the word counts of the day's lines that no earlier step has counted."""
+    lines = once_per_line_id(prose.where(F.col("line").isNotNull() & landed_on(day)), "line")
+    seen = _earlier(spark, f"{state}/seen", step)
     if seen is not None:
-        history = seen.select("line_id")
-        if day_lines.count() <= broadcast_ids_up_to:
-            history = history.join(F.broadcast(day_lines.select("line_id")), "line_id", "left_semi")
-        lines = lines.join(history, "line_id", "left_anti")
-    lines.select("line_id").write.mode("overwrite").parquet(f"{state}/seen/day={day}")
-    day_counts = explode_words(lines).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
-    previous = _latest_result_before(spark, state, day)
-    totals = day_counts if previous is None else previous.join(day_counts.withColumnRenamed("count", "_add"),
-                                                               "token", "full_outer") \
-        .select("token", (F.coalesce("count", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("count"))
-    totals.write.mode("overwrite").parquet(f"{state}/result/day={day}")
-    day_lines.unpersist()
-
-
-def merge_roster_day(spark: SparkSession, students: DataFrame, state: str, day) -> None:
+        lines = lines.join(seen.select("line_id"), "line_id", "left_anti")
+    lines.select("line_id").write.mode("overwrite").parquet(f"{state}/seen/step={step}")
+    counts = explode_words(lines).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+    previous = current_result(spark, state)
+    if previous is not None:
+        counts = previous.unionByName(counts).groupBy("token").agg(F.sum("count").alias("count"))
+    counts.write.mode("overwrite").parquet(f"{state}/result/step={step}")
+
+
+def merge_roster_day(spark: SparkSession, students: DataFrame, state: str, day, step: int) -> None:
     """Merge the valid records landed on ``day`` into the roster: a key takes
     the newer record (written_at, then line_id); new keys are inserted."""
     today = students.where(landed_on(day))
     rows = valid_students(today, ("written_at",), once=False) \
         .select("student_id", "course_id", recency_key().alias("recency"), "name", "class_name")
-    previous = _latest_result_before(spark, state, day)
+    previous = current_result(spark, state)
     if previous is not None:
         rows = rows.unionByName(previous)
     packed = F.struct("recency", "name", "class_name")
     merged = rows.groupBy("student_id", "course_id").agg(F.max(packed).alias("_r")) \
         .select("student_id", "course_id", "_r.recency", "_r.name", "_r.class_name")
-    merged.write.mode("overwrite").parquet(f"{state}/result/day={day}")
+    merged.write.mode("overwrite").parquet(f"{state}/result/step={step}")
+
 
+def run_daily(spark: SparkSession, table: DataFrame, state: str, merge) -> DataFrame | None:
+    """Merge every landed day that is new or has other rows than when it was last merged, in day order.
 
-def run_daily(spark: SparkSession, table: DataFrame, state: str, merge) -> str | None:
-    """Apply every landed day not yet applied, in day order; returns the
-    folder of the final result (or None if the table is empty)."""
-    done = set(applied_days(spark, state))
-    last = None
-    for day in landed_days(table):
-        if str(day) not in done:
-            merge(spark, table, state, day)
-        last = day
-    return f"{state}/result/day={last}" if last is not None else None
+    Returns the table after the last step, or None if nothing has ever landed.  Results that a later
+    step of the same run replaces are removed.
+    """
+    days = {r["day"]: r["rows"] for r in table.where(F.col("landed_at").isNotNull())
+            .groupBy(utc_date("landed_at").alias("day")).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    done = applied_steps(spark, state)
+    merged = {}
+    if done:
+        last = F.max_by("rows", "step").alias("rows")
+        recorded = spark.read.parquet(f"{state}/merged").where(F.col("step") <= done[-1])
+        merged = {r["day"]: r["rows"] for r in recorded.groupBy("day").agg(last).collect()}
+    step, own = (done[-1] if done else 0), []
+    for day in sorted(days):
+        if merged.get(day) == days[day]:
+            continue
+        step += 1
+        spark.createDataFrame([(day, days[day])], "day date, rows long").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{state}/merged/step={step}")
+        merge(spark, table, state, day, step)
+        own.append(f"{state}/result/step={step}")
+        if len(own) > 1:
+            replaced = own.pop(0)
+            _fs(spark, replaced).delete(spark._jvm.org.apache.hadoop.fs.Path(replaced), True)
+    return current_result(spark, state)
 
 
 def word_count_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Word totals built by merging one landed day after another."""
     state = fresh_dir(spark, "word-count-merge")
     final = run_daily(spark, read_table(spark, base, "prose_lines"), state, merge_word_counts_day)
-    return spark.read.parquet(final).select("token", "count")
+    return spark.createDataFrame([], "token string, count long") if final is None else final.select("token", "count")
 
 
 def roster_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Roster built by merging one landed day of student lines after another."""
     state = fresh_dir(spark, "roster-merge")
     final = run_daily(spark, read_table(spark, base, "student_lines"), state, merge_roster_day)
-    return spark.read.parquet(final).select("student_id", "course_id", "name", "class_name")
+    columns = ["student_id", "course_id", "name", "class_name"]
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)) if final is None else final.select(*columns)

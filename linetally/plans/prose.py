@@ -6,7 +6,7 @@ feed; they keep case, punctuation and Unicode form.  Replayed lines count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import split_words, utc_date
@@ -38,6 +38,10 @@ WC_PER_FILE_SQL = f"""SELECT file_path, count(*) AS lines, CAST(sum(len({WORDS_S
        CAST(sum(length(line)) AS BIGINT) AS chars
 FROM ({PROSE_INPUT_SQL}) GROUP BY file_path"""
 
+TOP_WORDS_PER_FILE_SQL = f"""SELECT file_path, CAST(rank AS INTEGER) AS rank, token, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY count DESC, token) AS rank FROM ({WORD_COUNT_PER_FILE_SQL}))
+WHERE rank <= 10"""
+
 CHAR_COUNT_SQL = f"""SELECT token, count(*) AS count
 FROM (SELECT unnest(regexp_extract_all(line, '(?s).')) AS token FROM ({PROSE_INPUT_SQL}))
 GROUP BY token"""
@@ -72,11 +76,13 @@ def count_words_per_day(prose: DataFrame) -> DataFrame:
 
 def file_statistics(prose: DataFrame) -> DataFrame:
     """``file_path, lines, words, chars`` (characters are code points)."""
-    lines = prose_input(prose, "file_path")
-    return lines.groupBy("file_path").agg(
+    # Counting words and characters first keeps the text out of the replay de-duplication.
+    counted = prose.where(F.col("line").isNotNull()).select(
+        "line_id", "file_path", F.size(split_words("line")).alias("words"), F.length("line").alias("chars")).distinct()
+    return counted.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.size(split_words("line"))).cast("bigint").alias("words"),
-        F.sum(F.length("line")).cast("bigint").alias("chars"),
+        F.sum("words").cast("bigint").alias("words"),
+        F.sum("chars").cast("bigint").alias("chars"),
     )
 
 
@@ -116,19 +122,25 @@ def estimate_distinct_words(prose: DataFrame, lg_k: int = 16) -> DataFrame:
     return approx_distinct(words, "token", lg_k, "distinct_words")
 
 
-def estimate_top_words(prose: DataFrame, capacity: int = 4000, report_share: float = 0.00075) -> DataFrame:
-    """Heavy-hitter words with Misra-Gries estimates.
+def estimate_top_words(prose: DataFrame, report_share: float = 0.00075) -> DataFrame:
+    """Heavy-hitter words with estimated counts from a sketch.
 
-    With ``capacity`` counters every estimate is at most N/(capacity+1) below
-    the true count; words whose estimate reaches ``report_share * N`` are
-    reported, so a word at 0.1 % of all words is always found and one under
-    0.05 % never is.
+    Estimates are off by less than 0.03 % of all words; words whose estimate
+    reaches ``report_share * N`` are reported, so a word at 0.11 % of all words
+    is always found and one under 0.04 % never is.
     """
-    found = heavy_hitters(explode_words(prose_input(prose)), "token", capacity)
+    found = heavy_hitters(explode_words(prose_input(prose)), "token")
     return found.where(F.col("est_count") >= F.col("total") * F.lit(report_share)) \
         .select("token", F.col("est_count").cast("double").alias("est_count"))
 
 
+def most_frequent_per_file(prose: DataFrame, k: int = 10) -> DataFrame:
+    """``file_path, rank, token, count``: each file's ``k`` most frequent words, ties by word."""
+    order = Window.partitionBy("file_path").orderBy(F.col("count").desc(), "token")
+    return (count_words_per_file(prose).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("file_path", "rank", "token", "count"))
+
+
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Frequency of every whitespace-separated word."""
     return count_words(read_table(spark, base, "prose_lines"))
@@ -188,3 +200,8 @@ def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     """Heavy-hitter words with Misra-Gries estimates: every word at 0.1 % of all words or more, none under 0.05 %."""
     return estimate_top_words(read_table(spark, base, "prose_lines"))
+
+
+def top_words_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 most frequent words of each landed prose file."""
+    return most_frequent_per_file(read_table(spark, base, "prose_lines"))

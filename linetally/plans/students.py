@@ -107,12 +107,12 @@ def validated(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return once_per_line_id(parsed, "file_path", "line_no", "valid", *names)
 
 
-def students_with_location(students: DataFrame, locations: DataFrame) -> DataFrame:
+def students_with_location(students: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Student lines (four or more fields, first four kept) whose id is a key."""
     lines = valid_records(students, STUDENT_FIELDS, extra="truncate", once=False)
     # Filtering by key first leaves fewer rows for the replay de-duplication.
     kept = keep_keys(lines, location_keys(locations), "student_id")
-    return once_per_line_id(kept, *STUDENT_FIELDS).select(*STUDENT_FIELDS)
+    return once_per_line_id(kept, *STUDENT_FIELDS).select(*keep, *STUDENT_FIELDS)
 
 
 def students_lacking_location(students: DataFrame, locations: DataFrame) -> DataFrame:

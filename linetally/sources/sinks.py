@@ -114,25 +114,17 @@ def write_sharded(df: DataFrame, path: str, shard: Column, order: list[Column |
                   columns: list[str] | None = None, one_file_per_shard: bool = True) -> str:
     """Rows under ``shard=<k>/`` for each shard, sorted by ``order``.
 
-    The sort runs in parallel (range-partitioned on shard and ``order``).
-    With ``one_file_per_shard`` each shard's sorted partitions are then
-    concatenated in order by one writer into a single file.  Otherwise every
-    task writes its range directly: a shard becomes several sorted files whose
-    name order is the shard's order, and no single task writes a whole shard.
+    With ``one_file_per_shard`` one task sorts and writes each shard, all in a
+    single job.  For shards too large for a task, the rows are range-partitioned
+    instead: a shard becomes several sorted files whose name order is its order.
     """
     columns = columns or df.columns
-    ordered = df.withColumn("shard", shard.cast("int")).orderBy(F.col("shard"), *order)
-
-    def one_file_each(frame: DataFrame, target: str) -> None:
-        for k in range(shards):
-            part = frame.where(F.col("shard") == k).coalesce(1)
-            part.select(tsv_line(*columns).alias("value")).write.mode("errorifexists").text(f"{target}/shard={k}")
-
-    def many_files(frame: DataFrame, target: str) -> None:
-        (frame.select("shard", tsv_line(*columns).alias("value"))
-         .write.mode("errorifexists").partitionBy("shard").text(target))
-
-    return publish(ordered, path, one_file_each if one_file_per_shard else many_files)
+    rows = df.withColumn("shard", F.pmod(shard, F.lit(shards)).cast("int"))
+    if one_file_per_shard:
+        rows = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", *order)
+    else:
+        rows = rows.orderBy("shard", *order)
+    return write_partitioned_lines(rows, path, "shard", tsv_line(*columns))
 
 
 def write_partitioned_lines(df: DataFrame, path: str, partition_col: str, line: Column) -> str:
@@ -161,7 +153,7 @@ def read_back_tsv(spark, path: str, names: list[str], types: dict[str, str] | No
         value = F.col("value")
         pos = F.length(value) - F.locate("\t", F.reverse(value)) + 1
         first = F.substring(value, F.lit(1), pos - 1)
-        second = F.substring(value, pos + 1, F.lit(1 << 30))
+        second = F.substring(value, pos + 1, F.length(value))
         cols = [first.alias(names[0]), second.alias(names[1])]
     else:
         parts = F.split(F.col("value"), "\t", -1)

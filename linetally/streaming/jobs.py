@@ -12,10 +12,14 @@ from linetally.functions.text import recency_key
 from linetally.operators.records import SCORE_FIELDS, STUDENT_FIELDS, parse_records, parse_scores
 from linetally.operators.tokens import explode_tokens, explode_words
 from linetally.plans.tokens import blacklist_entries
-from linetally.streaming.tables import read_keyed, upsert_sink
+from linetally.streaming.tables import read_keyed, write_batch
 from linetally.plans.scores import ROUTED_NAME
 
 
+# Copies of each key in the whitelist join. Lines and keys in a checkpoint meet by this number, so it never changes.
+KEY_COPIES = 8
+
+
 def landed_stream(spark: SparkSession, folder: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder of Parquet files as a stream, in arrival order."""
@@ -34,9 +38,11 @@ def _lines_once(stream: DataFrame, *cols: str) -> DataFrame:
     return stream.where(F.col("line").isNotNull()).select("line_id", "line", *cols).dropDuplicates(["line_id"])
 
 
-def _start_update(result: DataFrame, checkpoint: str, output: str, trigger: dict | None) -> StreamingQuery:
+def _start_update(result: DataFrame, checkpoint: str, output: str, trigger: dict | None,
+                  change=lambda batch: batch) -> StreamingQuery:
+    """Upsert the changed rows of every batch, after ``change``, into the keyed table ``output``."""
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(upsert_sink(output))
+        .foreachBatch(lambda batch, number: write_batch(change(batch), number, output))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -60,7 +66,7 @@ def start_word_count(stream: DataFrame, checkpoint: str, output: str, trigger: d
 
 def read_word_count(spark: SparkSession, output: str) -> DataFrame:
     """Current ``token, count`` of a running count table."""
-    return read_keyed(spark, output, ["token"], ["count"])
+    return read_keyed(spark, output, ["token"], ["count"], "token string, count bigint")
 
 
 def start_line_count(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
@@ -78,10 +84,9 @@ def read_line_count(spark: SparkSession, output: str) -> DataFrame:
 def start_token_count_excluding(stream: DataFrame, blacklist: DataFrame, checkpoint: str, output: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Running comma-token frequencies minus a static blacklist."""
-    tokens = explode_tokens(_lines_once(stream))
-    kept = tokens.join(blacklist_entries(blacklist).withColumnRenamed("key", "token"), "token", "left_anti")
-    counts = kept.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
-    return _start_update(counts, checkpoint, output, trigger)
+    counts = explode_tokens(_lines_once(stream)).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+    entries = blacklist_entries(blacklist).withColumnRenamed("key", "token")
+    return _start_update(counts, checkpoint, output, trigger, lambda batch: batch.join(entries, "token", "left_anti"))
 
 
 def start_validate_scores(stream: DataFrame, checkpoint: str, typed: str, quarantine: str,
@@ -104,12 +109,17 @@ def start_validate_scores(stream: DataFrame, checkpoint: str, typed: str, quaran
     return writer.start()
 
 
-def start_windowed_word_count(stream: DataFrame, checkpoint: str, output: str, lateness: str = "6 days",
+def start_windowed_word_count(stream: DataFrame, checkpoint: str, output: str, lateness: str | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Word counts per UTC hour of ``written_at``; files landing up to
-    ``lateness`` late update their window, which is then re-published."""
-    lines = _lines_once(stream, "written_at").where(F.col("written_at").isNotNull()) \
-        .withWatermark("written_at", lateness)
+    """Word counts per UTC hour of ``written_at``; late files update their window, which is then re-published.
+
+    All windows stay in state by default.  With ``lateness``, windows older than that, measured from the
+    newest ``written_at``, are forgotten and lines for them are dropped, so one file with a time in the
+    future can make the job drop others.
+    """
+    lines = _lines_once(stream, "written_at").where(F.col("written_at").isNotNull())
+    if lateness:
+        lines = lines.withWatermark("written_at", lateness)
     words = explode_words(lines, keep=("written_at",))
     counts = words.groupBy(F.window("written_at", "1 hour"), "token").agg(F.count(F.lit(1)).alias("count")) \
         .select(F.col("window.start").alias("window_start"), "token", "count")
@@ -118,7 +128,8 @@ def start_windowed_word_count(stream: DataFrame, checkpoint: str, output: str, l
 
 def read_windowed_word_count(spark: SparkSession, output: str) -> DataFrame:
     """Current ``window_start, token, count``."""
-    return read_keyed(spark, output, ["window_start", "token"], ["count"])
+    return read_keyed(spark, output, ["window_start", "token"], ["count"],
+                      "window_start timestamp, token string, count bigint")
 
 
 def start_watermark_word_count(stream: DataFrame, checkpoint: str, output: str, lateness: str = "1 day",
@@ -153,7 +164,8 @@ def start_best_score_upsert(stream: DataFrame, checkpoint: str, output: str,
 
 def read_best_scores(spark: SparkSession, output: str) -> DataFrame:
     """Current ``student_id, course_name, best_score``."""
-    return read_keyed(spark, output, ["student_id", "course_name"], ["best_score"])
+    return read_keyed(spark, output, ["student_id", "course_name"], ["best_score"],
+                      "student_id string, course_name string, best_score int")
 
 
 def start_roster_upsert(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
@@ -184,23 +196,23 @@ def start_route_by_name(stream: DataFrame, checkpoint: str, output: str, name: s
 
 
 def start_whitelist_students(students: DataFrame, locations: DataFrame, checkpoint: str, output: str,
-                             salts: int = 8, trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None) -> StreamingQuery:
     """Forward each student line once as soon as its id has a well-formed
     location line, whichever of the two lands first.
 
     Both sides are kept in join state (no watermark: an admitting location
     may land arbitrarily late).  The key side is de-duplicated, then copied
-    to ``salts`` salt values; each student line takes the salt given by a
+    to ``KEY_COPIES`` salt values; each student line takes the salt given by a
     hash of its line_id.  A line therefore meets exactly one key row and is
     emitted once, and an id shared by a large part of all lines spreads its
-    join state over ``salts`` partitions instead of one.
+    join state over as many partitions instead of one.
     """
     lines = _lines_once(students)
     records = parse_records(lines, STUDENT_FIELDS, extra="truncate", keep=("line_id",)).where("valid") \
         .select("line_id", *STUDENT_FIELDS,
-                F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int").alias("_salt"))
+                F.pmod(F.xxhash64("line_id"), F.lit(KEY_COPIES)).cast("int").alias("_salt"))
     keys = parse_records(locations.where(F.col("line").isNotNull()), ("key", "_p", "_c", "_d")) \
         .where("valid").select(F.col("key").alias("student_id")).dropDuplicates(["student_id"]) \
-        .select("student_id", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+        .select("student_id", F.explode(F.sequence(F.lit(0), F.lit(KEY_COPIES - 1))).alias("_salt"))
     admitted = records.join(keys, ["student_id", "_salt"], "inner").select("line_id", *STUDENT_FIELDS)
     return _start_append(admitted, checkpoint, output, trigger)

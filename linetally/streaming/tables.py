@@ -18,13 +18,6 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def upsert_sink(path: str):
-    """A ``foreachBatch`` function that upserts each batch into ``path``."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, path)
-    return sink
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from linetally.operators.approx import bernoulli_keep, heavy_hitters
+from linetally.operators.approx import approx_distinct, bernoulli_keep, heavy_hitters
 from linetally.plans import prose, scores
 from tests.landed import landed
 
@@ -22,18 +22,22 @@ def skewed_words(n_words: int, seed: int = 3) -> list[str]:
 def test_heavy_hitters_error_bound(spark):
     words = skewed_words(60_000)
     df = spark.createDataFrame([(w,) for w in words], "token string").repartition(6)
-    capacity = 200
-    found = {r.token: r.est_count for r in heavy_hitters(df, "token", capacity).collect()}
+    tracked = 384
+    found = {r.token: r.est_count for r in heavy_hitters(df, "token", 384, tracked).collect()}
     true = {}
     for w in words:
         true[w] = true.get(w, 0) + 1
-    bound = len(words) / (capacity + 1)
+    bound = 3.5 * len(words) / tracked
     for w, c in true.items():
-        est = found.get(w, 0)
-        assert c - bound <= est <= c
+        assert abs(found[w] - c) <= bound if w in found else c <= bound
     assert set(found) <= set(true)
 
 
+def test_an_empty_id_counts_as_a_value(spark):
+    df = spark.createDataFrame([("",), ("",)], "id string")
+    assert approx_distinct(df, "id").first()[0] == 1.0
+
+
 def test_top_words_report_rule(spark):
     lines = [" ".join(skewed_words(20, seed=i)) for i in range(1500)]
     df = landed(spark, lines)

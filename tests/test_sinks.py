@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from linetally import jobs
 from linetally.operators.records import STUDENT_FIELDS
 from linetally.plans import scores, students, tokens
 from linetally.sources.sinks import write_tsv
@@ -119,3 +120,29 @@ def test_sharded_output_as_many_sorted_files(spark, scratch):
         assert len(glob.glob(os.path.join(one, f"shard={k}", "part-*"))) == 1
         assert part_lines(os.path.join(many, f"shard={k}")) == part_lines(os.path.join(one, f"shard={k}"))
     assert len(glob.glob(os.path.join(many, "shard=*", "part-*"))) > 2
+
+
+def test_rows_of_a_hot_id_fill_several_files_in_order(spark, scratch):
+    lines = [f"s{n if n % 3 else 0:04d}\tName\tc1\tK{n}" for n in range(3000)]
+    path = os.path.join(scratch, "lines.parquet")
+    landed(spark, lines).write.parquet(path)
+    # So few rows would otherwise be gathered in one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.run_class_projection(spark, [path], os.path.join(scratch, "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(os.path.join(scratch, "out", "part-*")))
+    ids = [[line.split("\t")[0] for line in open(f, encoding="utf-8")] for f in files]
+    assert sum("s0000" in part for part in ids) > 1
+    assert [i for part in ids for i in part] == sorted(i for part in ids for i in part)
+
+
+def test_eight_shards_are_written_by_one_task_each(spark, scratch):
+    lines = [f"s{n}\tName\tmath\t{n % 100}" for n in range(500)]
+    out = scores.write_sharded(landed(spark, lines).repartition(20), os.path.join(scratch, "sharded"), shards=8)
+    files = sorted(glob.glob(os.path.join(out, "shard=*", "part-*")))
+    assert len(files) == 8 and sum(len(open(f, encoding="utf-8").readlines()) for f in files) == 500
+    for f in files:
+        ids = [line.split("\t")[0] for line in open(f, encoding="utf-8")]
+        assert ids == sorted(ids)

@@ -140,3 +140,11 @@ def test_watermark_counts_emit_closed_windows_once_and_drop_late_lines(spark, sc
 def test_reading_a_table_before_any_batch(spark, scratch):
     assert rows(jobs.read_line_count(spark, os.path.join(scratch, "none"))) == [(0,)]
     assert jobs.read_word_count(spark, os.path.join(scratch, "none")).count() == 0
+
+
+def test_a_file_from_the_future_drops_no_other_lines(spark, scratch):
+    future = landed(spark, ["x"], written_at=dt.datetime(2036, 1, 1), first_id=100)
+    normal = landed(spark, ["a b"], written_at=dt.datetime(2026, 3, 2, 10, 5), first_id=1)
+    out = os.path.join(scratch, "windows")
+    run_steps(spark, scratch, [future, normal], lambda s, c: jobs.start_windowed_word_count(s, c, out))
+    assert {r.token for r in jobs.read_windowed_word_count(spark, out).collect()} == {"x", "a", "b"}
