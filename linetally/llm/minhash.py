@@ -148,18 +148,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts of different groups, in each row's list of texts, that agree on enough registers."""
+    """Pairs of texts of different groups, in each row's list of texts, that agree on enough registers.
+
+    A pair that shares several bands is given for the first two of them only. (Two, as registers are told
+    apart by one byte, which may take a band for shared that is not.)
+    """
     for batch in batches:
         found = [np.zeros((2, 0), np.int64)]
-        for texts in batch.column(0):
-            node, group, registers = texts.values.flatten()
-            node, group = node.to_numpy(), group.to_numpy()
+        for texts, band in zip(batch.column(0), batch.column(1).to_pylist()):
+            node, group, registers, block = texts.values.flatten()
+            node, group, block = node.to_numpy(), group.to_numpy(), block.to_numpy()
+            several = block.min() != block.max()         # then each block is compared with itself elsewhere
             registers = np.frombuffer(b"".join(registers.to_pylist()), np.uint8).reshape(len(node), REGISTERS)
             for at in range(0, len(node), 32):
                 part = slice(at, at + 32)
                 equal = (registers[part, None] == registers[None, at:]).sum(2, dtype=np.int16)
                 left, right = np.nonzero((equal >= PROMISING * REGISTERS) & (group[part, None] != group[None, at:]))
-                found.append(np.sort(np.stack((node[at + left], node[at + right])), axis=0))
+                left, right = left + at, right + at
+                shared = (registers[left] == registers[right]).reshape(len(left), BANDS, BAND_ROWS).all(2)
+                given = (shared[:, :band].sum(1) < 2) & ~(several & (block[left] == block[right]))
+                found.append(np.sort(np.stack((node[left[given]], node[right[given]])), axis=0))
         a, b = np.unique(np.concatenate(found, axis=1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
@@ -171,10 +179,11 @@ def _left_to_compare(members: DataFrame, groups: DataFrame, texts: DataFrame) ->
              .filter("low < high and left > 2").select("bucket", F.ceil(F.col("left") / BLOCK_TEXTS).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     return (known.join(mixed, "bucket").join(texts.select("node", "registers"), "node")
-            .select("bucket", F.struct("node", "component", "registers").alias("text"), block.alias("block"),
+            .withColumn("block", block)
+            .select("bucket", "band", F.struct("node", "component", "registers", "block").alias("text"), "block",
                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .groupBy("bucket", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list("text").alias("texts"))
-            .select("texts").mapInArrow(_promising_pairs, "a long, b long").distinct())
+            .groupBy("bucket", "band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list("text").alias("texts"))
+            .select("texts", "band").mapInArrow(_promising_pairs, "a long, b long").distinct())
 
 
 def group_duplicates(documents: DataFrame) -> DataFrame:
@@ -185,7 +194,7 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
                 .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")),
                 "distinct-texts")
     in_buckets = (texts.select("node", F.posexplode("bands").alias("band", "value"))
-                  .select("node", F.xxhash64("band", "value").alias("bucket")))
+                  .select("node", "band", F.xxhash64("band", "value").alias("bucket")))
     sizes = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = pin(in_buckets.join(sizes, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("size").alias("central"))
