@@ -9,7 +9,7 @@ from linetally.plans import daily, landing, prose, reports, scores, students, to
 from tests.compare import assert_same_rows
 
 JOBS = [
-    (prose, "word_count"), (prose, "top_words"), (prose, "word_count_per_file"), (prose, "word_count_per_day"),
+    (prose, "word_count"), (prose, "top_words"), (prose, "top_words_per_file"), (prose, "word_count_per_file"), (prose, "word_count_per_day"),
     (prose, "wc_per_file"), (prose, "char_count"), (prose, "distinct_word_count"), (prose, "line_count"),
     (prose, "line_frequency"), (prose, "word_length_histogram"),
     (tokens, "token_count"), (tokens, "top_tokens"), (tokens, "token_count_excluding"), (tokens, "blacklist_keys"),
