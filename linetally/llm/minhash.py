@@ -83,27 +83,21 @@ def signatures(shingles: np.ndarray, of_text: np.ndarray, texts: int) -> np.ndar
 
 
 def sketch(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document a digest of its words (null without any), its band values and a byte of each register."""
+    """Per document a digest of its words (null without any) and a byte of each register, band by band."""
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch.column(1)):
                 shingles, of_text, words, firsts = _shingles(texts)
-                registers = signatures(shingles, of_text, len(texts)).view(np.uint64).reshape(len(texts), BANDS, BAND_ROWS)
-                bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS)).copy()
-                for row in range(BAND_ROWS):
-                    bands = mix(bands ^ registers[:, :, row], 4)
-                short = mix(registers.reshape(len(texts), REGISTERS), 7).astype(np.uint8)
+                short = mix(signatures(shingles, of_text, len(texts)).view(np.uint64), 7).astype(np.uint8)
                 digests = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest() if b > a else None
                            for a, b in zip(firsts[:-1], firsts[1:])]
-                values = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()),
-                                                  pa.array(bands.reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(digests, pa.binary()), values,
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(digests, pa.binary()),
                                                   pa.array([row.tobytes() for row in short], pa.binary())],
-                                                 names=["doc_id", "words", "bands", "registers"])
+                                                 names=["doc_id", "words", "registers"])
 
     return (documents.select(F.col(id_col).cast("long"), text_col)
-            .mapInArrow(sketch_batches, "doc_id long, words binary, bands array<long>, registers binary"))
+            .mapInArrow(sketch_batches, "doc_id long, words binary, registers binary"))
 
 
 def _multisets(documents: DataFrame) -> DataFrame:
@@ -150,8 +144,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of texts of different groups, in each row's list of texts, that agree on enough registers.
 
-    A pair that shares several bands is given for the first two of them only. (Two, as registers are told
-    apart by one byte, which may take a band for shared that is not.)
+    A pair that shares several bands is given for the first of them only.
     """
     for batch in batches:
         found = [np.zeros((2, 0), np.int64)]
@@ -166,7 +159,7 @@ def _promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 left, right = np.nonzero((equal >= PROMISING * REGISTERS) & (group[part, None] != group[None, at:]))
                 left, right = left + at, right + at
                 shared = (registers[left] == registers[right]).reshape(len(left), BANDS, BAND_ROWS).all(2)
-                given = (shared[:, :band].sum(1) < 2) & ~(several & (block[left] == block[right]))
+                given = ~shared[:, :band].any(1) & ~(several & (block[left] == block[right]))
                 found.append(np.sort(np.stack((node[left[given]], node[right[given]])), axis=0))
         a, b = np.unique(np.concatenate(found, axis=1), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -191,10 +184,10 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = pin(sketch(documents), "sketches")
     texts = pin(sketches.filter("words is not null").groupBy("words")
-                .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")),
-                "distinct-texts")
-    in_buckets = (texts.select("node", F.posexplode("bands").alias("band", "value"))
-                  .select("node", "band", F.xxhash64("band", "value").alias("bucket")))
+                .agg(F.min("doc_id").alias("node"), F.any_value("registers").alias("registers")), "distinct-texts")
+    band = F.substring("registers", F.col("band") * BAND_ROWS + 1, F.lit(BAND_ROWS))
+    in_buckets = (texts.select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+                  .select("node", "band", F.xxhash64("band", band).alias("bucket")))
     sizes = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = pin(in_buckets.join(sizes, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("size").alias("central"))
@@ -210,9 +203,17 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
-    """The documents without those that are near-duplicates of one with a smaller id."""
-    copies = group_duplicates(documents).filter("doc_id != group_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """The documents without those that are near-duplicates of one with a smaller id.
+
+    Of rows that repeat a document's id and text one is kept. An id that comes with several texts
+    is left out only if all of them are such near-duplicates.
+    """
+    found = pin(group_duplicates(documents).groupBy("doc_id").agg(F.max("group_id").alias("group_id"), F.count("*").alias("times"))
+                .filter("doc_id != group_id or times > 1"), "copies")
+    repeated = found.filter("doc_id = group_id").select("doc_id")
+    return (documents.join(found.select("doc_id"), "doc_id", "left_anti")
+            .unionByName(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+            .select(documents.columns))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

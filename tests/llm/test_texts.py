@@ -88,6 +88,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in minhash.keep_one(docs).collect()) == sorted(set(group))
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    docs = documents(spark, [PROSE, "another text", None])
+    kept = minhash.keep_one(docs.union(docs).union(documents(spark, ["a second text under the first id"])))
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [
+        (0, "a second text under the first id"), (0, PROSE), (1, "another text"), (2, "")]
+
+
 def test_mix_reaches_its_targets_and_repeats(spark):
     texts = [" ".join(["word"] * (n * 37 % 90)) for n in range(400)]
     docs = documents(spark, [*texts, None, ""])
