@@ -202,6 +202,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     label_type = vectors.schema["label"].dataType.simpleString()
     indexes = pin(distinct.join(shards, ["label", "length"])
                   .withColumn("shard", F.pmod(F.xxhash64("embedding"), F.col("shards")))
+                  .repartition("label", "length", "shard")       # else all shards of a label share a task
                   .groupBy("label", "length", "shard")
                   .applyInPandas(_build_shard, f"label {label_type}, length int, shard long, index binary"), "vector-graphs")
     asking = indexes.select("label", "length", F.col("shard").alias("from"), F.col("index").alias("asking"))
