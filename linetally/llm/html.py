@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -150,7 +150,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         results = texts(rows)
-        while part := [row for row, _ in zip(results, range(1000))]:
+        while part := list(islice(results, 1000)):
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in
                                               zip(zip(*part), (pa.int64(), pa.string(), pa.string()))], names=["page_id", "url", "text"])
 

@@ -45,6 +45,12 @@ def test_unmarked_pages_lose_the_lines_that_their_neighbour_has(spark):
     assert all(f"Text {n}" in got[n] for n in range(4)) and "Text 1" == got[1]
 
 
+def test_every_page_of_a_large_partition_has_a_row(spark):
+    pages = spark.range(2500).coalesce(1).selectExpr("id as page_id", "concat('http://a.org/', id) as url",
+                                                     "concat('<article>page ', id, '</article>') as html")
+    assert {(r.page_id, r.text) for r in html.extract_text(pages).collect()} == {(n, f"page {n}") for n in range(2500)}
+
+
 def test_archives_give_back_pages_across_segments(spark, scratch):
     long = "größer\r\n\r\nWARC/1.1\r\n" * 20_000
     payloads = ["<p>a</p>", "<p>a</p>", None, "", long, long, "<p>ü</p>", long + "."]
