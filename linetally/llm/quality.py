@@ -128,13 +128,15 @@ class RuleTrust:
                    {(rule, vote): ON_BAD[vote] for rule in RULES for vote in VOTES})
 
     def probability(self) -> Column:
-        """Probability that the row with these ``votes`` is good."""
-        odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
-        for rule in RULES:
-            vote = F.col(f"votes.{rule}")
-            weight = {v: math.log(self.good[rule, v] / self.bad[rule, v]) for v in VOTES}
-            odds += F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(weight[0])
-        return 1 / (1 + F.exp(-odds))
+        """Probability that the row with these ``votes`` is good.
+
+        The weights stand in one array, which Spark passes to its compiled code as data; written as
+        numbers of their own they would make it compile new code for every estimate.
+        """
+        prior = math.log(self.good_share / (1 - self.good_share)) / len(RULES)
+        weights = F.array(*[F.lit(prior + math.log(self.good[rule, vote] / self.bad[rule, vote])) for rule in RULES for vote in VOTES])
+        odds = [F.get(weights, F.col(f"votes.{rule}") + (len(VOTES) * n + 1)) for n, rule in enumerate(RULES)]
+        return 1 / (1 + F.exp(-sum(odds[1:], odds[0])))
 
 
 def learn_trust(voted: DataFrame, rounds: int = 20) -> RuleTrust:
@@ -143,24 +145,23 @@ def learn_trust(voted: DataFrame, rounds: int = 20) -> RuleTrust:
     The rows are first counted by vote pattern, of which there are at most 3 to the number of rules.
     """
     patterns = pin(voted.groupBy("votes").agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
+    cast = patterns.select("votes", "n", F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(f"votes.{rule}").alias("vote")) for rule in RULES])).alias("cast"))
     start = trust = RuleTrust.start()
     for _ in range(rounds):
         p = trust.probability()
-        sums = [F.sum(F.col("n") * p).alias("good"), F.sum(F.col("n") * (1 - p)).alias("bad")]
-        for rule in RULES:
-            for vote in VOTES:
-                cast = (F.col(f"votes.{rule}") == vote).cast("int") * F.col("n")
-                sums += [F.sum(cast * p).alias(f"good {rule} {vote}"), F.sum(cast * (1 - p)).alias(f"bad {rule} {vote}")]
-        seen = patterns.agg(*sums).first()
-        if not seen["good"]:
+        sums = cast.groupBy("cast").agg(F.sum(F.col("n") * p).alias("good"), F.sum(F.col("n") * (1 - p)).alias("bad")).collect()
+        if not sums:
             return start                         # no rows
-        prior = PRIOR_SHARE * (seen["good"] + seen["bad"]) + 1
+        seen = {(kind, *row["cast"]): row[kind] for row in sums for kind in ("good", "bad")}
+        total = {kind: sum(row[kind] for row in sums) / len(RULES) for kind in ("good", "bad")}
+        prior = PRIOR_SHARE * (total["good"] + total["bad"]) + 1
         share = lambda kind, believed: {
-            (rule, vote): (seen[f"{kind} {rule} {vote}"] + prior * believed[rule, vote]) / (seen[kind] + prior)
+            (rule, vote): (seen.get((kind, rule, vote), 0) + prior * believed[rule, vote]) / (total[kind] + prior)
             for rule in RULES for vote in VOTES}
         good = share("good", start.good)
         good |= {(rule, -1): min(good[rule, -1], MOST_WRONG) for rule in RULES}
-        before, trust = trust, RuleTrust((seen["good"] + prior * start.good_share) / (seen["good"] + seen["bad"] + prior),
+        before, trust = trust, RuleTrust((total["good"] + prior * start.good_share) / (total["good"] + total["bad"] + prior),
                                          good, share("bad", start.bad))
         if abs(before.good_share - trust.good_share) < 1e-5:
             break
