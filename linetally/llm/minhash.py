@@ -101,7 +101,11 @@ def sketch(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def _multisets(documents: DataFrame) -> DataFrame:
-    """Each document's shingles, packed; the n-th copy of a shingle has a value of its own."""
+    """Each document's shingles, packed; the n-th copy of a shingle has a value of its own.
+
+    Values have 32 bits, so about n / 2**32 of a text's n shingles meet an equal value by chance:
+    one in 4,000 in a text of a million words.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +115,7 @@ def _multisets(documents: DataFrame) -> DataFrame:
                 shingles, of_text = shingles[order], of_text[order]
                 new = np.flatnonzero((np.diff(shingles, prepend=~shingles[:1]) != 0) | (np.diff(of_text, prepend=-1) != 0))
                 copy = np.arange(len(shingles)) - np.repeat(new, np.diff(new, append=len(shingles)))
-                values = mix(shingles ^ mix(copy.astype(np.uint64), 5))
+                values = mix(shingles ^ mix(copy.astype(np.uint64), 5)).astype(np.uint32)
                 cuts = np.searchsorted(of_text, np.arange(len(texts) + 1))
                 packed = [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(packed, pa.binary())],
@@ -124,17 +128,23 @@ def _multisets(documents: DataFrame) -> DataFrame:
 def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     """Weighted Jaccard similarity of two packed multisets."""
     def compare(a: bytes, b: bytes) -> float:
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
         shared = len(np.intersect1d(a, b, assume_unique=True))
         return shared / (len(a) + len(b) - shared)
 
     return pd.Series([compare(a, b) for a, b in zip(left, right)])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of texts that are similar enough."""
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    multisets = pin(_multisets(texts.join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "multisets")
+def _confirmed(pairs: DataFrame, documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents that are similar enough.
+
+    Ids that the pairs name and ``repeated`` ones are tables of known size; while they are small, Spark
+    broadcasts them and texts stay where they are read. Only texts of repeated ids are shuffled to take one.
+    """
+    nodes = pin(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidates")
+    wanted = documents.join(nodes, "doc_id", "left_semi")
+    once = wanted.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    multisets = pin(_multisets(wanted.join(repeated, "doc_id", "left_anti").union(once)), "multisets")
     left = multisets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = multisets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return (pairs.join(left, "a").join(right, "b")
@@ -183,6 +193,7 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` and ``group_id``, the smallest id among its near-duplicates."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = pin(sketch(documents), "sketches")
+    repeated = pin(sketches.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
     texts = pin(sketches.filter("words is not null").groupBy("words")
                 .agg(F.min("doc_id").alias("node"), F.any_value("registers").alias("registers")), "distinct-texts")
     band = F.substring("registers", F.col("band") * BAND_ROWS + 1, F.lit(BAND_ROWS))
@@ -195,9 +206,9 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
                .select("bucket", F.col("best.node").alias("centre")))
     stars = pin(members.join(centres, "bucket").filter("node != centre")
                 .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), "stars")
-    links = pin(_confirmed(stars, documents), "similar")
+    links = pin(_confirmed(stars, documents, repeated), "similar")
     others = pin(_left_to_compare(members, connected(links), texts).join(stars, ["a", "b"], "left_anti"), "promising")
-    groups = connected(links.union(pin(_confirmed(others, documents), "similar")))
+    groups = connected(links.union(pin(_confirmed(others, documents, repeated), "similar")))
     return (sketches.select("doc_id", "words").join(texts.select("words", "node"), "words", "left").join(groups, "node", "left")
             .select("doc_id", F.coalesce("component", "node", "doc_id").alias("group_id")))
 
