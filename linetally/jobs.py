@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from linetally.operators.records import STUDENT_FIELDS
+from linetally.operators.records import STUDENT_FIELDS, replace_values
 from linetally.plans import prose, scores, students, tokens
 from linetally.plans.common import valid_scores, valid_students
 from linetally.sources.sinks import publish, tsv_line, write_lines, write_tsv
+from linetally.sources.text import read_records
 
 
 def load_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
@@ -119,9 +121,14 @@ def run_class_projection(spark, inputs, output, input_format="parquet", **_):
 
 
 def run_class_rename(spark, inputs, output, input_format="parquet", old=students.OLD_CLASS,
-                     new=students.NEW_CLASS, **_):
-    """Write 'student_id TAB class_name' with the wildcard rename ``old`` to ``new``, in id order."""
-    rows = students.renamed_classes(load_lines(spark, inputs[0], input_format), old, new, keep=("line_id",))
+                     new=students.NEW_CLASS, match="wildcard", **_):
+    """Write 'student_id TAB class_name' with ``old`` renamed to ``new``, in id order.
+
+    Each ``*`` stands for any text; with ``match=literal`` it is a character like others."""
+    if match not in ("wildcard", "literal"):
+        raise ValueError("match must be 'wildcard' or 'literal'")
+    rows = valid_students(load_lines(spark, inputs[0], input_format))
+    rows = replace_values(rows, "class_name", old, new, wildcard=(match == "wildcard"))
     return write_tsv(rows, output, ["student_id", "class_name"], order=BY_ID)
 
 
@@ -187,17 +194,35 @@ def run_validate_scores(spark, inputs, output, input_format="parquet", **_):
     return write_validated(_validated_lines(lines, scores.SCORE_FIELDS, True), output, list(scores.SCORE_FIELDS))
 
 
-def run_score_secondary_sort(spark, inputs, output, input_format="parquet", **_):
-    """Write valid score records by id ascending, score descending."""
+def _is_descending(order: str) -> bool:
+    if order not in ("ascending", "descending"):
+        raise ValueError("order must be 'ascending' or 'descending'")
+    return order == "descending"
+
+
+def run_score_secondary_sort(spark, inputs, output, input_format="parquet", order="descending", **_):
+    """Write valid score records by id ascending, then by score in the given ``order``."""
+    by = scores.score_order(_is_descending(order))
     rows = valid_scores(load_lines(spark, inputs[0], input_format)).select(*scores.SCORE_FIELDS)
-    return write_lines(rows, output, tsv_line(*scores.SCORE_FIELDS), order=scores.score_order())
+    return write_lines(rows, output, tsv_line(*scores.SCORE_FIELDS), order=by)
 
 
-def run_score_sharded_sort(spark, inputs, output, input_format="parquet", shards=2, files="one", **_):
-    """Write each id-hash shard sorted (``shards`` option, default 2); ``files=many`` lets every
-    task write its sorted range so no single task writes a whole shard."""
+def run_score_sharded_sort(spark, inputs, output, input_format="parquet", shards=2, files="one",
+                           order="descending", **_):
+    """Write each id-hash shard sorted (``shards`` option, default 2), scores in the given ``order``;
+    ``files=many`` lets every task write its sorted range so no single task writes a whole shard."""
     return scores.write_sharded(load_lines(spark, inputs[0], input_format), output, int(shards),
-                                one_file_per_shard=(files != "many"))
+                                one_file_per_shard=(files != "many"), descending=_is_descending(order))
+
+
+def run_records(spark, inputs, output, fields, sep="\t", extra="reject", bad="drop", **_):
+    """Turn delimited text files into a Parquet table.
+
+    ``fields`` names the columns and their types, as in ``id string, score int``. Malformed lines are
+    left out, or fail the job with ``bad=fail``; ``extra=truncate`` accepts lines with more fields."""
+    types = {field.name: field.dataType.simpleString() for field in DataType.fromDDL(fields)}
+    rows = read_records(spark, inputs[0], tuple(types), sep, types, extra, bad)
+    return publish(rows, output, lambda frame, target: frame.write.parquet(target))
 
 
 def run_route_by_name(spark, inputs, output, input_format="parquet", name=scores.ROUTED_NAME, **_):
@@ -228,6 +253,7 @@ JOBS = {
     "score_secondary_sort": (1, run_score_secondary_sort),
     "score_sharded_sort": (1, run_score_sharded_sort),
     "route_by_name": (1, run_route_by_name),
+    "records": (1, run_records),
     "validate_students": (1, run_validate_students),
     "validate_locations": (1, run_validate_locations),
     "validate_scores": (1, run_validate_scores),

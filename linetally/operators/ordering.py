@@ -23,8 +23,8 @@ def with_sequence(df: DataFrame, order: list[Column | str], seq: str = "seq",
     """Sort ``df`` and add ``seq``, the 1-based position in that order.
 
     With ``group`` the position restarts for every group value (the groups
-    are the leading sort keys).  The returned DataFrame is sorted: reading
-    its partitions in order gives the rows in ``(group, order)`` order.
+    are the leading sort keys).  The rows come back in no particular order;
+    ``seq`` tells it.
     """
     group = group or []
     spark = df.sparkSession

@@ -77,30 +77,25 @@ def key_set(df: DataFrame, key: str = "student_id", name: str = "key") -> DataFr
     return df.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
-def _key_side(keys: DataFrame, on: str, broadcast_up_to: int | None) -> DataFrame:
-    keys = keys.withColumnRenamed(keys.columns[0], on).where(F.col(on).isNotNull())
-    if broadcast_up_to is not None and keys.count() <= broadcast_up_to:
-        return F.broadcast(keys)
-    return keys
+def _key_side(keys: DataFrame, on: str) -> DataFrame:
+    return keys.withColumnRenamed(keys.columns[0], on).where(F.col(on).isNotNull())
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on: str, broadcast_up_to: int | None = None) -> DataFrame:
+def keep_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Semi join: rows of ``df`` whose ``on`` equals a key exactly.
 
-    Left duplicates stay; duplicate keys do not multiply rows.  By default no
-    hint is given: adaptive execution broadcasts the key side only when its
-    measured size is under the broadcast threshold and otherwise keeps a
-    shuffle join whose skewed partitions it splits.  With
-    ``broadcast_up_to`` the keys are counted first and broadcast only when
-    there are at most that many.
+    Left duplicates stay; duplicate keys do not multiply rows.  No hint is
+    given: adaptive execution broadcasts the key side only when its measured
+    size is under the broadcast threshold and otherwise keeps a shuffle join
+    whose skewed partitions it splits.
     """
-    return df.join(_key_side(keys, on, broadcast_up_to), on, "left_semi")
+    return df.join(_key_side(keys, on), on, "left_semi")
 
 
-def drop_keys(df: DataFrame, keys: DataFrame, on: str, broadcast_up_to: int | None = None) -> DataFrame:
+def drop_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Anti join: rows of ``df`` whose ``on`` matches no key (NULL never
     matches, so a NULL ``on`` is kept).  Broadcasting as in :func:`keep_keys`."""
-    return df.join(_key_side(keys, on, broadcast_up_to), on, "left_anti")
+    return df.join(_key_side(keys, on), on, "left_anti")
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column], values: list[str]) -> DataFrame:

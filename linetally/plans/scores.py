@@ -35,9 +35,10 @@ from linetally.sources.sinks import write_sharded as shard_rows
 # Records of this name go to shard 0 when routing by name.
 ROUTED_NAME = "张一"
 
-def score_order() -> list:
-    """Student id ascending, score descending, then name and course ascending."""
-    return [F.col("student_id"), F.col("score").desc(), F.col("name"), F.col("course_name")]
+def score_order(descending: bool = True) -> list:
+    """Student id ascending, then the score in the given direction, then name and course ascending."""
+    score = F.col("score").desc() if descending else F.col("score").asc()
+    return [F.col("student_id"), score, F.col("name"), F.col("course_name")]
 
 VALIDATE_SCORES_SQL = f"""SELECT line_id, file_path, line_no, valid,
   CASE WHEN valid THEN parts[1] END AS student_id, CASE WHEN valid THEN parts[2] END AS name,
@@ -146,9 +147,9 @@ def scores_without_student(scores: DataFrame, students: DataFrame) -> DataFrame:
     return once_per_line_id(orphans, *SCORE_FIELDS).select("line_id", *SCORE_FIELDS)
 
 
-def ordered_scores(rows: DataFrame) -> DataFrame:
-    """``seq`` plus the four fields, in id, score-descending, name, course order."""
-    return with_sequence(rows.select(*SCORE_FIELDS), score_order()).select("seq", *SCORE_FIELDS)
+def ordered_scores(rows: DataFrame, descending: bool = True) -> DataFrame:
+    """``seq``, the position in :func:`score_order`, plus the four fields."""
+    return with_sequence(rows.select(*SCORE_FIELDS), score_order(descending)).select("seq", *SCORE_FIELDS)
 
 
 def whitelisted_in_order(scores: DataFrame, locations: DataFrame) -> DataFrame:
@@ -214,11 +215,12 @@ def write_routed(scores: DataFrame, output: str, name: str = ROUTED_NAME) -> str
                       list(SCORE_FIELDS))
 
 
-def write_sharded(scores: DataFrame, output: str, shards: int = 2, one_file_per_shard: bool = True) -> str:
+def write_sharded(scores: DataFrame, output: str, shards: int = 2, one_file_per_shard: bool = True,
+                  descending: bool = True) -> str:
     """Sorted score records per id-hash shard under ``shard=<k>/``: one file
     per shard, or several sorted files in name order for large shards."""
     rows = valid_scores(scores).select(*SCORE_FIELDS)
-    return shard_rows(rows, output, java_hash_shard(F.col("student_id"), shards), score_order(), shards,
+    return shard_rows(rows, output, java_hash_shard(F.col("student_id"), shards), score_order(descending), shards,
                       list(SCORE_FIELDS), one_file_per_shard)
 
 

@@ -21,8 +21,9 @@ def _fs_path(spark, path: str):
 
 
 def publish(df: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> str:
-    """Run ``write(df, staging)`` and atomically rename staging to ``path``.
+    """Run ``write(df, staging)`` and rename staging to ``path``.
 
+    The rename is atomic on HDFS and local disks; object stores copy file by file.
     Raises ``FileExistsError`` before doing any work if ``path`` exists.
     """
     spark = df.sparkSession

@@ -77,6 +77,7 @@ def test_stream_job_runs_once_and_resumes(spark, scratch):
 
 def test_daily_merge_job(spark, scratch):
     import datetime as dt
+    from linetally.plans.daily import current_result
     from tests.landed import landed
     table = os.path.join(scratch, "prose")
     landed(spark, ["a", "b"], landed_at=dt.datetime(2026, 3, 2)).unionByName(
@@ -84,7 +85,7 @@ def test_daily_merge_job(spark, scratch):
     state = os.path.join(scratch, "state")
     main(["word_count_incremental_merge", "--input", table, "--output", state])
     main(["word_count_incremental_merge", "--input", table, "--output", state])
-    got = dict((r.token, r["count"]) for r in spark.read.parquet(f"{state}/result/day=2026-03-03").collect())
+    got = dict((r.token, r["count"]) for r in current_result(spark, state).collect())
     assert got == {"a": 1, "b": 1}
 
 
