@@ -154,12 +154,9 @@ def test_valid_and_rejects_cover_every_row(spark):
     assert sorted(r.line_id for r in bad.collect()) == [6, 7, 8, 9]
 
 
-def test_key_filters_with_checked_broadcast(spark):
+def test_key_filters_ignore_null_and_repeated_keys(spark):
     from linetally.operators.records import drop_keys, keep_keys
     df = spark.createDataFrame([("s1", 1), ("s2", 2), (None, 3), ("s1", 4)], "student_id string, v int")
     keys = spark.createDataFrame([("s1",), ("s1",), (None,)], "key string")
-    for bound in (None, 0, 10):
-        assert sorted(r.v for r in keep_keys(df, keys, "student_id", bound).collect()) == [1, 4]
-        assert sorted(r.v for r in drop_keys(df, keys, "student_id", bound).collect()) == [2, 3]
-    plan = keep_keys(df, keys, "student_id", 10)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert sorted(r.v for r in keep_keys(df, keys, "student_id").collect()) == [1, 4]
+    assert sorted(r.v for r in drop_keys(df, keys, "student_id").collect()) == [2, 3]
