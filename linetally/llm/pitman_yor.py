@@ -1,16 +1,15 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-A word is predicted in two steps. First comes its part of the vocabulary: each frequent word
-is a part of its own, and all others fall into groups by their hash. Within a group, every
-context has a restaurant whose tables serve words; the context is the class of the word
-before, one of 65,536. All restaurants of a group share one parent, which serves what their
-tables order and falls back on an even choice among the known words and one place for unknown
-ones. Gibbs sampling re-seats customers, and the predictive probabilities of several seatings
-are averaged.
-
-Frequent words hold at least a 10,000th of all tokens each, so there are at most 10,000 of
-them, and no group is dominated by one word. A group is a model of its own and is learned and
-applied in one task, on packed arrays from all blocks of texts.
+Every word has a restaurant for the words that follow it (the end of a text, one for first words).
+Its customers are the training tokens and its tables serve words. All restaurants share one parent,
+whose customers are their tables. The parent has one table per word and falls back on an even choice
+among the known words and one place for unknown ones.
+
+Gibbs sampling draws the seating of all customers anew in each sweep. Given the parent's
+probabilities and a gamma variable for each context, the numbers of tables of all pairs of a context
+and a word are independent, so pairs are spread evenly over tasks, however common their words are.
+A pair of one customer always has one table and takes no part in the sweeps. Texts are scored with
+the numbers of tables averaged over several sweeps.
 
 Words are lower-cased (A-Z); every text ends with one end token. A null text is empty.
 """
@@ -18,217 +17,216 @@ Words are lower-cased (A-Z); every text ends with one end token. A null text is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from linetally.llm.hashing import blocks, mix, word_hashes
 from linetally.llm.tables import id_remainder, pin, read_table
 
 END = np.uint64(0x1F2E3D4C5B6A7988)              # stands for the end of a text among word hashes
-FREQUENT_SHARE = 1e-4
-GROUP_TOKENS, LEAST_GROUPS = 4_000_000, 48
+PART_TOKENS, LEAST_PARTS = 4_000_000, 48         # of the tasks that score tokens
+COMMON_SHARE = 1e-4                              # of all tokens; pairs that hold it are scored where texts are read
 DISCOUNT, STRENGTH = 0.8, 5.0                    # of the context restaurants
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 10.0
 UNKNOWN_SHARE = 0.5                              # of the parent's fallback, for words never seen
-BURN_IN, SAMPLES = 8, 8
+BURN_IN, SAMPLES = 3, 3                          # sweeps, each over all customers
+EXACT_CUSTOMERS = 256                            # up to here, tables are drawn from their exact distribution
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Token hashes with an end after each text, and the text of each token."""
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each token's context and of the token, with an end after each text, and the text of each."""
     words, firsts = word_hashes(texts, fold_case=True)
-    return np.insert(words, firsts[1:], END), np.repeat(np.arange(len(texts)), np.diff(firsts) + 1)
+    tokens, text = np.insert(words, firsts[1:], END), np.repeat(np.arange(len(texts)), np.diff(firsts) + 1)
+    before = np.where(np.diff(text, prepend=-1) != 0, END, np.roll(tokens, 1))
+    return mix(before, 6).view(np.int64), tokens.view(np.int64), text
 
 
-def count_tokens(documents: DataFrame) -> DataFrame:
-    """Number ``n`` of each token hash in the ``text`` of all documents."""
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """All pairs of a ``context`` and a ``word`` in (trained, text), and how often training texts have them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_tokens(texts)[0] for _, texts in blocks(batch.column(0))]
-            if found:
-                tokens, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n)], names=["token", "n"])
-
-    return documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Vocabulary:
-    """What every task needs to know: totals, and the frequent tokens with their counts."""
-
-    tokens: int
-    distinct: int
-    frequent: np.ndarray
-    counts: np.ndarray
-
-    @property
-    def groups(self) -> int:
-        return max(LEAST_GROUPS, self.tokens // GROUP_TOKENS)
-
-
-def learn_vocabulary(training: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Vocabulary:
-    counts = pin(count_tokens(training), "token-counts")
-    total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens = total["tokens"] or 0
-    frequent = counts.filter(F.col("n") >= max(1, frequent_share * tokens)).toPandas()
-    hashes = frequent["token"].to_numpy(np.int64).view(np.uint64)
-    order = hashes.argsort()
-    return Vocabulary(tokens, total["distinct"], hashes[order], frequent["n"].to_numpy()[order])
-
-
-class Restaurants:
-    """The context restaurants of one group and their parent."""
-
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, trained: np.ndarray, seed: int):
-        """One entry per token of the group; those that are ``trained`` are customers."""
-        self.random = np.random.default_rng(seed)
-        known, word = np.unique(words, return_inverse=True)
-        _, context = np.unique(contexts, return_inverse=True)
-        pairs, self.pair = np.unique(word.astype(np.int64) * (context.max(initial=0) + 1) + context, return_inverse=True)
-        self.word, self.context = np.divmod(pairs, context.max(initial=0) + 1)
-        self.customers = np.bincount(self.pair[trained], minlength=len(pairs))
-        self.word_counts = np.bincount(word[trained], minlength=len(known))
-        self.of_context = np.bincount(self.context, self.customers)
-        self.tables = np.minimum(self.customers, 1)
-        # Seats of the pairs with several customers: as many places for tables as customers, at first all at one.
-        self.shared = np.flatnonzero(self.customers > 1)
-        places = self.customers[self.shared]
-        self.first = np.cumsum(places) - places
-        self.owner = np.repeat(np.arange(len(places)), places)
-        self.sizes = np.zeros(places.sum(), np.int64)
-        self.sizes[self.first] = places
-
-    def parent(self) -> np.ndarray:
-        """Probability of every word in the parent restaurant, whose customers are the others' tables."""
-        orders = np.bincount(self.word, self.tables, len(self.word_counts))
-        known = self.word_counts > 0
-        fallback = np.where(known, (1 - UNKNOWN_SHARE) / max(1, known.sum()), UNKNOWN_SHARE)
-        spare = PARENT_STRENGTH + PARENT_DISCOUNT * known.sum()
-        return (np.maximum(orders - PARENT_DISCOUNT, 0) + spare * fallback) / (PARENT_STRENGTH + orders.sum())
-
-    def _pick(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each pair a place drawn by weight, and the winning draw, comparable with other such draws."""
+            for start, texts in blocks(batch.column(1)):
+                contexts, words, text = _tokens(texts)
+                trained = batch.column(0).slice(start, len(texts)).to_numpy(zero_copy_only=False)
+                _, first, pair = np.unique(contexts ^ words, return_index=True, return_inverse=True)
+                n = np.bincount(pair, trained[text], len(first)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(contexts[first]), pa.array(words[first]), pa.array(n)],
+                                                 names=["context", "word", "n"])
+
+    return (documents.select("trained", "text").mapInArrow(count, "context long, word long, n long")
+            .groupBy("context", "word").agg(F.sum("n").alias("n")))
+
+
+@cache
+def _seatings() -> list[np.ndarray]:
+    """For each number of customers, the log weights of 1, 2, ... tables (generalised Stirling numbers)."""
+    rows = [np.zeros(0), np.zeros(1)]
+    for n in range(1, EXACT_CUSTOMERS):
         with np.errstate(divide="ignore"):
-            draws = np.log(weights) - np.log(self.random.exponential(size=len(weights)))
-        best = np.maximum.reduceat(draws, self.first)
-        hits = np.flatnonzero(draws == best[self.owner])
-        place = np.empty(len(best), np.int64)
-        place[self.owner[hits]] = hits
-        return place, best
-
-    def reseat(self) -> None:
-        """One customer of every pair with several gets up and sits down again."""
-        if not len(self.shared):
-            return
-        at, tables = self.shared, self.tables
-        left, _ = self._pick(self.sizes.astype(float))
-        self.sizes[left] -= 1
-        tables[at] -= self.sizes[left] == 0
-        opening = (STRENGTH + DISCOUNT * np.bincount(self.context, tables)[self.context[at]]) * self.parent()[self.word[at]]
-        joined, draw = self._pick(np.maximum(self.sizes - DISCOUNT, 0))
-        opens = np.log(opening) - np.log(self.random.exponential(size=len(at))) > draw
-        empty, _ = self._pick((self.sizes == 0).astype(float))
-        self.sizes[np.where(opens, empty, joined)] += 1
-        tables[at] += opens
-
-    def predict(self) -> np.ndarray:
-        """Averaged probability of every entry's word after its context."""
-        total = np.zeros(len(self.word))
-        for round_ in range(BURN_IN + SAMPLES):
-            self.reseat()
-            if round_ >= BURN_IN:
-                new = STRENGTH + DISCOUNT * np.bincount(self.context, self.tables)[self.context]
-                seated = np.maximum(self.customers - DISCOUNT * self.tables, 0)
-                total += (seated + new * self.parent()[self.word]) / (STRENGTH + self.of_context[self.context])
-        return (total / SAMPLES)[self.pair]
-
-
-BLOCK_SCHEMA = "block long, part int, ids binary, words binary, runs binary, contexts binary, texts binary, sums binary"
+            joined = np.append(rows[n] + np.log(n - DISCOUNT * np.arange(1, n + 1)), -np.inf)
+        rows.append(np.logaddexp(joined, np.append(-np.inf, rows[n])))
+    return rows
+
+
+def draw_tables(customers: np.ndarray, opening: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Numbers of tables for pairs with so many customers, where each table has the weight ``opening``.
+
+    Above EXACT_CUSTOMERS, they come from the saddle-point approximation of the same distribution.
+    """
+    tables = np.ones(len(customers), np.int64)
+    order = customers.argsort(kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for n, rows in zip(sizes.tolist(), np.split(order, starts[1:])):
+        if 1 < n <= EXACT_CUSTOMERS:
+            weights = _seatings()[n] + np.log(opening[rows, None]) * np.arange(1, n + 1)
+            total = np.exp(weights - weights.max(1, keepdims=True)).cumsum(1)
+            tables[rows] = 1 + (total < random.random((len(rows), 1)) * total[:, -1:]).sum(1)
+    many = np.flatnonzero(customers > EXACT_CUSTOMERS)
+    if len(many):
+        n, z = customers[many].astype(float), opening[many]
+        low, high = np.full(len(n), -700.0), np.zeros(len(n))    # log of the distance of the saddle point from 1
+        for _ in range(60):
+            middle = (low + high) / 2
+            above = np.log(z) + np.log1p(-np.exp(middle)) - (1 - DISCOUNT) * middle > np.log(n)
+            low, high = np.where(above, middle, low), np.where(above, high, middle)
+        gap = np.exp(low)
+        mean = z * (1 - gap ** DISCOUNT) / DISCOUNT
+        spread = np.sqrt(np.maximum(mean - n / (1 + (1 - DISCOUNT) * (1 - gap) / gap), 0))
+        few = mean < 30                          # then one table holds nearly all customers
+        drawn = np.where(few, 1 + random.poisson(np.where(few, mean, 0)), np.rint(random.normal(mean + 1 - mean / n, spread)))
+        tables[many] = np.clip(drawn, 1, customers[many])
+    return tables
+
+
+@F.pandas_udf(DoubleType())
+def _gamma(key: pd.Series, shape: pd.Series, sweep: pd.Series) -> pd.Series:
+    random = np.random.default_rng([int(sweep.iloc[0]), int(key.iloc[0]) & 0xFFFFFFFF]) if len(key) else np.random.default_rng()
+    return pd.Series(random.gamma(shape.to_numpy()))
+
+
+@F.pandas_udf(LongType())
+def _drawn(pair: pd.Series, customers: pd.Series, opening: pd.Series, sweep: pd.Series) -> pd.Series:
+    random = np.random.default_rng([int(sweep.iloc[0]), int(pair.iloc[0]) & 0xFFFFFFFF]) if len(pair) else np.random.default_rng()
+    return pd.Series(draw_tables(customers.to_numpy(), opening.to_numpy(), random))
+
+
+def _parent(orders: Column, sure: Column, known: int, total: float) -> Column:
+    """Probability of a word with so many ``orders`` in the parent, ``sure`` of them beyond its discount."""
+    spare = PARENT_STRENGTH + PARENT_DISCOUNT * known
+    fallback = F.when(orders > 0, (1 - UNKNOWN_SHARE) / max(1, known)).otherwise(UNKNOWN_SHARE)
+    return (F.when(orders > 0, sure).otherwise(0.0) + spare * fallback) / (PARENT_STRENGTH + total)
+
+
+def learn(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+    """The ``pairs`` with their probability ``p`` and their word's ``count``; numbers of training tokens and known words."""
+    pair = F.col("context").bitwiseXOR(F.col("word"))
+    sides = {key: pin(pairs.groupBy(key).agg(F.sum("n").alias("count"), F.count_if(F.col("n") == 1).alias("alone"),
+                                             (F.max("n") > 1).alias("shared")), f"{key}-counts") for key in ("context", "word")}
+    size = sides["word"].agg(F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("known"), F.sum("alone").alias("alone")).first()
+    tokens, known, alone = (value or 0 for value in size)
+    shared = pin(pairs.filter("n > 1").withColumns({"tables": F.lit(1).cast("long"), "seated": F.lit(0).cast("long")}), "seating")
+
+    def orders(key: str, tables: Column, kind: str) -> DataFrame:
+        found = shared.groupBy(key).agg(F.sum(tables).alias("tables"))
+        return sides[key].join(found, key, kind).withColumn("orders", F.col("alone") + F.coalesce("tables", F.lit(0)))
+
+    for sweep in range(BURN_IN + SAMPLES):
+        total = alone + (shared.agg(F.sum("tables")).first()[0] or 0)
+        number = F.lit(sweep)
+        gains = pin(orders("context", F.col("tables"), "inner")
+                    .select("context", _gamma("context", F.col("orders") + STRENGTH / DISCOUNT, number).alias("gain")), "gains")
+        shares = pin(orders("word", F.col("tables"), "inner")
+                     .withColumn("sure", _gamma("word", F.col("orders") - PARENT_DISCOUNT, number))
+                     .select("word", _parent(F.col("orders"), F.col("sure"), known, total).alias("share")), "shares")
+        drawn = (shared.join(gains, "context").join(shares, "word")
+                 .withColumn("tables", _drawn(pair, "n", F.col("gain") * F.col("share") * DISCOUNT, number)))
+        shared = pin(drawn.select("context", "word", "n", "tables",
+                                  (F.col("seated") + F.col("tables") * int(sweep >= BURN_IN)).alias("seated")), "seating")
+
+    mean = F.col("seated") / SAMPLES
+    total = alone + (shared.agg(F.sum(mean)).first()[0] or 0)
+    contexts = pin(orders("context", mean, "left")
+                   .select("context", (STRENGTH + DISCOUNT * F.col("orders")).alias("new"), (STRENGTH + F.col("count")).alias("places")), "contexts")
+    words = pin(orders("word", mean, "left")
+                .select("word", "count", _parent(F.col("orders"), F.col("orders") - PARENT_DISCOUNT, known, total).alias("share")), "words")
+    seated = (pairs.filter("n <= 1").select("context", "word", "n", F.col("n").cast("double").alias("tables"))
+              .union(shared.select("context", "word", "n", mean)))
+    p = (F.col("n") - DISCOUNT * F.col("tables") + F.col("new") * F.col("share")) / F.col("places")
+    return seated.join(contexts, "context").join(words, "word").select(pair.alias("pair"), "n", "count", p.alias("p")), tokens, known
+
+
+BLOCK_SCHEMA = "block long, part int, ids binary, pairs binary, runs binary, texts binary, sums binary"
 SUMS = ["tokens", "known", "base", "score"]
 
 
-def _split_blocks(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Tokens of (row, id, trained, text), packed by block of texts and group of the vocabulary.
+def _values(count: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What a token adds to each of SUMS."""
+    return np.ones(len(p)), count > 0, np.log10(count + 0.1), np.log10(p)
+
+
+def _split_blocks(documents: DataFrame, common: pd.DataFrame, parts: int) -> DataFrame:
+    """Tokens of (row, id, text), packed by block of texts and part of the pairs.
 
-    Frequent words are scored at once; their sums travel with one of the block's groups.
+    Tokens of ``common`` pairs are scored at once, so that no part is dominated by one pair; their
+    sums travel with one of the block's parts.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(common.sort_values("pair"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        width = (1 << 64) // vocabulary.groups + 1
+        common = shared.value["pair"].to_numpy()
+        values = _values(shared.value["count"].to_numpy(), shared.value["p"].to_numpy())
         for batch in batches:
-            rows = []
-            for start, texts in blocks(batch.column(3)):
-                tokens, text = _tokens(texts)
-                trained = batch.column(2).slice(start, len(texts)).to_numpy(zero_copy_only=False)
-                before = np.where(np.diff(text, prepend=-1) != 0, END, np.roll(tokens, 1))
-                contexts = (mix(before, 6) >> np.uint64(48)).astype(np.uint16)
-                place = np.minimum(vocabulary.frequent.searchsorted(tokens), max(0, len(vocabulary.frequent) - 1))
-                frequent = vocabulary.frequent[place] == tokens if len(vocabulary.frequent) else np.zeros(len(tokens), bool)
-                counts = vocabulary.counts[place[frequent]]
-                sums = np.stack([np.bincount(text, minlength=len(texts)).astype(float),
-                                 *(np.bincount(text[frequent], values, len(texts)) for values in
-                                   (np.ones(len(counts)), np.log10(counts + 0.1), np.log10(np.maximum(counts, 1))))])
-                rest = np.flatnonzero(~frequent)
-                rest = rest[tokens[rest].argsort(kind="stable")]
-                part = (tokens[rest] // np.uint64(width)).astype(np.int64)
+            for start, texts in blocks(batch.column(2)):
+                contexts, words, text = _tokens(texts)
+                pairs = contexts ^ words
+                place = np.minimum(common.searchsorted(pairs), max(0, len(common) - 1))
+                at_once = common[place] == pairs if len(common) else np.zeros(len(pairs), bool)
+                sums = np.stack([np.bincount(text[at_once], value[place[at_once]], len(texts)) for value in values])
+                rest = np.flatnonzero(~at_once)
+                rest = rest[np.lexsort((pairs[rest], pairs[rest] % parts))]
+                part = pairs[rest] % parts
                 block = batch.column(0)[start].as_py()
-                own = block % vocabulary.groups
+                own = block % parts
+                rows = []
                 for group in np.union1d(part, [own]).tolist():
                     chosen = rest[np.searchsorted(part, group):np.searchsorted(part, group, side="right")]
-                    words, runs = np.unique(tokens[chosen], return_counts=True)
+                    found, runs = np.unique(pairs[chosen], return_counts=True)
                     ids = batch.column(1).slice(start, len(texts)).to_numpy(zero_copy_only=False) if group == own else None
-                    rows.append((block, group, ids.astype(np.int64).tobytes() if group == own else None, words.tobytes(),
-                                 runs.astype(np.uint32).tobytes(), contexts[chosen].tobytes(),
-                                 (text[chosen] * 2 + trained[text[chosen]]).astype(np.uint32).tobytes(),
+                    rows.append((block, group, ids.astype(np.int64).tobytes() if group == own else None, found.tobytes(),
+                                 runs.astype(np.uint32).tobytes(), text[chosen].astype(np.uint32).tobytes(),
                                  sums.tobytes() if group == own else None))
-            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in
-                                                  zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.binary()] * 6))],
+                                                  zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.binary()] * 5))],
                                                  names=[name.split()[0] for name in BLOCK_SCHEMA.split(", ")])
 
     return documents.mapInArrow(split, BLOCK_SCHEMA)
 
 
-def _score_group(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-    """Learn one group's restaurants from its trained tokens, and sum up all its tokens by block and text."""
-    read = lambda column, kind: [np.frombuffer(data, kind) for data in rows[column]]
-    runs, flags = read("runs", np.uint32), read("texts", np.uint32)
-    words = np.concatenate([np.repeat(w, n) for w, n in zip(read("words", np.uint64), runs)])
-    flag = np.concatenate(flags)
+def _score_part(rows: pd.DataFrame, learned: pd.DataFrame) -> pd.DataFrame:
+    """Sum up the tokens of one part of the pairs by block and text."""
+    learned = learned.sort_values("pair")
+    known = learned["pair"].to_numpy()
+    values = _values(learned["count"].to_numpy(), learned["p"].to_numpy())
     results = []
-    if len(words):
-        trained = (flag & 1).astype(bool)
-        model = Restaurants(words, np.concatenate(read("contexts", np.uint16)), trained, seed=key[0])
-        counts = model.word_counts[model.word[model.pair]]
-        scores = np.log10(model.predict()) + np.log10(trained.sum() + 1)
-        base = np.log10(counts + 0.1)
-    at = 0
-    for block, ids, sums, own in zip(rows["block"], rows["ids"], rows["sums"], flags):
-        text = (own >> 1).astype(np.int64)
-        part = slice(at, at + len(own))
-        at += len(own)
-        present = np.unique(text)
-        found = [np.zeros(len(present))]         # all tokens are already counted with the frequent ones
-        if len(present):
-            where = np.searchsorted(present, text)
-            found += [np.bincount(where, values[part]) for values in (counts > 0, base, scores)]
-        else:
-            found *= len(SUMS)
-        results.append((block, None, present.astype(np.uint32).tobytes(), np.stack(found).tobytes()))
+    for block, ids, pairs, runs, texts, sums in zip(*(rows[name] for name in ("block", "ids", "pairs", "runs", "texts", "sums"))):
+        place = np.repeat(known.searchsorted(np.frombuffer(pairs, np.int64)), np.frombuffer(runs, np.uint32))
+        present, where = np.unique(np.frombuffer(texts, np.uint32), return_inverse=True)
+        found = np.stack([np.bincount(where, value[place], len(present)) for value in values])
+        results.append((block, None, present.tobytes(), found.tobytes()))
         if sums is not None:
             results.append((block, ids, np.arange(len(ids) // 8, dtype=np.uint32).tobytes(), sums))
     return pd.DataFrame(results, columns=["block", "ids", "texts", "sums"])
 
 
 def _merge_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Add up what all groups found for the texts of one block."""
+    """Add up what all parts found for the texts of one block."""
     ids = np.frombuffer(next(data for data in rows["ids"] if data is not None), np.int64)
     total = np.zeros((len(SUMS), len(ids)))
     for texts, sums in zip(rows["texts"], rows["sums"]):
@@ -236,24 +234,26 @@ def _merge_block(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids, **dict(zip(SUMS, total))})
 
 
-def score_texts(documents: DataFrame, trained: Column, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+def score_texts(documents: DataFrame, trained: Column) -> DataFrame:
     """Learn from the documents that are ``trained`` and score all.
 
     One row per document: doc_id, n_tokens, n_known, train_tokens, the log10 probability of its text (``score``),
     and that by smoothed word frequencies alone (``base_score``).
     """
     documents = documents.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("trained"))
-    vocabulary = learn_vocabulary(documents.filter("trained"), frequent_share)
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "trained", "text")
-    sums = (_split_blocks(numbered, vocabulary)
-            .groupBy("part").applyInPandas(_score_group, "block long, ids binary, texts binary, sums binary")
+    learned, tokens, known = learn(pin(count_pairs(documents), "pairs"))
+    learned = pin(learned, "probabilities")
+    parts = max(LEAST_PARTS, tokens // PART_TOKENS)
+    common = learned.filter(F.col("n") >= max(1, COMMON_SHARE * tokens)).select("pair", "count", "p").toPandas()
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    of_part = learned.select(F.pmod("pair", F.lit(parts)).cast("int").alias("part"), "pair", "count", "p")
+    sums = (_split_blocks(numbered, common, parts).groupBy("part").cogroup(of_part.groupBy("part"))
+            .applyInPandas(_score_part, "block long, ids binary, texts binary, sums binary")
             .groupBy("block").applyInPandas(_merge_block, "doc_id long, " + ", ".join(f"{name} double" for name in SUMS)))
-    even = float(np.log10(vocabulary.tokens + 0.1 * (vocabulary.distinct + 1)))
-    parts = float(np.log10(vocabulary.tokens + vocabulary.groups))
+    even = float(np.log10(tokens + 0.1 * (known + 1)))
     return sums.select("doc_id", F.round("tokens").cast("long").alias("n_tokens"), F.round("known").cast("long").alias("n_known"),
-                       F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-                       (F.col("base") - F.col("tokens") * even).alias("base_score"),
-                       (F.col("score") - F.col("tokens") * parts).alias("score"))
+                       F.lit(tokens).cast("long").alias("train_tokens"),
+                       (F.col("base") - F.col("tokens") * even).alias("base_score"), "score")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import re
 import struct
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -140,7 +141,7 @@ def test_toxicity_learns_insults_and_reads_clauses(spark):
 def test_language_model_beats_word_frequencies_and_counts_exactly(spark):
     texts = [*ODD, *[f"{PROSE} {n}" for n in range(60)], "a word unheard of"]
     docs = documents(spark, texts)
-    got = pitman_yor.score_texts(docs, docs.doc_id % 10 != 0, frequent_share=0.05).orderBy("doc_id").collect()
+    got = pitman_yor.score_texts(docs, docs.doc_id % 10 != 0).orderBy("doc_id").collect()
     lower = [[*WORDS.findall((text or "").lower()), None] for text in texts]
     counts = collections.Counter(word for n, words in enumerate(lower) if n % 10 for word in words)
     total, distinct = counts.total(), len(counts)
@@ -152,15 +153,31 @@ def test_language_model_beats_word_frequencies_and_counts_exactly(spark):
     assert got[20].score > got[20].base_score + 10
 
 
-def test_restaurants_give_probabilities_that_sum_to_one():
-    import numpy as np
-    words = np.array([1, 1, 1, 2, 2, 3, 4, 9], np.uint64)
-    contexts = np.array([7, 7, 8, 7, 8, 7, 8, 7], np.uint16)
-    model = pitman_yor.Restaurants(words, contexts, words < 9, seed=1)
-    for _ in range(20):
-        model.reseat()
-        assert (model.tables <= model.customers).all() and (model.tables[model.customers > 0] >= 1).all()
-        assert math.isclose(model.parent().sum(), 1)
+def test_frequent_words_are_scored_by_their_context(spark):
+    docs = documents(spark, ["a b " * 50, "c d " * 50, "a b", "a d"])
+    got = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, docs.doc_id < 2).collect()}
+    assert got[2] > got[3] + 1
+
+
+def test_probabilities_after_a_context_sum_to_one(spark):
+    pairs = [(c, w, n) for c, row in enumerate([(500, 3, 1, 0, 0), (2, 0, 40, 1, 0), (0, 0, 0, 0, 0)]) for w, n in enumerate(row)]
+    learned, tokens, known = pitman_yor.learn(spark.createDataFrame([(c << 8, w, n) for c, w, n in pairs], "context long, word long, n long"))
+    sums = collections.Counter()
+    for row in learned.collect():
+        sums[row.pair >> 8] += row.p
+    assert (tokens, known) == (547, 4) and all(math.isclose(sums[c], 1) for c in range(3))
+
+
+@pytest.mark.parametrize("customers", [2, 200, 256, 257, 2000])
+def test_numbers_of_tables_follow_their_exact_distribution(customers):
+    random = np.random.default_rng(1)
+    for opening in (0.5, 8.0, 100.0):
+        weights = np.array([1.0])
+        for n in range(1, customers):
+            weights = np.append(weights * (n - pitman_yor.DISCOUNT * np.arange(1, n + 1)), 0) + opening * np.append(0, weights)
+            weights /= weights.sum()
+        drawn = pitman_yor.draw_tables(np.full(20_000, customers), np.full(20_000, opening), random)
+        assert math.isclose(drawn.mean(), weights @ np.arange(1, customers + 1), rel_tol=0.02)
 
 
 def test_empty_tables(spark, ranks):
