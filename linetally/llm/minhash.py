@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6     # at similarity 0.8, all bands miss with a probability of 0.00006
 REGISTERS = BANDS * BAND_ROWS
-PROMISING = 0.74             # share of equal registers; two standard deviations below the similarity sought
+PROMISING = 0.68             # share of equal registers; at similarity 0.8, fewer are equal with a probability of 0.00004
 BLOCK_TEXTS = 1024           # texts of a bucket compared with each other at a time
 
 

@@ -10,6 +10,7 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -180,6 +181,14 @@ def test_numbers_of_tables_follow_their_exact_distribution(customers):
         assert math.isclose(drawn.mean(), weights @ np.arange(1, customers + 1), rel_tol=0.02)
 
 
+def test_pairs_with_unluckily_few_equal_registers_are_still_confirmed():
+    registers = [bytes(minhash.REGISTERS), bytes(134) + b"\1" * (minhash.REGISTERS - 134)]    # 70 % are equal
+    texts = [{"node": n, "component": n, "registers": row, "block": 0} for n, row in enumerate(registers)]
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("component", pa.int64()), ("registers", pa.binary()), ("block", pa.int32())]))
+    batch = pa.RecordBatch.from_arrays([pa.array([texts], kind), pa.array([0])], names=["texts", "band"])
+    assert [found.to_pylist() for found in minhash._promising_pairs([batch])] == [[{"a": 0, "b": 1}]]
+
+
 def test_empty_tables(spark, ranks):
     empty = documents(spark, ["x"]).limit(0)
     assert bpe.encode(empty, ranks).count() == 0
