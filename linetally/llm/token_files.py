@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 from collections.abc import Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,44 +36,58 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 2000, 16 << 10     # the dictionary is trained on at most so many texts up to this length
-BLOCK_CHARS = 4_000_000      # text whose words are encoded together
-KNOWN_WORDS = 500_000        # encoded words that a task remembers
+BLOCK_CHARS = 2_000_000      # text whose words are encoded together
+KNOWN_WORDS = 250_000        # encoded words that a task remembers
 FILE_BYTES = 8 << 20
-CLOSING = ".,;:!?"
+LAST_LETTER = 0xFF           # up to here, letters have no combined forms
 
 
 class WordEncoder:
-    """Encodes texts by their words, each distinct one once, for tokenizers that never join text across white space."""
+    """Encodes texts by their words, each distinct one once, for tokenizers that never join text across white space.
+
+    Words of plain letters with closing punctuation, the bulk of most texts, go straight to the tokenizer's merges:
+    it takes a run of letters as one piece, and prepares each of these letters by itself.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True          # their strings in a text are ordinary text
+        prepare = lambda text: self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
+        self.letters = {code: prepare(chr(code))[0][0] for code in range(LAST_LETTER + 1) if chr(code).isalpha()}
         self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """The word without closing punctuation, which is never joined with a letter or digit before it, and the rest."""
-        stem = word.rstrip(CLOSING)
-        if not stem or not stem[-1].isalnum():
-            stem = word
-        return stem.lower() if stem.isascii() else stem, word[len(stem):]
+        self.closings = {"": b""}
+
+    def _encode_words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+        merge, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            letters = word.rstrip(punctuation)
+            if letters.isalpha() and ord(max(letters)) <= LAST_LETTER:
+                closing = word[len(letters):]
+                if closing not in self.closings:
+                    self.closings[closing] = _pack(self.tokenizer.encode(closing, add_special_tokens=False).ids)
+                yield word, _pack([token.id for token in merge(letters.translate(self.letters))]) + self.closings[closing]
+            else:
+                others.append(word)
+        for at in range(0, len(others), 1000):
+            part = others[at:at + 1000]
+            yield from zip(part, (_pack(found.ids) for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         texts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*texts).difference(self.known)
-        if len(new) + len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-            new = set().union(*texts)
-        parts = {word: self._parts(word) for word in new}
-        distinct = list(set().union(*parts.values()).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-        self.known.update((part, np.array(found.ids, "<u4").tobytes()) for part, found in zip(distinct, encoded))
-        self.known.update([(word, self.known[stem] + self.known[rest]) for word, (stem, rest) in parts.items()])
+        words = set().union(*texts)
+        new = words.difference(self.known)
+        if len(new) + len(self.known) > KNOWN_WORDS:         # most words are rare; keep those that occur here
+            self.known = {word: self.known[word] for word in words.difference(new)}
+        self.known.update(self._encode_words(new))
         for words in texts:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _blocks(texts: pa.StringArray) -> Iterator[tuple[int, list[str]]]:
     first, block, size = 0, [], 0
     for n, text in enumerate(texts):
@@ -106,7 +122,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     spark = documents.sparkSession
     dictionary = _shared_dictionary(documents, tokenizer)
     shared = spark.sparkContext.broadcast((tokenizer, dictionary))       # as large as the vocabulary
-    end = np.array([end_id], "<u4").tobytes()
+    end = _pack([end_id])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, dictionary = shared.value
@@ -148,7 +164,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     files = pin(frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame")
                 .mapInArrow(gather, "part long, start long, tokens long, documents long, body binary"), "token-files")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)      # a row for each task
-    starts = files.groupBy("part").agg(F.sum("tokens").alias("tokens")).select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
+    starts = pin(files.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+                 .select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before")), "token-starts")
     header = F.concat_ws(" ", F.lit("token-ids/1"), F.lit(hashlib.sha256(dictionary).hexdigest()), F.col("before") + F.col("start"), "documents")
     content = F.concat(header, F.lit("\n"), F.col("body").cast("string"))
     files.join(starts, "part").select(content.alias("value")).write.option("maxRecordsPerFile", 1).text(f"{path}/files")
