@@ -176,8 +176,9 @@ def base_failed() -> Column:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass the base checks and are probably good, with their own columns."""
     own = [F.col(f"document.`{c}`") for c in documents.columns]
-    voted = (with_measures(documents.select(F.struct(*documents.columns).alias("document")), "document.text")
-             .withColumn("votes", votes()))
+    # Written with their measures, which a filter on them would otherwise make Spark compute anew for every use.
+    voted = pin(with_measures(documents.select(F.struct(*documents.columns).alias("document")), "document.text"),
+                "measured-documents").withColumn("votes", votes())
     trust = learn_trust(voted)
     return voted.filter(~base_failed() & (trust.probability() >= 0.5)).select(*own)
 
