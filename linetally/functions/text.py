@@ -83,19 +83,37 @@ def _bmp_decimal_digits() -> tuple[str, str]:
 DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES = _bmp_decimal_digits()
 
 
-def parse_int32(c: Column | str) -> Column:
-    """Parse an optional sign followed by decimal digits into an int.
+def parse_whole(c: Column | str, kind: str) -> Column:
+    """Parse an optional sign followed by decimal digits into the integer type ``kind``.
 
     ASCII digits and any other BMP decimal digit (e.g. full-width) are accepted;
     leading zeros are ignored.  Anything else - padding, decimals, empty text,
-    supplementary-plane digits, or a value outside the signed 32-bit range -
+    supplementary-plane digits, or a value outside the type's range -
     gives NULL, never an error.  ASCII input takes a fast path; only text
     holding other digits goes through the digit translation.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return (F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("int"))
+    return (F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast(kind))
             .when(c.rlike(r"\A[+-]?\p{Nd}+\z"),
-                  F.translate(c, DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES).try_cast("int")))
+                  F.translate(c, DECIMAL_DIGITS, DECIMAL_DIGIT_VALUES).try_cast(kind)))
+
+
+def parse_int32(c: Column | str) -> Column:
+    """:func:`parse_whole` within the signed 32-bit range."""
+    return parse_whole(c, "int")
+
+
+def parse_field(c: Column, kind: str) -> Column:
+    """A text field as a value of type ``kind``, NULL if it is not exactly such a value.
+
+    Text stays as it is, integers follow :func:`parse_whole`, and other types
+    follow Spark's casts but accept no padding.
+    """
+    if kind == "string":
+        return c
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        return parse_whole(c, kind)
+    return F.when(~c.rlike(r"\A[\x00-\x20]|[\x00-\x20]\z"), c.try_cast(kind))
 
 
 def java_hash_shard(c: Column | str, n: int) -> Column:

@@ -16,7 +16,7 @@ from linetally.operators.records import STUDENT_FIELDS, replace_values
 from linetally.plans import prose, scores, students, tokens
 from linetally.plans.common import valid_scores, valid_students
 from linetally.sources.sinks import publish, tsv_line, write_lines, write_tsv
-from linetally.sources.text import read_records
+from linetally.sources.text import read_records, split_records
 
 
 def load_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
@@ -219,10 +219,20 @@ def run_records(spark, inputs, output, fields, sep="\t", extra="reject", bad="dr
     """Turn delimited text files into a Parquet table.
 
     ``fields`` names the columns and their types, as in ``id string, score int``. Malformed lines are
-    left out, or fail the job with ``bad=fail``; ``extra=truncate`` accepts lines with more fields."""
+    left out, fail the job with ``bad=fail``, or are reported with ``bad=quarantine``, which writes
+    ``typed/`` records and a ``quarantine/`` of the other lines, both with the file that each line comes
+    from. ``extra=truncate`` accepts lines with more fields."""
     types = {field.name: field.dataType.simpleString() for field in DataType.fromDDL(fields)}
-    rows = read_records(spark, inputs[0], tuple(types), sep, types, extra, bad)
-    return publish(rows, output, lambda frame, target: frame.write.parquet(target))
+    if bad != "quarantine":
+        rows = read_records(spark, inputs[0], tuple(types), sep, types, extra, bad)
+        return publish(rows, output, lambda frame, target: frame.write.parquet(target))
+    records, rejects = split_records(spark, inputs[0], tuple(types), sep, types, extra)
+
+    def write(frame: DataFrame, target: str) -> None:
+        frame.write.parquet(f"{target}/typed")
+        rejects.write.parquet(f"{target}/quarantine")
+
+    return publish(records, output, write)
 
 
 def run_route_by_name(spark, inputs, output, input_format="parquet", name=scores.ROUTED_NAME, **_):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import math
 import os
 
 import duckdb
@@ -22,7 +23,7 @@ def duckdb_frame(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
+    if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
         return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
@@ -44,6 +45,11 @@ def rows_of(frame: pd.DataFrame) -> list[tuple]:
                   key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _same(a, b) -> bool:
+    """Equal, or floating-point numbers that differ by rounding alone."""
+    return a == b or (isinstance(a, float) and isinstance(b, (int, float)) and math.isclose(a, b, rel_tol=1e-12))
+
+
 def assert_same_rows(spark_df, base: str, sql: str) -> None:
     got = spark_df.toPandas()
     want = duckdb_frame(base, sql)
@@ -51,4 +57,4 @@ def assert_same_rows(spark_df, base: str, sql: str) -> None:
     g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"{a} != {b}"
+        assert all(map(_same, a, b)), f"{a} != {b}"

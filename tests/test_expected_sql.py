@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from linetally.plans import daily, landing, prose, reports, scores, students, tokens
+from linetally.plans import daily, histories, landing, pairs, prose, reports, school, scores, students, tokens, wording
 from tests.compare import assert_same_rows
 
 JOBS = [
@@ -32,6 +32,10 @@ JOBS = [
     (reports, "score_trend_per_day"), (reports, "late_line_share_per_day"),
     (reports, "rejects_by_reason"), (reports, "token_count_per_day"),
     (reports, "record_rejects_by_reason"),
+    (histories, "scores_with_class_at_time"), (histories, "student_class_history"),
+    (school, "student_profile"), (school, "class_ranking"), (school, "score_totals_by_level"),
+    (wording, "word_tfidf_per_file"), (wording, "mask_blocked_words"),
+    (pairs, "frequent_token_pairs"), (pairs, "likely_same_student"),
 ]
 WRITING_JOBS = [
     (tokens, "token_count_compressed", tokens.TOKEN_COUNT_SQL),

@@ -6,7 +6,8 @@ import bz2
 import gzip
 import os
 
-from linetally.sources.text import read_keys, read_lines, read_records, read_text_folder
+from linetally import jobs
+from linetally.sources.text import read_keys, read_lines, read_records, read_text_folder, split_records
 
 
 def write(path, data: bytes, opener=open):
@@ -62,3 +63,21 @@ def test_read_records_types_and_bad_lines(spark, scratch):
     assert [tuple(r) for r in got.collect()] == [("s1", "A", "m", 90)]
     with pytest.raises(Exception):
         read_records(spark, path, names, types={"score": "int"}, on_bad="fail").collect()
+
+
+def test_records_and_rejects_come_from_one_parse(spark, scratch):
+    root = os.path.join(scratch, "scores")
+    write(os.path.join(root, "a b", "1+1.txt"), "s1\tA\tm\t 7\ns1\tA\tm\t007\r\ns1\t\"\\\tm\t９０\n\n".encode())
+    write(os.path.join(root, "two.txt"), "s2\t\tm\t-3\rs2\t\tm\t-3\ns2\tB\tm\t9999999999\nshort\n".encode())
+    records, rejects = split_records(spark, root, ("id", "line", "valid", "score"), types={"score": "int"})
+    assert sorted(map(tuple, records.collect())) == [
+        ("a b/1+1.txt", "s1", '"\\', "m", 90), ("a b/1+1.txt", "s1", "A", "m", 7), ("two.txt", "s2", "", "m", -3), ("two.txt", "s2", "", "m", -3)]
+    assert sorted(map(tuple, rejects.collect())) == [
+        ("a b/1+1.txt", ""), ("a b/1+1.txt", "s1\tA\tm\t 7"), ("two.txt", "s2\tB\tm\t9999999999"), ("two.txt", "short")]
+
+
+def test_record_job_reports_malformed_lines(spark, scratch):
+    write(os.path.join(scratch, "in", "x.txt"), b"1\t2.5\n2\t 3.5\n")
+    jobs.run_records(spark, [f"{scratch}/in"], f"{scratch}/out", "id bigint, size double", bad="quarantine")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/typed").collect()] == [("x.txt", 1, 2.5)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [("x.txt", "2\t 3.5")]
