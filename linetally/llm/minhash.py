@@ -10,9 +10,9 @@ to the similarity.
 
 Documents with the same words are one text from then on. Texts that agree on a band of
 registers meet in a bucket and are first compared with the bucket's most central text, which
-links most copies of a text. Buckets that still hold texts of different groups are compared
-fully, register by register, in blocks of bounded size; only pairs whose registers promise
-enough similarity leave the task. All links are confirmed on the multisets themselves.
+links most copies of a text. In buckets that still hold texts of different groups, those outside
+the largest group are compared with all others in blocks of bounded size, first register by
+register and then, where registers promise enough similarity, on the multisets themselves.
 
 Documents of fewer than five words have one shingle of all their words; documents without
 words are duplicates of none. Repeated rows of a document id are grouped like other copies.
@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6     # at similarity 0.8, all bands miss with a probability of 0.00006
 REGISTERS = BANDS * BAND_ROWS
 PROMISING = 0.68             # share of equal registers; at similarity 0.8, fewer are equal with a probability of 0.00004
-BLOCK_TEXTS = 1024           # texts of a bucket compared with each other at a time
+BLOCK_TEXTS = 512            # texts of a bucket compared with as many others at a time
 
 
 def _shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -135,58 +135,106 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([compare(a, b) for a, b in zip(left, right)])
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents that are similar enough.
+def _multisets_of(nodes: DataFrame, documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The packed shingles of the documents that ``nodes`` (node) name.
 
-    Ids that the pairs name and ``repeated`` ones are tables of known size; while they are small, Spark
-    broadcasts them and texts stay where they are read. Only texts of repeated ids are shuffled to take one.
+    These ids and ``repeated`` ones are tables of known size; while they are small, Spark broadcasts
+    them and texts stay where they are read. Only texts of repeated ids are shuffled to take one.
     """
-    nodes = pin(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidates")
-    wanted = documents.join(nodes, "doc_id", "left_semi")
+    wanted = documents.join(pin(nodes.select(F.col("node").alias("doc_id")).distinct(), "candidates"), "doc_id", "left_semi")
     once = wanted.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    multisets = pin(_multisets(wanted.join(repeated, "doc_id", "left_anti").union(once)), "multisets")
+    return pin(_multisets(wanted.join(repeated, "doc_id", "left_anti").union(once)), "multisets")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents that are similar enough."""
+    multisets = _multisets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), documents, repeated)
     left = multisets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = multisets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return (pairs.join(left, "a").join(right, "b")
             .filter(similarity("left", "right") >= SIMILARITY).select("a", "b"))
 
 
-def _promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts of different groups, in each row's list of texts, that agree on enough registers.
+def _promising_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each block that agree on enough registers with a text of another group, one of the two being an outsider.
 
-    A pair that shares several bands is given for the first of them only.
+    A pair that shares several bands counts for the first of them only.
     """
     for batch in batches:
-        found = [np.zeros((2, 0), np.int64)]
-        for texts, band in zip(batch.column(0), batch.column(1).to_pylist()):
-            node, group, registers, block = texts.values.flatten()
-            node, group, block = node.to_numpy(), group.to_numpy(), block.to_numpy()
-            several = block.min() != block.max()         # then each block is compared with itself elsewhere
+        for block, band, texts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            node, group, registers, outside = texts.values.flatten()
+            node, group, outside = node.to_numpy(), group.to_numpy(), outside.to_numpy(zero_copy_only=False)
             registers = np.frombuffer(b"".join(registers.to_pylist()), np.uint8).reshape(len(node), REGISTERS)
-            for at in range(0, len(node), 32):
-                part = slice(at, at + 32)
-                equal = (registers[part, None] == registers[None, at:]).sum(2, dtype=np.int16)
-                left, right = np.nonzero((equal >= PROMISING * REGISTERS) & (group[part, None] != group[None, at:]))
-                left, right = left + at, right + at
-                shared = (registers[left] == registers[right]).reshape(len(left), BANDS, BAND_ROWS).all(2)
-                given = ~shared[:, :band].any(1) & ~(several & (block[left] == block[right]))
-                found.append(np.sort(np.stack((node[left[given]], node[right[given]])), axis=0))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-
-def _left_to_compare(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Promising pairs in the buckets that hold texts of different groups."""
-    known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("left"))
-             .filter("low < high and left > 2").select("bucket", F.ceil(F.col("left") / BLOCK_TEXTS).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (known.join(mixed, "bucket").join(texts.select("node", "registers"), "node")
-            .withColumn("block", block)
-            .select("bucket", "band", F.struct("node", "component", "registers", "block").alias("text"), "block",
-                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .groupBy("bucket", "band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list("text").alias("texts"))
-            .select("texts", "band").mapInArrow(_promising_pairs, "a long, b long").distinct())
+            found = np.zeros(len(node), bool)
+            outsiders = np.flatnonzero(outside)
+            for at in range(0, len(outsiders), 32):
+                part = outsiders[at:at + 32]
+                equal = (registers[part, None] == registers).sum(2, dtype=np.int16)
+                left, right = np.nonzero((equal >= PROMISING * REGISTERS) & (group[part, None] != group))
+                left = part[left]
+                earlier = slice(0, band * BAND_ROWS)
+                shared = (registers[left, earlier] == registers[right, earlier]).reshape(len(left), band, BAND_ROWS).all(2).any(1)
+                found[left[~shared]] = found[right[~shared]] = True
+            at = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array([block] * len(at), pa.string()), pa.array(node[at]), pa.array(group[at]),
+                                              pa.array(outside[at])], names=["block", "node", "component", "outside"])
+
+
+def _links_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each outsider of a block to every other group that it is similar enough to a text of, one for each."""
+    for batch in batches:
+        for texts in batch.column(0):
+            node, group, outside, shingles = texts.values.flatten()
+            node, group, outside = node.to_numpy(), group.to_numpy(), outside.to_numpy(zero_copy_only=False)
+            shingles = [np.frombuffer(packed, np.uint32) for packed in shingles.to_pylist()]
+            sizes = np.array([len(own) for own in shingles])
+            starts = np.cumsum(sizes) - sizes
+            distinct, values = np.unique(np.concatenate(shingles), return_inverse=True)
+            links = []
+            for text in np.flatnonzero(outside):
+                own = np.zeros(len(distinct), np.int32)
+                own[values[starts[text]:starts[text] + sizes[text]]] = 1
+                shared = np.add.reduceat(own[values], starts)
+                near = np.flatnonzero((shared >= SIMILARITY * (sizes + sizes[text] - shared)) & (group != group[text]))
+                links += [(node[text], node[near[first]]) for first in np.unique(group[near], return_index=True)[1]]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def mixed_blocks(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The buckets that hold texts of different groups, as blocks of texts to compare.
+
+    The texts outside a bucket's largest group, the outsiders, meet all others: every block has a part of the
+    outsiders and a part of all texts, so few outsiders make few blocks, however large the bucket is.
+    """
+    known = members.join(groups, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
+    mixed = (known.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+             .filter("n > main.n and n > 2")
+             .select("bucket", F.col("main.component").alias("main"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).cast("int").alias("outer_blocks"),
+                     F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("inner_blocks")))
+    dealt = (known.join(mixed, "bucket").join(texts.select("node", "registers"), "node")
+             .select("bucket", "band", "node", "component", "registers", "outer_blocks", "inner_blocks", (F.col("component") != F.col("main")).alias("outside")))
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    text = lambda outside: F.struct("node", "component", "registers", F.lit(outside).alias("outside")).alias("text")
+    blocks = (dealt.select("bucket", "band", text(False), own("inner_blocks").alias("inner"), every("outer_blocks").alias("outer"))
+              .unionByName(dealt.filter("outside").select("bucket", "band", text(True), own("outer_blocks").alias("outer"), every("inner_blocks").alias("inner"))))
+    return (blocks.groupBy("bucket", "band", "outer", "inner").agg(F.collect_list("text").alias("texts"))
+            .select(F.concat_ws(":", "bucket", "outer", "inner").alias("block"), "band", "texts"))
+
+
+def _links_of_blocks(blocks: DataFrame, documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Links (a, b) between texts of different groups that meet in one of the :func:`mixed_blocks`.
+
+    Texts are compared by registers, which leaves few of them, and then by their shingles. Pairs never leave their block.
+    """
+    promising = pin(blocks.mapInArrow(_promising_texts, "block string, node long, component long, outside boolean"), "promising")
+    multisets = _multisets_of(promising, documents, repeated)
+    return (promising.join(multisets, "node").groupBy("block")
+            .agg(F.collect_list(F.struct("node", "component", "outside", "shingles")).alias("texts"))
+            .select("texts").mapInArrow(_links_between, "a long, b long"))
 
 
 def group_duplicates(documents: DataFrame) -> DataFrame:
@@ -207,8 +255,8 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     stars = pin(members.join(centres, "bucket").filter("node != centre")
                 .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct(), "stars")
     links = pin(_confirmed(stars, documents, repeated), "similar")
-    others = pin(_left_to_compare(members, connected(links), texts).join(stars, ["a", "b"], "left_anti"), "promising")
-    groups = connected(links.union(pin(_confirmed(others, documents, repeated), "similar")))
+    blocks = mixed_blocks(members, connected(links), texts)
+    groups = connected(links.union(pin(_links_of_blocks(blocks, documents, repeated), "similar")))
     return (sketches.select("doc_id", "words").join(texts.select("words", "node"), "words", "left").join(groups, "node", "left")
             .select("doc_id", F.coalesce("component", "node", "doc_id").alias("group_id")))
 

@@ -90,6 +90,38 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in minhash.keep_one(docs).collect()) == sorted(set(group))
 
 
+def test_one_stray_text_makes_the_work_of_a_bucket_grow_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", 16)
+    for texts in (200, 800):
+        members = spark.range(texts).selectExpr("7L as bucket", "3 as band", "id as node")
+        groups = members.filter("node > 0").selectExpr("node", "1L as component")
+        blocks = minhash.mixed_blocks(members, groups, members.selectExpr("node", "cast('x' as binary) as registers"))
+        sent = [block.texts for block in blocks.collect()]
+        assert texts < sum(map(len, sent)) <= texts + len(sent) <= 1.1 * texts
+        assert {text.node for block in sent for text in block} == set(range(texts))
+        assert all(sum(text.outside for text in block) == 1 for block in sent)
+
+
+def test_groups_equal_brute_force_where_copies_drift_apart(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", 8)
+    random = np.random.default_rng(4)
+    texts = []
+    for _ in range(160):                         # copies of one text with more and more words replaced
+        words = (PROSE * 2).split()
+        for at in random.integers(0, len(words), random.integers(0, 7)):
+            words[at] = f"w{random.integers(0, 9)}"
+        texts.append(" ".join(words))
+    bags = [collections.Counter(tuple(words[n:n + 5]) for n in range(len(words) - 4)) for words in map(str.split, texts)]
+    group = list(range(len(texts)))
+    while True:
+        nearer = [min(group[m] for m in range(len(texts)) if (a & bags[m]).total() >= 0.8 * (a | bags[m]).total()) for a in bags]
+        if nearer == group:
+            break
+        group = nearer
+    assert len(set(group)) > 3
+    assert [r.group_id for r in minhash.group_duplicates(documents(spark, texts)).orderBy("doc_id").collect()] == group
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     docs = documents(spark, [PROSE, "another text", None])
     kept = minhash.keep_one(docs.union(docs).union(documents(spark, ["a second text under the first id"])))
