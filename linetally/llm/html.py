@@ -14,6 +14,7 @@ joined by one space. A null address belongs to no host.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import chain, islice
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from linetally.llm.tables import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+# A tag ends at the latest where the next one starts, so that an unclosed one can't swallow the rest of the page.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>?|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^<>])*+)>?""", re.DOTALL)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -35,53 +37,82 @@ AROUND_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                 "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget"}
 MAIN = {"article", "main"}
+BESIDE = {"nav", "aside", "footer"}          # articles in these are never the page's own
+# Elements that end where one of the others starts beside them.
+ROW_PARTS, TERMS = {"td", "th"}, {"dt", "dd"}
+ENDED_BY = {"li": {"li"}, "option": {"option"}, "tr": {"tr"} | ROW_PARTS, **dict.fromkeys(ROW_PARTS, ROW_PARTS), **dict.fromkeys(TERMS, TERMS)}
 
 
 def text_lines(html: str | None) -> tuple[list[str], bool]:
-    """Text lines of a page without what surrounds its content, and whether they come from a marked article."""
+    """Text lines of a page without what surrounds its content, and whether they come from a marked article.
+
+    A surrounding element ends with its own end tag, with that of an element around it, or where markup
+    implies its end. One that turns out to hold the page's article is not left out.
+    """
     html = html or ""
     lines: list[str] = []
     in_main: list[bool] = []
     line: list[str] = []
-    skipped, depth, main = "", 0, 0              # the element being left out and how often it is nested
+    opened: list[str] = []                       # block elements, and inline ones that are left out
+    times: Counter[str] = Counter()              # how often each of them is open
+    skipped: int | None = None                   # place of the element that is being left out
 
     def end_line() -> None:
         text = " ".join(unescape("".join(line)).split())
         line.clear()
         if text:
             lines.append(text)
-            in_main.append(main > 0)
+            in_main.append(any(times[name] for name in MAIN))
+
+    def close(down_to: int) -> None:
+        nonlocal skipped
+        times.subtract(opened[down_to:])
+        del opened[down_to:]
+        if skipped is not None and skipped >= down_to:
+            skipped = None
 
     at = 0
-    for tag in TAG.finditer(html):
-        if tag.start() < at:
-            continue                             # inside a script or the like
-        if not skipped:
+    while tag := TAG.search(html, at):
+        if skipped is None:
             line.append(html[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
             continue
-        closing = bool(tag[1])
-        if not closing and name in RAW:
+        if name in RAW and not tag[1]:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
-        elif skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-        else:
-            if name not in INLINE:
-                end_line()
-            if closing:
-                main -= name in MAIN and main > 0
-            elif name not in VOID and (name in AROUND or name == "header" and not main or _is_around(tag[3])):
-                end_line()
-                skipped, depth = name, 1
-            else:
-                main += name in MAIN
-    if not skipped:
+            continue
+        if name not in INLINE and skipped is None:
+            end_line()
+        if tag[1]:
+            if times[name]:
+                last = len(opened) - 1
+                while opened[last] != name:
+                    last -= 1
+                close(last)
+            continue
+        if name in VOID:
+            continue
+        if name == "body":
+            close(0)
+        elif name not in INLINE:
+            while opened and (opened[-1] == "p" or opened[-1] in INLINE):
+                close(len(opened) - 1)
+            while opened and opened[-1] in ENDED_BY.get(name, ()):
+                close(len(opened) - 1)
+        if skipped is not None and name in MAIN and not any(in_main) and not any(times[beside] for beside in BESIDE):
+            skipped = None
+        inside = any(times[main] for main in MAIN)
+        around = skipped is None and name not in ("html", "body", "main") and (name != "article" or inside) and (
+            name in AROUND or name == "header" and not inside or _is_around(tag[3]))
+        if around:
+            end_line()
+            skipped = len(opened)
+        if around or name not in INLINE or skipped is not None and name == opened[skipped]:
+            opened.append(name)
+            times[name] += 1
+    if skipped is None:
         line.append(html[at:])
     end_line()
     marked = any(in_main)
@@ -91,8 +122,7 @@ def text_lines(html: str | None) -> tuple[list[str], bool]:
 def _is_around(attributes: str) -> bool:
     if "=" not in attributes:
         return False
-    names = " ".join(chain.from_iterable(NAMES.findall(attributes))).lower()
-    return not AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return not AROUND_NAMES.isdisjoint(" ".join(chain.from_iterable(NAMES.findall(attributes))).lower().split())
 
 
 def without_shared(lines: list[str], other: list[str]) -> list[str]:

@@ -6,8 +6,10 @@ import base64
 import hashlib
 import math
 import os
+import time
 
 import numpy as np
+import pytest
 
 from linetally.llm import hnsw, html, warc
 
@@ -23,6 +25,26 @@ def test_structure_leaves_the_article():
     assert html.text_lines("<p>open <b>and <i>bare text") == (["open and bare text"], False)
 
 
+def test_ordinary_markup_keeps_its_article():
+    text = lambda html: " ".join(html_lines(html)[0])
+    html_lines = html.text_lines
+    assert text('<body class="home has-sidebar"><article class="post no-comments"><p>A<p>B</article>') == "A B"
+    assert text('<body><form id="comments"><div class="widget">x<article><p>A</p></article></div></form>') == "A"
+    assert text('<div><p class="notice">x<p>A</div><div>B</div>') == "A B"
+    assert text('<ul><li class="share">x<li>A</ul><p>B <span class="ad">x <span>y</span> z</span> C') == "A B C"
+    assert text('<ul><li><div class="share">x</ul><p>A') == "A"
+    assert text('<article>A<article class="comment">x</article>B</article><aside><article>y</article></aside>') == "A B"
+    assert text("<head><title>t</title><body><p title='a > b'>A < 3 <b>B") == "A < 3 B"
+    assert text("<p>A<!-- x > y") == "A"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a", "<!x ", "<p class='", '<div x="', "<b>", "<div><li>", "</p>", "<span class=ad>", "<p>&amp;", "<"])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    start = time.process_time()
+    html.text_lines(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
 def test_shared_lines_are_those_of_a_longest_common_subsequence():
     random = np.random.default_rng(5)
     for _ in range(300):
