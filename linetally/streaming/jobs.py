@@ -12,7 +12,7 @@ from linetally.functions.text import recency_key
 from linetally.operators.records import SCORE_FIELDS, STUDENT_FIELDS, parse_records, parse_scores
 from linetally.operators.tokens import explode_tokens, explode_words
 from linetally.plans.tokens import blacklist_entries
-from linetally.streaming.tables import read_keyed, write_batch
+from linetally.streaming.tables import KeyedSink, read_keyed
 from linetally.plans.scores import ROUTED_NAME
 
 
@@ -38,11 +38,12 @@ def _lines_once(stream: DataFrame, *cols: str) -> DataFrame:
     return stream.where(F.col("line").isNotNull()).select("line_id", "line", *cols).dropDuplicates(["line_id"])
 
 
-def _start_update(result: DataFrame, checkpoint: str, output: str, trigger: dict | None,
+def _start_update(result: DataFrame, keys: list[str], checkpoint: str, output: str, trigger: dict | None,
                   change=lambda batch: batch) -> StreamingQuery:
     """Upsert the changed rows of every batch, after ``change``, into the keyed table ``output``."""
+    sink = KeyedSink(output, keys)
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda batch, number: write_batch(change(batch), number, output))
+        .foreachBatch(lambda batch, number: sink.write(change(batch), number))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -61,7 +62,7 @@ def _start_append(result: DataFrame, checkpoint: str, output: str, trigger: dict
 def start_word_count(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
     """Running word frequencies; updated tokens are upserted every batch."""
     counts = explode_words(_lines_once(stream)).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
-    return _start_update(counts, checkpoint, output, trigger)
+    return _start_update(counts, ["token"], checkpoint, output, trigger)
 
 
 def read_word_count(spark: SparkSession, output: str) -> DataFrame:
@@ -72,7 +73,7 @@ def read_word_count(spark: SparkSession, output: str) -> DataFrame:
 def start_line_count(stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None) -> StreamingQuery:
     """Running number of distinct non-null lines."""
     total = _lines_once(stream).agg(F.count(F.lit(1)).alias("line_count"))
-    return _start_update(total, checkpoint, output, trigger)
+    return _start_update(total, [], checkpoint, output, trigger)
 
 
 def read_line_count(spark: SparkSession, output: str) -> DataFrame:
@@ -86,7 +87,7 @@ def start_token_count_excluding(stream: DataFrame, blacklist: DataFrame, checkpo
     """Running comma-token frequencies minus a static blacklist."""
     counts = explode_tokens(_lines_once(stream)).groupBy("token").agg(F.count(F.lit(1)).alias("count"))
     entries = blacklist_entries(blacklist).withColumnRenamed("key", "token")
-    return _start_update(counts, checkpoint, output, trigger, lambda batch: batch.join(entries, "token", "left_anti"))
+    return _start_update(counts, ["token"], checkpoint, output, trigger, lambda batch: batch.join(entries, "token", "left_anti"))
 
 
 def start_validate_scores(stream: DataFrame, checkpoint: str, typed: str, quarantine: str,
@@ -123,7 +124,7 @@ def start_windowed_word_count(stream: DataFrame, checkpoint: str, output: str, l
     words = explode_words(lines, keep=("written_at",))
     counts = words.groupBy(F.window("written_at", "1 hour"), "token").agg(F.count(F.lit(1)).alias("count")) \
         .select(F.col("window.start").alias("window_start"), "token", "count")
-    return _start_update(counts, checkpoint, output, trigger)
+    return _start_update(counts, ["window_start", "token"], checkpoint, output, trigger)
 
 
 def read_windowed_word_count(spark: SparkSession, output: str) -> DataFrame:
@@ -159,7 +160,7 @@ def start_best_score_upsert(stream: DataFrame, checkpoint: str, output: str,
     maximum, so no de-duplication state is needed."""
     rows = parse_scores(stream.where(F.col("line").isNotNull())).where("valid")
     best = rows.groupBy("student_id", "course_name").agg(F.max("score").alias("best_score"))
-    return _start_update(best, checkpoint, output, trigger)
+    return _start_update(best, ["student_id", "course_name"], checkpoint, output, trigger)
 
 
 def read_best_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -177,7 +178,7 @@ def start_roster_upsert(stream: DataFrame, checkpoint: str, output: str, trigger
     latest = rows.groupBy("student_id", "course_id").agg(F.max(packed).alias("_latest")) \
         .select("student_id", "course_id", F.col("_latest.name").alias("name"),
                 F.col("_latest.class_name").alias("class_name"))
-    return _start_update(latest, checkpoint, output, trigger)
+    return _start_update(latest, ["student_id", "course_id"], checkpoint, output, trigger)
 
 
 def read_roster(spark: SparkSession, output: str) -> DataFrame:

@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from linetally.streaming import jobs
+import pytest
+
+from linetally.streaming import jobs, tables
 from tests.landed import LANDED_SCHEMA, landed, rows
 
 # All landed lines below (names, ids, scores) are made up for the tests.
@@ -148,3 +150,34 @@ def test_a_file_from_the_future_drops_no_other_lines(spark, scratch):
     out = os.path.join(scratch, "windows")
     run_steps(spark, scratch, [future, normal], lambda s, c: jobs.start_windowed_word_count(s, c, out))
     assert {r.token for r in jobs.read_windowed_word_count(spark, out).collect()} == {"x", "a", "b"}
+
+
+def test_compaction_keeps_the_table_and_drops_replaced_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    out, landing = os.path.join(scratch, "out"), os.path.join(scratch, "landing")
+    for n in range(7):
+        landed(spark, [f"all w{n}"], first_id=n + 1, landed_at=DAY1).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    jobs.start_word_count(stream, os.path.join(scratch, "checkpoint"), out, {"availableNow": True}).awaitTermination()
+    assert dict(rows(jobs.read_word_count(spark, out))) == {"all": 7, **{f"w{n}": 1 for n in range(7)}}
+    left = {name for name in os.listdir(out) if not name.startswith((".", "_"))}
+    assert "upto=5" in left and "batch=6" in left and not left & {"batch=0", "batch=1", "batch=2", "batch=3", "upto=1"}
+
+
+def test_a_failed_compaction_and_a_replay_lose_nothing(spark, scratch, monkeypatch):
+    out = os.path.join(scratch, "out")
+    batch = lambda *pairs: spark.createDataFrame(pairs, "token string, count long")
+    content = lambda: dict(rows(tables.read_keyed(spark, out, ["token"], ["count"])))
+    sink = tables.KeyedSink(out, ["token"], every=2)
+    sink.write(batch(("a", 1), ("b", 1)), 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "_latest", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            sink.write(batch(("a", 2)), 1)
+    assert content() == {"a": 2, "b": 1} and not [name for name in os.listdir(out) if name.startswith("_comp")]
+    restarted = tables.KeyedSink(out, ["token"], every=2)
+    for number, rows_of_batch in ((1, [("a", 2)]), (1, [("a", 2)]), (2, [("c", 5)]), (3, [("a", 3)])):
+        restarted.write(batch(*rows_of_batch), number)
+    assert content() == {"a": 3, "b": 1, "c": 5}
+    assert {"upto=3", "batch=0"} <= set(os.listdir(out))         # an earlier run's folder is left alone, but not read
+    assert tables.compact(spark, out, ["token"]) is None
