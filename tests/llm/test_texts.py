@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -144,6 +145,33 @@ def test_mix_reaches_its_targets_and_repeats(spark):
     assert mixing.mix(docs).count() == sum(r.taken_copies for r in taken)
 
 
+@pytest.mark.parametrize("sorted_rows", [0, 10_000])
+def test_mix_takes_the_lowest_ranks_and_prefers_long_texts(spark, monkeypatch, sorted_rows):
+    monkeypatch.setattr(mixing, "SORTED_ROWS", sorted_rows)       # 0: split bins to the end
+    rows = [(n // 2 if n < 40 else n, "ab"[n % 3 == 0], 300 if n % 2 else 10) for n in range(3000)]     # some ids repeat
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    plan = mixing.plan_mix(sized)
+    taken = mixing.with_taken_copies(sized, plan).collect()
+    shares = {}
+    for source in "ab":
+        own = sorted((r for r in taken if r.source == source and r.rest > 0), key=lambda r: r["rank"])
+        fitting, words = set(), 0
+        for rank, same in itertools.groupby(own, key=lambda r: r["rank"]):
+            same = list(same)
+            words += sum(r["size"] for r in same)
+            if words > same[0].rest:
+                break
+            fitting |= {r.doc_id for r in same}
+        extra = {r.doc_id for r in own if r.taken_copies > r.copies}
+        assert fitting <= extra and len(extra - fitting) <= 1
+        for r in own:
+            shares.setdefault((source, r["size"]), []).append(r.doc_id in extra)
+    assert shares
+    for source in {source for source, _ in shares}:
+        short, long = (sum(shares[source, size]) / (shares[source, size].count(False) + 1) for size in (10, 300))    # odds
+        assert long > 2 * short
+
+
 def test_languages_of_whole_and_mixed_texts(spark):
     german = "der fluss fließt an der alten mühle vorbei und jedes frühjahr steigt das wasser bis die wiesen nass sind"
     russian = "река течёт мимо старой мельницы и каждую весну вода поднимается"
@@ -169,6 +197,34 @@ def test_toxicity_learns_insults_and_reads_clauses(spark):
     assert scores[0].score > 0.5 and scores[0].form == "targeted insult"
     assert all(scores[n].score < 0.5 for n in range(1, len(ODD) + 2))
     assert toxicity.drop_toxic(docs, labels).count() == 160
+    nothing = toxicity.drop_toxic(docs.limit(0), labels)
+    assert nothing.count() == 0 and nothing.columns == docs.columns
+
+
+@pytest.mark.parametrize("text,form", [          # made up for the test
+    ("You blorgface", "targeted insult"), ("blorgfaces like you", "targeted insult"), ("What a blorgface", "insult"),
+    ("He is not a blorgface", "negated insult"), ("No, you blorgface", "targeted insult"),
+    ("He said: you blorgface", "reported insult"), ('She wrote, "Go. You blorgface!"', "reported insult"),
+    ("You blorgface, he said", "reported insult"), ('"Blorgface! Go away," said the teacher.', "reported insult"),
+    ("He said hello. You blorgface", "targeted insult"), ('He said "hello", you blorgface', "targeted insult"),
+    ("He said hello\nyou blorgface", "targeted insult"), ("I am killing you", "threat"), ("I will kill you", "threat"),
+    ("I will not kill you", "none"), ("kill the lights", "none"), ("He said he would kill you", "none"), ("", "none"), (None, "none")])
+def test_toxic_forms_depend_on_what_stands_around(text, form):
+    grammar = toxicity.Grammar({"blorgface": 3.0})
+    found, weight, _ = toxicity.Reader(grammar).strongest(text)
+    assert found == form
+    assert (grammar.score(found, weight) >= 0.5) == (form in ("insult", "targeted insult", "threat"))
+
+
+def test_composed_machines_write_what_their_parts_write_in_turn():
+    parts = (toxicity.TARGETING, toxicity.NEGATING, toxicity.REPORTED_BEFORE)
+    for symbols in itertools.product(("target", "negation", "report", "insult", "violence", "pause", "quote", "end"), repeat=4):
+        expected = list(symbols)
+        for part in parts:
+            state = "start"
+            for n, symbol in enumerate(expected):
+                state, expected[n] = part.get((state, symbol), (state, symbol))
+        assert toxicity.rewrite(list(symbols), toxicity.FROM_START) == expected
 
 
 def test_language_model_beats_word_frequencies_and_counts_exactly(spark):
