@@ -155,29 +155,44 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, repeated: DataFrame) -> D
             .filter(similarity("left", "right") >= SIMILARITY).select("a", "b"))
 
 
-def _promising_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of each block that agree on enough registers with a text of another group, one of the two being an outsider.
+def _promising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of texts of different groups, in each row's list of texts, that agree on enough registers.
 
-    A pair that shares several bands counts for the first of them only.
+    Where texts are marked as outsiders, at least one of the two is such. A pair that shares several
+    bands is given for the first of them only.
     """
     for batch in batches:
-        for block, band, texts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+        for texts, band in zip(batch.column(0), batch.column(1).to_pylist()):
             node, group, registers, outside = texts.values.flatten()
-            node, group, outside = node.to_numpy(), group.to_numpy(), outside.to_numpy(zero_copy_only=False)
+            node, group, outside = node.to_numpy(), group.to_numpy(), outside.cast(pa.bool_()).to_numpy(zero_copy_only=False)
             registers = np.frombuffer(b"".join(registers.to_pylist()), np.uint8).reshape(len(node), REGISTERS)
-            found = np.zeros(len(node), bool)
-            outsiders = np.flatnonzero(outside)
+            compared = outside if outside.any() else ~outside
+            outsiders, found = np.flatnonzero(compared), [np.zeros((2, 0), np.int64)]
             for at in range(0, len(outsiders), 32):
                 part = outsiders[at:at + 32]
                 equal = (registers[part, None] == registers).sum(2, dtype=np.int16)
                 left, right = np.nonzero((equal >= PROMISING * REGISTERS) & (group[part, None] != group))
                 left = part[left]
+                once = (left < right) | ~compared[right]
+                left, right = left[once], right[once]
                 earlier = slice(0, band * BAND_ROWS)
                 shared = (registers[left, earlier] == registers[right, earlier]).reshape(len(left), band, BAND_ROWS).all(2).any(1)
-                found[left[~shared]] = found[right[~shared]] = True
-            at = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array([block] * len(at), pa.string()), pa.array(node[at]), pa.array(group[at]),
-                                              pa.array(outside[at])], names=["block", "node", "component", "outside"])
+                found.append(np.sort(np.stack((node[left[~shared]], node[right[~shared]])), axis=0))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _promising_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each block that are in one of its :func:`_promising_pairs`; blocks without outsiders have none."""
+    for batch in batches:
+        for row, (block, texts) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2))):
+            node, group, _, outside = texts.values.flatten()
+            if not outside.true_count:
+                continue
+            pairs = next(_promising_pairs([batch.slice(row, 1).select(["texts", "band"])]))
+            at = np.flatnonzero(np.isin(node.to_numpy(), np.concatenate(pairs.columns)))
+            yield pa.RecordBatch.from_arrays([pa.array([block] * len(at), pa.string()), node.take(at), group.take(at), outside.take(at)],
+                                             names=["block", "node", "component", "outside"])
 
 
 def _links_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +216,18 @@ def _links_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """The buckets of each text, one for every band, that hold other texts too, with their ``size``.
+
+    Spark takes the exploded rows for as few as the texts and would broadcast them all, so the join is a merge.
+    """
+    band = F.substring("registers", F.col("band") * BAND_ROWS + 1, F.lit(BAND_ROWS))
+    in_buckets = (texts.select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+                  .select("node", "band", F.xxhash64("band", band).alias("bucket")))
+    sizes = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    return in_buckets.hint("merge").join(sizes, "bucket")
+
+
 def mixed_blocks(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """The buckets that hold texts of different groups, as blocks of texts to compare.
 
@@ -244,11 +271,7 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     repeated = pin(sketches.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
     texts = pin(sketches.filter("words is not null").groupBy("words")
                 .agg(F.min("doc_id").alias("node"), F.any_value("registers").alias("registers")), "distinct-texts")
-    band = F.substring("registers", F.col("band") * BAND_ROWS + 1, F.lit(BAND_ROWS))
-    in_buckets = (texts.select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-                  .select("node", "band", F.xxhash64("band", band).alias("bucket")))
-    sizes = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = pin(in_buckets.join(sizes, "bucket"), "buckets")
+    members = pin(shared_buckets(texts), "buckets")
     central = members.groupBy("node").agg(F.sum("size").alias("central"))
     centres = (members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("central", "node")).alias("best"))
                .select("bucket", F.col("best.node").alias("centre")))

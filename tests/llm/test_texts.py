@@ -91,6 +91,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in minhash.keep_one(docs).collect()) == sorted(set(group))
 
 
+def test_texts_in_their_buckets_are_never_broadcast(spark):
+    texts = spark.range(4).selectExpr("id as node", f"cast(repeat(if(id < 3, 'x', 'y'), {minhash.REGISTERS}) as binary) as registers")
+    shared = minhash.shared_buckets(texts)
+    assert "Broadcast" not in shared._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.node, r.band, r["size"]) for r in shared.collect()) == [(n, band, 3) for n in range(3) for band in range(minhash.BANDS)]
+
+
 def test_one_stray_text_makes_the_work_of_a_bucket_grow_in_proportion(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_TEXTS", 16)
     for texts in (200, 800):
