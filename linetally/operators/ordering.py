@@ -8,11 +8,32 @@ partition) supplies each partition's starting offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.session import fresh_dir
 
+# Shuffled data that adaptive execution puts together for one task; compressed text grows about tenfold in memory.
+TASK_SIZE = "8m"
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """What runs inside gets at most ``TASK_SIZE`` of shuffled data a task, where there are partitions enough.
+
+    Joins, de-duplication and sorts may follow each other in one task and each hold its rows in memory.
+    """
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, TASK_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,10 +55,11 @@ def with_sequence(df: DataFrame, order: list[Column | str], seq: str = "seq",
     # are not reproducible, so a recomputation could place rows differently.
     # Reading the table back, the per-partition counts touch two columns only.
     pinned = fresh_dir(spark, "ordered")
-    (df.orderBy(*keys)
-     .withColumn("_part", F.spark_partition_id())
-     .withColumn("_row", F.monotonically_increasing_id())
-     .write.parquet(pinned))
+    with small_tasks(spark):
+        (df.orderBy(*keys)
+         .withColumn("_part", F.spark_partition_id())
+         .withColumn("_row", F.monotonically_increasing_id())
+         .write.parquet(pinned))
     tagged = spark.read.parquet(pinned)
     per_part = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

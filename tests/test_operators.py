@@ -44,3 +44,19 @@ def test_top_k_ranks_with_ties_broken_by_key(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "token string, count bigint")
     got = [tuple(r) for r in top_k(df, 3, [F.col("count").desc(), F.col("token")]).orderBy("rank").collect()]
     assert [(r[-1], r[0]) for r in got] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_large_rows_are_put_in_order_by_many_small_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key) for key in [*settings, "spark.sql.adaptive.advisoryPartitionSizeInBytes"]}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 512).alias("v"))
+        ordered = with_sequence(rows, ["v"])
+        assert len(ordered.inputFiles()) > 2
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+        assert ordered.agg(F.min("seq"), F.max("seq"), F.countDistinct("seq")).first()[:] == (1, 400_000, 400_000)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
