@@ -150,6 +150,13 @@ class MergeReplay:
         for text in texts:
             yield b"".join(map(self.known.__getitem__, self.cut(text)))
 
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids of documents and their packed token ids, a block at a time: those of a whole batch may take more memory than its texts."""
+        for batch in batches:
+            for first, texts in _blocks(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(self.encode_texts(texts), pa.binary())],
+                                                 names=[batch.schema.names[0], "token_ids"])
+
 
 def _from_left(at: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Of pairs that overlap, the leftmost and then every one that is still whole."""
@@ -161,16 +168,17 @@ def _from_left(at: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.array(taken)
 
 
-def _blocks(texts: pa.StringArray) -> Iterator[list[str]]:
-    block, chars = [], 0
-    for text in texts:
+def _blocks(texts: pa.StringArray) -> Iterator[tuple[int, list[str]]]:
+    """Texts in blocks of bounded size, each with its first row."""
+    first, block, chars = 0, [], 0
+    for n, text in enumerate(texts):
         block.append(text.as_py() or "")
         chars += len(block[-1])
         if chars >= BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
+            yield first, block
+            first, block, chars = n + 1, [], 0
     if block:
-        yield block
+        yield first, block
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
@@ -179,11 +187,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_P
     shared = documents.sparkSession.sparkContext.broadcast(ranks)   # as large as the vocabulary
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = MergeReplay(shared.value, pattern)
-        for batch in batches:
-            packed = [ids for block in _blocks(batch.column(1)) for ids in replay.encode_texts(block)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())],
-                                             names=[id_col, "token_ids"])
+        return MergeReplay(shared.value, pattern).encode_batches(batches)
 
     id_type = documents.schema[id_col].dataType.simpleString()
     return (documents.select(id_col, text_col)

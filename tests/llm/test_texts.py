@@ -284,6 +284,15 @@ def test_pairs_with_unluckily_few_equal_registers_are_still_confirmed():
     assert [found.to_pylist() for found in minhash._promising_pairs([batch])] == [[{"a": 0, "b": 1}]]
 
 
+def test_token_ids_are_given_back_block_by_block(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 20)
+    texts = [PROSE, None, "one", "two", PROSE]
+    found = list(bpe.MergeReplay(ranks).encode_batches([pa.RecordBatch.from_pydict({"doc_id": range(5), "text": texts})]))
+    assert [part.column(0).to_pylist() for part in found] == [[0], [1, 2, 3, 4]]
+    whole = list(bpe.MergeReplay(ranks).encode_texts([text or "" for text in texts]))
+    assert [ids for part in found for ids in part.column(1).to_pylist()] == whole
+
+
 def test_empty_tables(spark, ranks):
     empty = documents(spark, ["x"]).limit(0)
     assert bpe.encode(empty, ranks).count() == 0
