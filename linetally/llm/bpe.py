@@ -29,7 +29,7 @@ from linetally.llm.tables import read_table
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_CHARS = 6_000_000      # text whose words are encoded together
+BLOCK_CHARS = 3_000_000      # text whose words are encoded together
 KNOWN_WORDS = 150_000        # encoded words that a task remembers
 BORDER = NONE = -1           # in place of an id: between pieces, and where no token is
 LONE_SPACES = regex.compile(r" (?:\s|$)")

@@ -26,13 +26,13 @@ def uniform(values: np.ndarray) -> np.ndarray:
     return ((values >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
-def blocks(texts: pa.StringArray) -> Iterator[tuple[int, list[bytes]]]:
+def blocks(texts: pa.StringArray, most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Texts as UTF-8 in blocks of bounded size, each with its first row; null is empty."""
     first, block, size = 0, [], 0
     for n, text in enumerate(texts):
         block.append((text.as_py() or "").encode())
         size += len(block[-1])
-        if size >= BLOCK_BYTES:
+        if size >= most:
             yield first, block
             first, block, size = n + 1, [], 0
     if block:

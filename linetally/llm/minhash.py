@@ -39,6 +39,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6     # at similarity 0.8, all bands miss with a probability of 0.00006
 REGISTERS = BANDS * BAND_ROWS
 PROMISING = 0.68             # share of equal registers; at similarity 0.8, fewer are equal with a probability of 0.00004
+TEXT_BYTES = 1_000_000       # texts whose shingles are in memory at a time; these take about forty times as much
 BLOCK_TEXTS = 512            # texts of a bucket compared with as many others at a time
 
 
@@ -82,22 +83,22 @@ def signatures(shingles: np.ndarray, of_text: np.ndarray, texts: int) -> np.ndar
     return registers
 
 
-def sketch(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document a digest of its words (null without any) and a byte of each register, band by band."""
+def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, texts in blocks(batch.column(1), TEXT_BYTES):
+            shingles, of_text, words, firsts = _shingles(texts)
+            short = mix(signatures(shingles, of_text, len(texts)).view(np.uint64), 7).astype(np.uint8)
+            digests = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest() if b > a else None
+                       for a, b in zip(firsts[:-1], firsts[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(digests, pa.binary()),
+                                              pa.array([row.tobytes() for row in short], pa.binary())],
+                                             names=["doc_id", "words", "registers"])
 
-    def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in blocks(batch.column(1)):
-                shingles, of_text, words, firsts = _shingles(texts)
-                short = mix(signatures(shingles, of_text, len(texts)).view(np.uint64), 7).astype(np.uint8)
-                digests = [hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest() if b > a else None
-                           for a, b in zip(firsts[:-1], firsts[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(digests, pa.binary()),
-                                                  pa.array([row.tobytes() for row in short], pa.binary())],
-                                                 names=["doc_id", "words", "registers"])
 
+def sketch(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document a digest of its words (null without any) and a byte of each register, band by band."""
     return (documents.select(F.col(id_col).cast("long"), text_col)
-            .mapInArrow(sketch_batches, "doc_id long, words binary, registers binary"))
+            .mapInArrow(_sketch_batches, "doc_id long, words binary, registers binary"))
 
 
 def _multisets(documents: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _multisets(documents: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks(batch.column(1)):
+            for first, texts in blocks(batch.column(1), TEXT_BYTES):
                 shingles, of_text, _, _ = _shingles(texts)
                 order = np.lexsort((shingles, of_text))
                 shingles, of_text = shingles[order], of_text[order]

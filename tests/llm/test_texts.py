@@ -9,6 +9,7 @@ import math
 import os
 import re
 import struct
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -284,6 +285,18 @@ def test_pairs_with_unluckily_few_equal_registers_are_still_confirmed():
     assert [found.to_pylist() for found in minhash._promising_pairs([batch])] == [[{"a": 0, "b": 1}]]
 
 
+def test_signatures_take_bounded_memory_however_many_texts_come_at_once():
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in random.integers(0, 99_999, 400)) for _ in range(2000)]       # 5 MB of made-up words
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, minhash._sketch_batches([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_ids_are_given_back_block_by_block(ranks, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_CHARS", 20)
     texts = [PROSE, None, "one", "two", PROSE]
