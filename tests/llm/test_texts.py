@@ -256,6 +256,20 @@ def test_frequent_words_are_scored_by_their_context(spark):
     assert got[2] > got[3] + 1
 
 
+def test_text_scores_keep_less_on_disk_than_the_texts_take(spark, scratch):
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"word{n}" for n in random.zipf(1.3, 2000) % 50_000) for _ in range(400)]     # 5 MB of made-up words
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(scratch)
+    try:
+        docs = documents(spark, texts)
+        assert pitman_yor.score_texts(docs, docs.doc_id % 10 != 0).count() == len(texts)
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    kept = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(scratch) for name in names)
+    assert kept < sum(map(len, texts))
+
+
 def test_probabilities_after_a_context_sum_to_one(spark):
     pairs = [(c, w, n) for c, row in enumerate([(500, 3, 1, 0, 0), (2, 0, 40, 1, 0), (0, 0, 0, 0, 0)]) for w, n in enumerate(row)]
     learned, tokens, known = pitman_yor.learn(spark.createDataFrame([(c << 8, w, n) for c, w, n in pairs], "context long, word long, n long"))
